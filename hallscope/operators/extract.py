@@ -111,7 +111,7 @@ def _last_value(keys: Column, values: Column, key: str) -> Column:
     n = F.least(F.size(keys), F.size(values))
     k = F.slice(keys, 1, n)
     from_end = F.array_position(F.reverse(k), F.lit(key))
-    return F.when(from_end > 0, F.element_at(values, (n - from_end + 1).cast("int")))
+    return F.when(from_end > 0, F.try_element_at(values, (n - from_end + 1).cast("int")))
 
 
 def _first_index(headers: Column, name: str) -> Column:
@@ -120,7 +120,7 @@ def _first_index(headers: Column, name: str) -> Column:
 
 
 def _cell(cells: Column, idx: Column) -> Column:
-    return F.when(idx >= 0, F.element_at(cells, idx + 1))
+    return F.when(idx >= 0, F.try_element_at(cells, idx + 1))
 
 
 def win_rate_parts(cell: Column) -> Column:
@@ -235,9 +235,9 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["page_id"])
 
 
-def summaries_from_pages(parsed: DataFrame) -> DataFrame:
+def summaries_from_pages(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Daily summary figures of non-rejected parsed pages, stored under the
-    title date; one row per page."""
+    title date; one row per page (plus the ``extra`` columns as they are)."""
     h, c = F.col("sum_headers"), F.col("sum_cells")
     return (parsed.where(F.col("reject_reason").isNull())
             .select("page_id", "hall_id",
@@ -248,7 +248,7 @@ def summaries_from_pages(parsed: DataFrame) -> DataFrame:
                     clean_int(_last_value(h, c, SUMMARY_HEADERS["avg_games"])).alias("avg_games"),
                     F.col("win.rate").alias("win_rate"),
                     F.col("win.wins").alias("win_units"),
-                    F.col("win.units").alias("total_units")))
+                    F.col("win.units").alias("total_units"), *extra))
 
 
 def _is_excluded_machine(name: Column) -> Column:
@@ -356,3 +356,42 @@ def next_page_links(pages: DataFrame) -> DataFrame:
     return pages.select("list_page_id", "hall_id", "page_no",
                         F.when(has_next & tag_attrs.rlike(HREF_RE),
                                F.regexp_extract(tag_attrs, HREF_RE, 1)).alias("next_url"))
+
+
+#: Fields of one unit inside a stored hall-day row.
+UNIT_FIELDS = ("row_idx", "machine_name", "unit_number", "unit_number_tail", "games", "difference",
+               "bb_count", "rb_count", "composite_probability", "bb_probability", "rb_probability")
+
+
+def unit_array(parsed: DataFrame) -> Column:
+    """The kept unit rows of a parsed page as one ``array<struct>`` value.
+
+    Same rules as :func:`units_from_pages`, evaluated inside the page row
+    with ``transform``/``filter`` so a day's units stay in the same row as
+    its summary without an explode and regroup."""
+    headers = F.col("headers")
+    idx = {k: _first_index(headers, v) for k, v in {**REQUIRED_HEADERS, **OPTIONAL_HEADERS}.items()}
+
+    def to_unit(cells, i):
+        name, num = _cell(cells, idx["machine_name"]), _cell(cells, idx["unit_number"])
+        return F.struct(
+            i.cast("int").alias("row_idx"), name.alias("machine_name"), num.alias("unit_number"),
+            last_digit(num).alias("unit_number_tail"),
+            clean_int(_cell(cells, idx["games"])).alias("games"),
+            clean_int(_cell(cells, idx["difference"])).alias("difference"),
+            clean_int(_cell(cells, idx["bb_count"])).alias("bb_count"),
+            clean_int(_cell(cells, idx["rb_count"])).alias("rb_count"),
+            _cell(cells, idx["composite_probability"]).alias("composite_probability"),
+            _cell(cells, idx["bb_probability"]).alias("bb_probability"),
+            _cell(cells, idx["rb_probability"]).alias("rb_probability"),
+            ((F.size(cells) >= F.size(headers)) & ~is_blank(num)
+             & ~_is_excluded_machine(name)).alias("_keep"))
+
+    units = F.filter(F.transform(F.col("rows"), to_unit), lambda u: u["_keep"])
+    return F.transform(units, lambda u: F.struct(*[u[f].alias(f) for f in UNIT_FIELDS]))
+
+
+def day_rows(parsed: DataFrame) -> DataFrame:
+    """One row per non-rejected page: its summary figures plus ``units``."""
+    good = parsed.where(F.col("reject_reason").isNull())
+    return summaries_from_pages(good.withColumn("units", unit_array(good)), extra=("units",))
