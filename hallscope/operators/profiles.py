@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.functions.calendar import WEEKDAYS, day_tail, event_class, weekday_index
+from hallscope.functions.calendar import WEEKDAYS, day_tail, event_class, weekday_label
 
 DAY_COLUMNS = ("hall_id", "date", "day_of_week", "total_difference", "avg_difference",
                "avg_games", "win_rate", "win_units", "total_units")
@@ -41,15 +41,44 @@ def _share(wins: Column, total: Column) -> Column:
     return F.coalesce(F.try_divide(wins.cast("double"), total.cast("double")), F.lit(0.0))
 
 
+#: Additive per-group totals every machine measure is built from.
+TOTALS = ("_n", "_sd", "_sg", "_w")
+
+
+def as_totals(units: DataFrame) -> DataFrame:
+    """Unit rows as additive totals (rows, sum of difference, sum of games,
+    wins); rows that already carry totals (a pre-aggregate) pass through."""
+    if "_n" in units.columns:
+        return units
+    return units.withColumns({
+        "_n": F.lit(1).cast("bigint"), "_sd": F.col("difference"), "_sg": F.col("games"),
+        "_w": (F.col("difference") > 0).cast("bigint")})
+
+
 def _unit_aggs() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("units"),
-        F.sum("difference").alias("sum_difference"),
-        F.sum("games").alias("sum_games"),
-        F.count_if(F.col("difference") > 0).alias("wins"),
+        F.sum("_n").alias("units"),
+        F.sum("_sd").alias("sum_difference"),
+        F.sum("_sg").alias("sum_games"),
+        F.sum("_w").alias("wins"),
     ]
 
 
+def day_unit_totals(units_by_day: DataFrame) -> DataFrame:
+    """Unit totals per (summary_id, machine_name) and per (summary_id,
+    unit_number_tail) from **one** scan of unit rows (grouping sets), with
+    ``_set`` = 'machine' or 'tail'.  Every machine and tail profile can be
+    rebuilt from these rows by summing, so a batch of dashboards reads the
+    unit table once and shuffles only these partial sums."""
+    t = as_totals(units_by_day)
+    g = t.groupingSets([["summary_id", "machine_name"], ["summary_id", "unit_number_tail"]],
+                       "summary_id", "machine_name", "unit_number_tail")
+    out = g.agg(*[F.sum(c).alias(c) for c in TOTALS],
+                F.grouping_id("summary_id", "machine_name", "unit_number_tail").alias("_gid"))
+    # grouping_id is 1 when only unit_number_tail is rolled up (the machine set)
+    return out.withColumn("_set", F.when(F.col("_gid") == 1, "machine").otherwise("tail")).drop("_gid")
+
+
 def _unit_measures(grouped: DataFrame) -> DataFrame:
     """Means from exact integer sums (sum / count), so results do not depend
     on the order in which partial sums are combined."""
@@ -123,14 +152,14 @@ def chart_sign(dow_profile: DataFrame) -> DataFrame:
 
 def kpi_machine(units: DataFrame) -> DataFrame:
     """Per (hall, machine) over unit rows with their day."""
-    g = _unit_measures(units.groupBy("hall_id", "machine_name").agg(*_unit_aggs()))
+    g = _unit_measures(as_totals(units).groupBy("hall_id", "machine_name").agg(*_unit_aggs()))
     return g.select("hall_id", "machine_name", "units", "avg_difference", "avg_games",
                     "wins", "win_share")
 
 
 def dow_machine(units: DataFrame) -> DataFrame:
     """Per (hall, machine) present and each of the seven weekdays."""
-    per = _unit_measures(units.withColumnRenamed("day_of_week", "dow")
+    per = _unit_measures(as_totals(units).withColumnRenamed("day_of_week", "dow")
                          .groupBy("hall_id", "machine_name", "dow").agg(*_unit_aggs()))
     keys = units.select("hall_id", "machine_name").distinct()
     return (_all_weekdays(keys).join(per, ["hall_id", "machine_name", "dow"], "left")
@@ -141,20 +170,20 @@ def dow_machine(units: DataFrame) -> DataFrame:
 
 
 def daytail_machine(units: DataFrame) -> DataFrame:
-    g = _unit_measures(units.withColumn("tail", day_tail("date"))
+    g = _unit_measures(as_totals(units).withColumn("tail", day_tail("date"))
                        .groupBy("hall_id", "machine_name", "tail").agg(*_unit_aggs()))
     return g.select("hall_id", "machine_name", "tail", "avg_difference", "win_share", "units")
 
 
 def event_machine(units: DataFrame) -> DataFrame:
-    g = _unit_measures(units.withColumn("event", event_class("date"))
+    g = _unit_measures(as_totals(units).withColumn("event", event_class("date"))
                        .groupBy("hall_id", "machine_name", "event").agg(*_unit_aggs()))
     return g.select("hall_id", "machine_name", "event", "avg_difference", "win_share", "units")
 
 
 def unit_tail(units: DataFrame) -> DataFrame:
     """Per hall and unit-number tail: mean difference, win percent, rows."""
-    g = _unit_measures(units.groupBy("hall_id", "unit_number_tail").agg(*_unit_aggs()))
+    g = _unit_measures(as_totals(units).groupBy("hall_id", "unit_number_tail").agg(*_unit_aggs()))
     return g.select("hall_id", "unit_number_tail", "avg_difference",
                     (F.col("win_share") * 100).alias("win_pct"), "units")
 
@@ -168,7 +197,7 @@ def rank_machines(kpis: DataFrame) -> DataFrame:
 
 
 def machine_ranking(units: DataFrame) -> DataFrame:
-    g = _unit_measures(units.groupBy("hall_id", "machine_name").agg(*_unit_aggs()))
+    g = _unit_measures(as_totals(units).groupBy("hall_id", "machine_name").agg(*_unit_aggs()))
     g = g.select("hall_id", "machine_name",
                  F.col("sum_difference").alias("total_difference"), "avg_difference",
                  "avg_games", (F.col("win_share") * 100).alias("win_pct"), "units")
@@ -256,7 +285,6 @@ def machine_detail(units: DataFrame, machine: str) -> DataFrame:
 
 def weekday_check(summaries: DataFrame) -> DataFrame:
     """Stored days whose weekday label disagrees with the date."""
-    from hallscope.functions.calendar import weekday_label
     return (summaries.select("hall_id", "date", "day_of_week",
                              weekday_label("date").alias("expected"))
             .where(~F.col("day_of_week").eqNullSafe(F.col("expected"))))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.display import int_text, percent_text, signed_int_text
 from hallscope.operators import profiles as P
+from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
 
@@ -373,3 +374,53 @@ SELECT hall_id,
        100 * win_share AS win_pct, units
 FROM g
 """
+
+
+# ------------------------------------------------------------ nightly batch
+
+DASHBOARD_TABLES = ("kpi_store", "kpi_machine", "dow_store", "dow_machine", "daytail_store",
+                    "daytail_machine", "event_store", "event_machine", "unit_tail", "machine_ranking")
+
+
+def dashboard_outputs(summaries: DataFrame, units: DataFrame) -> dict[str, DataFrame]:
+    """All dashboard tables from one snapshot of the store.
+
+    The stored days are checkpointed once, and the unit rows are scanned
+    **once**: a grouping-sets aggregate gives additive totals per (day,
+    machine) and per (day, unit tail), joined to their day and checkpointed.
+    Every machine and tail table is then a re-aggregation of those totals,
+    so the largest table is neither re-read nor re-shuffled per output."""
+    days = summaries.select("summary_id", *P.DAY_COLUMNS).checkpoint()
+    totals = (P.day_unit_totals(units)
+              .join(days.select("summary_id", "hall_id", "date", "day_of_week"), "summary_id")
+              .checkpoint())
+    machine = totals.where(F.col("_set") == "machine")
+    tail = totals.where(F.col("_set") == "tail")
+    return {
+        "kpi_store": P.kpi_store(days),
+        "kpi_machine": P.kpi_machine(machine),
+        "dow_store": P.dow_store(days),
+        "dow_machine": P.dow_machine(machine),
+        "daytail_store": P.daytail_store(days),
+        "daytail_machine": P.daytail_machine(machine),
+        "event_store": P.event_store(days),
+        "event_machine": P.event_machine(machine),
+        "unit_tail": P.unit_tail(tail),
+        "machine_ranking": P.machine_ranking(machine),
+    }
+
+
+def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every dashboard table as one set below ``out_dir`` and return
+    one row per table with its row count (read back from what was written)."""
+    t = Tables(spark, base_dir)
+    out = (out_dir or work_dir(spark, "dashboards")).rstrip("/")
+    outputs = dashboard_outputs(t.daily_summaries, t.unit_details)
+    for name in DASHBOARD_TABLES:
+        outputs[name].write.parquet(f"{out}/{name}")
+    counts = None
+    for name in DASHBOARD_TABLES:
+        c = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -48,3 +48,14 @@ def test_matches_sql(spark, name, fn, sql, folder):
 def test_scan_daily_summaries_is_newest_first(spark, sf001):
     dates = [r.date for r in D.scan_daily_summaries(spark, sf001).collect()]
     assert dates == sorted(dates, reverse=True) and dates
+
+
+def test_dashboard_tables_equal_their_queries(spark, sf001, tmp_path):
+    out = str(tmp_path / "dash")
+    counts = {r.table_name: r.rows for r in D.dashboard_tables(spark, sf001, out).collect()}
+    assert set(counts) == set(D.DASHBOARD_TABLES)
+    for name in D.DASHBOARD_TABLES:
+        written = spark.read.parquet(f"{out}/{name}")
+        direct = getattr(D, name)(spark, sf001)
+        assert counts[name] == direct.count()
+        rows_equal(written.select(*direct.columns).collect(), direct.collect())
