@@ -148,3 +148,20 @@ def policy_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 def policy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     merged, ctx = _merged(Tables(spark, base_dir))
     return D.policy_counts(merged, ctx)
+
+
+def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole installer run for every target with a context: filter the
+    manifests for its agent and OS, name and render the documents, merge
+    them into its existing files under the overwrite policies and write the
+    new workspace table.  Returns the written rows (target_id, rel_path,
+    action, content)."""
+    t = Tables(spark, base_dir)
+    ctx = D.target_contexts(t.install_targets)
+    kept = D.manifest_filter(D.manifest_artifacts(t.manifest_files), ctx)
+    plan = D.manifest_documents(kept, ctx, t.template_files)
+    merged = D.policy_merge(plan, t.workspace_files.dropDuplicates(["target_id", "rel_path"]), ctx)
+    files = merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
+    path = f"{(out_dir or work_dir(spark, 'install')).rstrip('/')}/workspace_files.parquet"
+    files.write.parquet(path)
+    return spark.read.parquet(path)
