@@ -21,8 +21,8 @@ def _java_class(chars: str) -> str:
 
 # Characters Python's str.strip() removes: every code point whose isspace() is true.
 _SPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
-_SPACE_CLASS = "[" + _java_class(_SPACE_CHARS) + "]"
-_STRIP_PATTERN = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+SPACE_CLASS = "[" + _java_class(_SPACE_CHARS) + "]"
+_STRIP_PATTERN = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 # Decimal digits of every script other than ASCII, with their ASCII value, so
 # that a full-width '１２' reads as 12 as it does for a Unicode-aware parser.
@@ -53,9 +53,9 @@ def _col(c: Column | str) -> Column:
 def unicode_strip(c: Column | str) -> Column:
     """Strip Unicode white space (incl. U+3000 and NBSP) from both ends.
 
-    Spark's ``trim`` only removes ASCII spaces; this matches ``str.strip()``.
-    """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    Spark's ``trim`` only removes ASCII spaces; this matches ``str.strip()``
+    by trimming the full set of white-space characters (no regex)."""
+    return F.btrim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def ascii_digits(c: Column | str) -> Column:
@@ -71,9 +71,13 @@ def decode_entities(c: Column | str) -> Column:
 
 
 def element_text(fragment: Column | str) -> Column:
-    """Text of an HTML fragment: tags removed, entities decoded, white space stripped."""
-    no_tags = F.regexp_replace(_col(fragment), r"<[^>]*>", "")
-    return unicode_strip(decode_entities(no_tags))
+    """Text of an HTML fragment: tags removed, entities decoded, white space
+    stripped.  Most table cells hold plain text, so tag removal and entity
+    decoding only run on fragments that contain '<' or '&'."""
+    f = _col(fragment)
+    marked = F.contains(f, F.lit("<")) | F.contains(f, F.lit("&"))
+    cleaned = decode_entities(F.regexp_replace(f, r"<[^>]*>", ""))
+    return unicode_strip(F.when(marked, cleaned).otherwise(f))
 
 
 def clean_int(c: Column | str) -> Column:

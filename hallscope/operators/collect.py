@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hallscope.operators import extract as X
 from hallscope.operators import listing as L
+from hallscope.operators.sizing import broadcast_if_small
 
 
 def candidates(list_pages: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -40,6 +41,17 @@ def candidates(list_pages: DataFrame, summaries: DataFrame) -> DataFrame:
                        F.col("p.page_no").alias("page_no"), F.col("p.pos").alias("pos"))
 
 
+def pages_of_candidates(detail_pages: DataFrame, cands: DataFrame) -> DataFrame:
+    """Landed pages whose hall and listed date belong to a candidate, found
+    *before* parsing: landed pages accumulate, candidates are the few new
+    dates per hall, so only those pages are parsed.  The candidate side is
+    broadcast after a size check, so no page text is shuffled for it."""
+    keys = broadcast_if_small(cands.select("hall_id", F.col("cand_day").alias("_listed")).distinct())
+    listed = X.listed_date(F.col("listed_date"))
+    return (detail_pages.join(keys, (detail_pages.hall_id == keys.hall_id) & (listed == keys._listed),
+                              "left_semi"))
+
+
 def candidate_pages(parsed: DataFrame, cands: DataFrame) -> DataFrame:
     """Parsed pages (any status) of each candidate: same hall, listed date
     equal to the candidate date."""
@@ -79,8 +91,8 @@ def collect_plan(list_pages: DataFrame, detail_pages: DataFrame,
                  summaries: DataFrame) -> dict[str, DataFrame]:
     """All pieces of one collection run, lazily: candidates, parsed
     candidate pages, chosen pages, new summaries, new units, rejects."""
-    cands = candidates(list_pages, summaries)
-    parsed = X.distinct_pages(X.parse_detail_pages(detail_pages))
+    cands = candidates(list_pages, summaries).checkpoint()
+    parsed = X.distinct_pages(X.parse_detail_pages(pages_of_candidates(detail_pages, cands)))
     cpages = candidate_pages(parsed, cands)
     chosen = choose_pages(rank_pages(cpages), summaries)
     return {

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import weekday_label
-from hallscope.functions.text import ascii_digits, clean_int, element_text, is_blank, last_digit
+from hallscope.functions.text import (SPACE_CLASS, ascii_digits, clean_int, decode_entities, element_text,
+                                      is_blank, last_digit)
 
 # ------------------------------------------------------------------ patterns
 
@@ -123,6 +124,32 @@ def _cell(cells: Column, idx: Column) -> Column:
     return F.when(idx >= 0, F.try_element_at(cells, idx + 1))
 
 
+# Control characters that mark row starts, cell starts and cell ends while a
+# table body is flattened into one string (they do not occur in page text).
+_ROW, _CELL, _END = "\u0001", "\u0002", "\u0003"
+
+
+def table_cells(body: Column) -> Column:
+    """Cell texts of every ``tr`` of a table body, as ``array<array<string>>``.
+
+    Equivalent to taking each ``<tr>`` and each ``<td>``/``<th>`` in it and
+    reading the element text, but done with a few passes over the whole body
+    string (mark rows and cells, drop other tags and text outside cells,
+    decode entities, strip white space next to the marks) and one ``split``
+    per row, instead of several regular expressions per cell."""
+    ws = SPACE_CLASS
+    s = F.regexp_replace(body, r"(?is)<tr\b[^>]*>", _ROW)
+    s = F.regexp_replace(s, r"(?is)<t[dh]\b[^>]*>", _CELL)
+    s = F.regexp_replace(s, r"(?is)</t[dh]\s*>", _END)
+    s = F.regexp_replace(s, r"<[^>]*>", "")
+    s = decode_entities(s)
+    s = F.regexp_replace(s, f"{_END}[^{_ROW}{_CELL}]*", "")
+    s = F.regexp_replace(s, f"{ws}+(?=[{_ROW}{_CELL}])|(?<=[{_ROW}{_CELL}]){ws}+|{ws}+$", "")
+    rows = F.split(s, _ROW)
+    rows = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(1)))
+    return F.transform(rows, lambda r: F.slice(F.split(r, _CELL), 2, F.greatest(F.size(F.split(r, _CELL)) - 1, F.lit(1))))
+
+
 def win_rate_parts(cell: Column) -> Column:
     """Struct(rate, wins, units, ok) from a 勝率 cell.
 
@@ -156,6 +183,21 @@ def listed_date(text: Column) -> Column:
 
 # -------------------------------------------------------------- detail pages
 
+def spread_small_input(pages: DataFrame) -> DataFrame:
+    """Spread a page scan over every core when it arrives in fewer tasks.
+
+    Parsing costs CPU per byte, so a small table stored as one file would be
+    parsed by one task.  A scan has fewer partitions than the cluster has
+    cores only when it is small (each partition holds at most
+    ``spark.sql.files.maxPartitionBytes``), so only then is it repartitioned
+    round-robin; a large input is parsed where it is read, with no shuffle
+    of page text."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(2 * cores)
+    return pages
+
+
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
     """Parse every detail page into typed pieces; one row per input row.
 
@@ -165,7 +207,7 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
     (array of cell-text arrays), reject_reason.  The HTML is not kept.
     """
     html = F.col("html")
-    p = pages.select(
+    p = spread_small_input(pages).select(
         "page_id", "hall_id", "listed_date", "url", "fetched_at",
         F.when(html.rlike(TITLE_RE), element_text(F.regexp_extract(html, TITLE_RE, 1))).alias("title"),
         _found(html, SUMMARY_TABLE_RE).alias("_summary"),
@@ -185,8 +227,7 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(_last_value(F.col("sum_headers"), F.col("sum_cells"), SUMMARY_HEADERS["win_rate"]),
                    F.lit("")).alias("win_cell"),
         _texts(F.col("_thead"), TH_RE).alias("headers"),
-        F.transform(F.regexp_extract_all(F.col("_tbody"), F.lit(TR_RE), 1),
-                    lambda r: _texts(r, CELL_RE, 2)).alias("rows"),
+        table_cells(F.col("_tbody")).alias("rows"),
     )
     p = p.withColumn("win", win_rate_parts(F.col("win_cell")))
     return p.select(
@@ -325,7 +366,7 @@ def parse_listing_rows(pages: DataFrame) -> DataFrame:
     div_rows = F.regexp_extract_all(container, F.lit(TABLE_ROW_DIV_RE), 1)
     tr_rows = F.regexp_extract_all(container, F.lit(TR_RE), 1)
     rows = F.when(F.size(div_rows) > 0, div_rows).otherwise(tr_rows)
-    r = pages.select("list_page_id", "hall_id", "page_no",
+    r = spread_small_input(pages).select("list_page_id", "hall_id", "page_no",
                      F.posexplode(F.coalesce(rows, F.array().cast("array<string>"))).alias("pos", "row"))
     row = F.col("row")
     has_a = row.rlike(ANCHOR_RE)

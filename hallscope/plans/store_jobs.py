@@ -47,7 +47,7 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
     t, store = _open(spark, base_dir, store_dir, "collect")
     existing = store.summaries()
     plan = C.collect_plan(t.list_pages, t.detail_pages, existing)
-    cands = plan["candidates"].checkpoint()
+    cands = plan["candidates"]
     cpages = plan["candidate_pages"].checkpoint()
     chosen = C.choose_pages(C.rank_pages(cpages), existing)
     batch = store.append_new(X.day_rows(chosen))

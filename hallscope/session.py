@@ -69,16 +69,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     cluster an unset folder is an error, because a machine-local folder is
     not visible to other executors and would not survive their loss.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, object store) before running jobs that write")
         base = tempfile.mkdtemp(prefix="hallscope-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return os.path.join(base.rstrip("/"), "hallscope", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -30,8 +30,8 @@ def spark():
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hallscope-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hallscope-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
