@@ -324,6 +324,31 @@ def units_from_pages(parsed: DataFrame) -> DataFrame:
         "composite_probability", "bb_probability", "rb_probability")
 
 
+#: Why a body row of a storable page gives no unit row, in the order tested.
+SKIP_REASONS = ("short_row", "blank_unit_number", "non_slot_machine")
+
+
+def skipped_unit_rows(parsed: DataFrame) -> DataFrame:
+    """Body rows of non-rejected pages that :func:`units_from_pages` skips,
+    with the first reason that applies: fewer cells than headers, a blank
+    unit number, or a non-slot (pachinko) machine name."""
+    headers = F.col("headers")
+    m_idx = _first_index(headers, REQUIRED_HEADERS["machine_name"])
+    u_idx = _first_index(headers, REQUIRED_HEADERS["unit_number"])
+    good = parsed.where(F.col("reject_reason").isNull()).select(
+        "page_id", "hall_id", "page_date", "headers", F.posexplode("rows").alias("row_idx", "cells"))
+    cells = F.col("cells")
+    r = good.select("page_id", "hall_id", F.col("page_date").alias("date"),
+                    F.col("row_idx").cast("int").alias("row_idx"),
+                    F.size(cells).alias("cells"), F.size(headers).alias("headers"),
+                    _cell(cells, m_idx).alias("machine_name"), _cell(cells, u_idx).alias("unit_number"))
+    reason = (F.when(F.col("cells") < F.col("headers"), SKIP_REASONS[0])
+              .when(is_blank(F.col("unit_number")), SKIP_REASONS[1])
+              .when(_is_excluded_machine(F.col("machine_name")), SKIP_REASONS[2]))
+    return (r.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("page_id", "hall_id", "date", "row_idx", "machine_name", "unit_number", "reason"))
+
+
 def unit_cells(parsed: DataFrame) -> DataFrame:
     """Every cell of every unit-table body row with its cleaned integer value."""
     rows = parsed.select("page_id", F.posexplode("rows").alias("row_idx", "cells"))

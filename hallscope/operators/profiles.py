@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import WEEKDAYS, day_tail, event_class, weekday_label
+from hallscope.functions.text import last_digit
 
 DAY_COLUMNS = ("hall_id", "date", "day_of_week", "total_difference", "avg_difference",
                "avg_games", "win_rate", "win_units", "total_units")
@@ -98,14 +99,17 @@ def _day_aggs() -> list[Column]:
 
 # ---------------------------------------------------------------- store level
 
+def _kpi_aggs() -> list[Column]:
+    return [F.avg("total_difference").alias("mean_total_difference"),
+            F.avg("avg_difference").alias("mean_avg_difference"),
+            F.avg("avg_games").alias("mean_avg_games"),
+            F.avg("win_rate").alias("mean_win_rate"),
+            F.count(F.lit(1)).alias("days")]
+
+
 def kpi_store(summaries: DataFrame) -> DataFrame:
     """Per hall: unweighted means of the daily figures and the day count."""
-    return (summaries.groupBy("hall_id").agg(
-        F.avg("total_difference").alias("mean_total_difference"),
-        F.avg("avg_difference").alias("mean_avg_difference"),
-        F.avg("avg_games").alias("mean_avg_games"),
-        F.avg("win_rate").alias("mean_win_rate"),
-        F.count(F.lit(1)).alias("days")))
+    return summaries.groupBy("hall_id").agg(*_kpi_aggs())
 
 
 def _all_weekdays(keys: DataFrame) -> DataFrame:
@@ -309,3 +313,31 @@ def summary_unit_reconcile(summaries: DataFrame, units: DataFrame) -> DataFrame:
         (F.col("total_units") - F.coalesce("unit_rows", z)).alias("unit_gap"),
         (F.col("total_difference") - F.coalesce("unit_sum", z)).alias("diff_gap"),
         (F.col("win_units") - F.coalesce("unit_wins", z)).alias("win_gap"))
+
+
+def day_classes(summaries: DataFrame) -> DataFrame:
+    """Each stored day with the calendar classes the profiles group by:
+    weekday label recomputed from the date, day-of-month tail, event class."""
+    return summaries.select("hall_id", "date", weekday_label("date").alias("weekday"),
+                            day_tail("date").alias("tail"), event_class("date").alias("event"))
+
+
+def unit_tail_check(units: DataFrame) -> DataFrame:
+    """Stored unit rows whose ``unit_number_tail`` differs from the last
+    character of ``unit_number`` read as a digit (0 when it is not one)."""
+    return (units.select("unit_id", "summary_id", "unit_number", "unit_number_tail",
+                         last_digit(F.col("unit_number")).alias("expected"))
+            .where(~F.col("unit_number_tail").eqNullSafe(F.col("expected"))))
+
+
+def machine_unit_tail(units: DataFrame, machine: str) -> DataFrame:
+    """Unit-number tail profile narrowed to one machine: the dashboard's
+    machine filter applies to this table (unlike the machine ranking)."""
+    return unit_tail(units.where(F.col("machine_name") == machine))
+
+
+def kpi_last_days(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Store KPIs over each hall's own last-N-days window (the dashboard's
+    default view), with the window's first and last date."""
+    return (last_days_window(summaries, days).groupBy("hall_id")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), *_kpi_aggs()))

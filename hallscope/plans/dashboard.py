@@ -291,6 +291,54 @@ FROM daily_summaries d LEFT JOIN a USING (summary_id)
 """
 
 
+def day_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored day with its weekday (from the date), day-of-month tail
+    and event class: the keys the store profiles group by."""
+    return P.day_classes(Tables(spark, base_dir).daily_summaries)
+
+
+DAY_CLASSES_SQL = f"""
+SELECT hall_id, date, ['月', '火', '水', '木', '金', '土', '日'][isodow(date)] AS weekday,
+       CAST(day(date) % 10 AS VARCHAR) AS tail, {_EVENT_CASE} AS event
+FROM daily_summaries
+"""
+
+
+def kpi_last_30(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store KPIs over each hall's last-30-days window, anchored on the
+    hall's own latest stored date."""
+    return P.kpi_last_days(Tables(spark, base_dir).daily_summaries, 30)
+
+
+KPI_LAST_30_SQL = """
+WITH w AS (SELECT d.* FROM daily_summaries d
+           JOIN (SELECT hall_id, max(date) AS m FROM daily_summaries GROUP BY hall_id) b USING (hall_id)
+           WHERE d.date BETWEEN b.m - INTERVAL 30 DAY AND b.m)
+SELECT hall_id, min(date) AS first_date, max(date) AS last_date,
+       avg(total_difference) AS mean_total_difference, avg(avg_difference) AS mean_avg_difference,
+       avg(avg_games) AS mean_avg_games, avg(win_rate) AS mean_win_rate, count(*) AS days
+FROM w GROUP BY hall_id
+"""
+
+
+def unit_tail_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored unit rows whose unit-number tail disagrees with their unit number."""
+    return P.unit_tail_check(Tables(spark, base_dir).unit_details)
+
+
+# Full-width digits map to their ASCII value before the last character is read.
+UNIT_TAIL_CHECK_SQL = """
+SELECT unit_id, summary_id, unit_number, unit_number_tail, expected FROM (
+  SELECT unit_id, summary_id, unit_number, unit_number_tail,
+         coalesce(CASE WHEN regexp_matches(translate(right(unit_number, 1), '０１２３４５６７８９',
+                                                     '0123456789'), '^[0-9]$')
+                       THEN CAST(translate(right(unit_number, 1), '０１２３４５６７８９', '0123456789')
+                                 AS INTEGER) END, 0) AS expected
+  FROM unit_details)
+WHERE unit_number_tail IS DISTINCT FROM expected
+"""
+
+
 # ---------------------------------------------------------- machine level
 
 _UNITS_CTE = """u AS (SELECT u.*, d.hall_id, d.date, d.day_of_week
@@ -376,6 +424,19 @@ FROM g
 """
 
 
+def machine_unit_tail(spark: SparkSession, base_dir: str,
+                      machine: str = "スマスロ蒼穹の覇者") -> DataFrame:
+    """Unit-number tail profile per hall for one machine (exact name)."""
+    return P.machine_unit_tail(_units(Tables(spark, base_dir)), machine)
+
+
+MACHINE_UNIT_TAIL_SQL = f"""
+WITH {_UNITS_CTE}, g AS (SELECT hall_id, unit_number_tail, {_UNIT_MEASURES} FROM u
+                        WHERE machine_name = 'スマスロ蒼穹の覇者' GROUP BY 1, 2)
+SELECT hall_id, unit_number_tail, avg_difference, 100 * win_share AS win_pct, units FROM g
+"""
+
+
 # ------------------------------------------------------------ nightly batch
 
 DASHBOARD_TABLES = ("kpi_store", "kpi_machine", "dow_store", "dow_machine", "daytail_store",

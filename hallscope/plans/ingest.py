@@ -62,6 +62,11 @@ def extract_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.units_from_pages(parsed_pages(Tables(spark, base_dir))).drop("hall_id", "date")
 
 
+def skipped_unit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-table body rows of storable pages that give no unit row, with why."""
+    return X.skipped_unit_rows(parsed_pages(Tables(spark, base_dir)))
+
+
 def extract_date_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.date_links(Tables(spark, base_dir).list_pages)
 

@@ -207,6 +207,23 @@ def units(p) -> list[dict]:
     return out
 
 
+def skipped(p) -> list[tuple]:
+    """(row_idx, machine_name, unit_number, reason) of body rows giving no unit."""
+    h = p["headers"]
+    mi, ui = h.index("機種名"), h.index("台番号")
+    out = []
+    for i, cells in enumerate(p["rows"]):
+        name = cells[mi] if mi < len(cells) else None
+        num = cells[ui] if ui < len(cells) else None
+        if len(cells) < len(h):
+            out.append((i, name, num, "short_row"))
+        elif not num:
+            out.append((i, name, num, "blank_unit_number"))
+        elif "パチンコ" in name or name[:1] in ("P", "e"):
+            out.append((i, name, num, "non_slot_machine"))
+    return out
+
+
 def listing(html: str) -> tuple[list[tuple], str | None]:
     """([(pos, date_text, href)], next_href)."""
     root = parse(html)

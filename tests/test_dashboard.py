@@ -32,6 +32,10 @@ CASES = [
     ("event_machine", D.event_machine, D.EVENT_MACHINE_SQL),
     ("unit_tail", D.unit_tail, D.UNIT_TAIL_SQL),
     ("machine_ranking", D.machine_ranking, D.MACHINE_RANKING_SQL),
+    ("day_classes", D.day_classes, D.DAY_CLASSES_SQL),
+    ("kpi_last_30", D.kpi_last_30, D.KPI_LAST_30_SQL),
+    ("unit_tail_check", D.unit_tail_check, D.UNIT_TAIL_CHECK_SQL),
+    ("machine_unit_tail", D.machine_unit_tail, D.MACHINE_UNIT_TAIL_SQL),
 ]
 
 
@@ -59,3 +63,9 @@ def test_dashboard_tables_equal_their_queries(spark, sf001, tmp_path):
         direct = getattr(D, name)(spark, sf001)
         assert counts[name] == direct.count()
         rows_equal(written.select(*direct.columns).collect(), direct.collect())
+
+
+def test_machine_unit_tail_narrows_to_the_machine(spark, sf001):
+    rows = D.machine_unit_tail(spark, sf001).collect()
+    assert rows, "the chosen machine is stored"
+    assert sum(r.units for r in rows) == D.machine_detail(spark, sf001).count()

@@ -97,6 +97,15 @@ def test_extract_units(spark, folder):
     rows_equal(got, want)
 
 
+def test_skipped_unit_rows(spark, folder):
+    base, model = folder
+    want = [(p["page_id"], p["hall_id"], p["page_date"], *row)
+            for p in model.values() if not p["reason"] for row in M.skipped(p)]
+    got = I.skipped_unit_rows(spark, base).collect()
+    rows_equal(got, want)
+    assert {r.reason for r in got} >= {"non_slot_machine"}
+
+
 def test_clean_int_cells(spark, folder):
     base, model = folder
     want = []
