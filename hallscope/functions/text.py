@@ -20,8 +20,8 @@ def _java_class(chars: str) -> str:
 
 
 # Characters Python's str.strip() removes: every code point whose isspace() is true.
-_SPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
-SPACE_CLASS = "[" + _java_class(_SPACE_CHARS) + "]"
+SPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
+SPACE_CLASS = "[" + _java_class(SPACE_CHARS) + "]"
 _STRIP_PATTERN = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 # Decimal digits of every script other than ASCII, with their ASCII value, so
@@ -55,7 +55,7 @@ def unicode_strip(c: Column | str) -> Column:
 
     Spark's ``trim`` only removes ASCII spaces; this matches ``str.strip()``
     by trimming the full set of white-space characters (no regex)."""
-    return F.btrim(_col(c), F.lit(_SPACE_CHARS))
+    return F.btrim(_col(c), F.lit(SPACE_CHARS))
 
 
 def ascii_digits(c: Column | str) -> Column:

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import weekday_label
-from hallscope.functions.text import (SPACE_CLASS, ascii_digits, clean_int, decode_entities, element_text,
-                                      is_blank, last_digit)
+from hallscope.functions.text import (SPACE_CHARS, SPACE_CLASS, ascii_digits, clean_int, decode_entities,
+                                      element_text, is_blank, last_digit)
 
 # ------------------------------------------------------------------ patterns
 
@@ -95,9 +95,16 @@ REJECT_REASONS = ("no_title_date", "no_summary_table", "no_detail_table", "no_th
 
 # ------------------------------------------------------------------ helpers
 
+def _match(html: Column, pattern: str) -> Column:
+    """The whole first match of ``pattern``, null when it does not occur.
+    One pass over the text; further patterns then run on the (smaller) match."""
+    return F.regexp_substr(html, F.lit(pattern))
+
+
 def _found(html: Column, pattern: str) -> Column:
     """Group 1 of the first match, or null when the pattern does not occur."""
-    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
+    m = _match(html, pattern)
+    return F.when(m.isNotNull(), F.regexp_extract(m, pattern, 1))
 
 
 def _texts(fragment: Column, pattern: str, group: int = 1) -> Column:
@@ -144,10 +151,10 @@ def table_cells(body: Column) -> Column:
     s = F.regexp_replace(s, r"<[^>]*>", "")
     s = decode_entities(s)
     s = F.regexp_replace(s, f"{_END}[^{_ROW}{_CELL}]*", "")
-    s = F.regexp_replace(s, f"{ws}+(?=[{_ROW}{_CELL}])|(?<=[{_ROW}{_CELL}]){ws}+|{ws}+$", "")
-    rows = F.split(s, _ROW)
-    rows = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(1)))
-    return F.transform(rows, lambda r: F.slice(F.split(r, _CELL), 2, F.greatest(F.size(F.split(r, _CELL)) - 1, F.lit(1))))
+    s = F.rtrim(F.regexp_replace(s, f"{ws}*([{_ROW}{_CELL}]){ws}*", "$1"), F.lit(SPACE_CHARS))
+    # the piece before the first mark is text outside any row (or cell)
+    rows = F.filter(F.split(s, _ROW), lambda _, i: i > 0)
+    return F.transform(rows, lambda r: F.filter(F.split(r, _CELL), lambda _, i: i > 0))
 
 
 def win_rate_parts(cell: Column) -> Column:
@@ -209,9 +216,9 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     p = spread_small_input(pages).select(
         "page_id", "hall_id", "listed_date", "url", "fetched_at",
-        F.when(html.rlike(TITLE_RE), element_text(F.regexp_extract(html, TITLE_RE, 1))).alias("title"),
-        _found(html, SUMMARY_TABLE_RE).alias("_summary"),
-        _found(html, DETAIL_TABLE_RE).alias("_detail"),
+        element_text(_found(html, TITLE_RE)).alias("title"),
+        _match(html, SUMMARY_TABLE_RE).alias("_summary"),
+        _match(html, DETAIL_TABLE_RE).alias("_detail"),
     )
     p = p.select(
         "*",
@@ -219,8 +226,8 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
         listed_date(F.col("listed_date")).alias("listed"),
         _texts(F.col("_summary"), TH_RE).alias("sum_headers"),
         _texts(F.col("_summary"), TD_RE).alias("sum_cells"),
-        _found(F.col("_detail"), THEAD_RE).alias("_thead"),
-        _found(F.col("_detail"), TBODY_RE).alias("_tbody"),
+        _match(F.col("_detail"), THEAD_RE).alias("_thead"),
+        _match(F.col("_detail"), TBODY_RE).alias("_tbody"),
     )
     p = p.select(
         "*",

@@ -47,12 +47,15 @@ def _log_rows(cpages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_collection_stream(spark: SparkSession, tables_dir: str, landing_dir: str, store_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int = 1,
+                            checkpoint_dir: str, max_files_per_trigger: int = 1000,
                             available_now: bool = True) -> StreamingQuery:
     """Start the incremental collector over ``landing_dir``.
 
     With ``available_now`` the query processes what has landed and stops
-    (the scheduled nightly run); otherwise it keeps running on new files."""
+    (the scheduled nightly run); otherwise it keeps running on new files.
+    ``max_files_per_trigger`` bounds one micro-batch: large enough that the
+    per-batch job overhead is paid rarely, small enough that a batch of
+    pages (parsed, then written twice) is a bounded unit of retry work."""
     t = Tables(spark, tables_dir)
     cands = C.candidates(t.list_pages, t.daily_summaries).checkpoint()
     store_dir = store_dir.rstrip("/")
