@@ -18,6 +18,7 @@ from hallscope.functions.text import is_blank
 from hallscope.operators import collect as C
 from hallscope.operators import extract as X
 from hallscope.operators.profiles import DAY_COLUMNS
+from hallscope.operators.sizing import broadcast_if_small
 from hallscope.operators.store import DayStore, compact
 from hallscope.session import work_dir
 from hallscope.sources.tables import ADDED_UNIT_COLUMNS, SCHEMAS, Tables
@@ -251,11 +252,19 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_summaries d WHERE d.summary_id = u.summary
 def retain_latest(spark: SparkSession, base_dir: str, keep: int = 5) -> DataFrame:
     """Backup retention: the newest ``keep`` snapshot files of each dataset
     (file-name order is time order) are kept, the rest listed for deletion.
-    The window holds one dataset's catalogue entries, which do not grow with
-    the data."""
+
+    No task ever holds a whole dataset's catalogue: the top ``keep`` names
+    per dataset are found with a group limit that runs before the shuffle
+    (at most ``keep`` rows per dataset leave each task), their smallest name
+    is the dataset's cut, and every file is compared with the cut of its
+    dataset (one row per dataset, broadcast after a size check)."""
     b = Tables(spark, base_dir).backup_files
     w = Window.partitionBy("dataset").orderBy(F.desc("file_name"))
-    return b.select("backup_id", "dataset", "file_name", (F.row_number().over(w) <= keep).alias("keep"))
+    top = b.select("dataset", "file_name").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= keep)
+    cut = top.groupBy("dataset").agg(F.min("file_name").alias("_cut"))
+    return (b.join(broadcast_if_small(cut), "dataset", "left")
+            .select("backup_id", "dataset", "file_name",
+                    F.coalesce(F.col("file_name") >= F.col("_cut"), F.lit(False)).alias("keep")))
 
 
 RETAIN_LATEST_SQL = """
