@@ -118,9 +118,13 @@ def delete_days(spark: SparkSession, base_dir: str, keys: DataFrame, store_dir:
     tombstones, and with ``rewrite`` the flat tables are written again
     without those days."""
     t, store = _open(spark, base_dir, store_dir, "delete")
+    wanted = keys.select("hall_id", "date").distinct().checkpoint()
     stored = store.summaries().select("hall_id", "date").withColumn("_e", F.lit(True))
-    counts = store.units().groupBy("hall_id", "date").agg(F.count(F.lit(1)).alias("_n"))
-    report = (keys.select("hall_id", "date").distinct()
+    # only the units of the keys are counted: the semi join (keys broadcast
+    # when small) runs before the aggregate, so the shuffle is per key
+    counts = (store.units().join(wanted, ["hall_id", "date"], "left_semi")
+              .groupBy("hall_id", "date").agg(F.count(F.lit(1)).alias("_n")))
+    report = (wanted
               .join(stored, ["hall_id", "date"], "left").join(counts, ["hall_id", "date"], "left")
               .select("hall_id", "date", F.coalesce("_e", F.lit(False)).alias("existed"),
                       F.coalesce("_n", F.lit(0).cast("bigint")).alias("units_deleted"))
