@@ -8,9 +8,10 @@ Two families of measures, kept apart on purpose:
 
 Every operator is a plain grouped aggregate, which Spark runs as a partial
 (map-side) aggregate followed by a final one, so a hot machine or hall only
-ever sends one partial row per task through the shuffle.  Fixed category
-lists (seven weekdays) are produced with ``explode`` per group rather than a
-cross join, and joined back on the group key.
+ever sends one partial row per task through the shuffle.  Profiles over the
+fixed list of seven weekdays aggregate the weekdays side by side in one row
+per group (conditional sums) and unpivot it, so every weekday is listed
+without a second scan, a cross join or a join back.
 """
 
 from __future__ import annotations
@@ -112,23 +113,35 @@ def kpi_store(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("hall_id").agg(*_kpi_aggs())
 
 
-def _all_weekdays(keys: DataFrame) -> DataFrame:
-    """Each key row repeated for the seven weekdays (dow, dow_idx)."""
-    labels = F.array(*[F.struct(F.lit(w).alias("dow"), F.lit(i).alias("dow_idx"))
-                       for i, w in enumerate(WEEKDAYS)])
-    return keys.select("*", F.inline(labels))
+def _weekday_rows(fields: list[str]) -> Column:
+    """The seven weekday rows of one aggregated key: (dow, dow_idx) plus the
+    per-weekday columns ``<field><idx>`` renamed back to ``<field>``."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(w).alias("dow"), F.lit(i).alias("dow_idx"),
+                 *[F.col(f"{f}{i}").alias(f) for f in fields])
+        for i, w in enumerate(WEEKDAYS)]))
 
 
 def dow_store(summaries: DataFrame) -> DataFrame:
     """Per hall and each of the seven weekdays (also without data: null
-    measures, 0 days): mean daily avg_difference and win_rate by stored label."""
-    per = (summaries.withColumnRenamed("day_of_week", "dow")
-           .groupBy("hall_id", "dow").agg(*_day_aggs()))
-    halls = summaries.select("hall_id").distinct()
-    return (_all_weekdays(halls).join(per, ["hall_id", "dow"], "left")
-            .select("hall_id", "dow", F.col("dow_idx").cast("int").alias("dow_idx"),
-                    "avg_difference", "win_rate",
-                    F.coalesce("days", F.lit(0).cast("bigint")).alias("days")))
+    measures, 0 days): mean daily avg_difference and win_rate by stored label.
+
+    One aggregate per hall computes the seven weekdays side by side
+    (conditional sums and counts), then the row is unpivoted: no second scan
+    and no join against a weekday list."""
+    aggs = []
+    for i, w in enumerate(WEEKDAYS):
+        hit = F.col("day_of_week") == w
+        aggs += [F.sum(F.when(hit, F.col("avg_difference"))).alias(f"sa{i}"),
+                 F.count(F.when(hit, F.col("avg_difference"))).alias(f"ca{i}"),
+                 F.sum(F.when(hit, F.col("win_rate"))).alias(f"sw{i}"),
+                 F.count(F.when(hit, F.col("win_rate"))).alias(f"cw{i}"),
+                 F.count(F.when(hit, F.lit(1))).alias(f"days{i}")]
+    g = summaries.groupBy("hall_id").agg(*aggs)
+    return g.select("hall_id", _weekday_rows(["sa", "ca", "sw", "cw", "days"])).select(
+        "hall_id", "dow", F.col("dow_idx").cast("int").alias("dow_idx"),
+        (F.col("sa") / F.col("ca")).alias("avg_difference"),
+        (F.col("sw") / F.col("cw")).alias("win_rate"), "days")
 
 
 def daytail_store(summaries: DataFrame) -> DataFrame:
@@ -162,15 +175,20 @@ def kpi_machine(units: DataFrame) -> DataFrame:
 
 
 def dow_machine(units: DataFrame) -> DataFrame:
-    """Per (hall, machine) present and each of the seven weekdays."""
-    per = _unit_measures(as_totals(units).withColumnRenamed("day_of_week", "dow")
-                         .groupBy("hall_id", "machine_name", "dow").agg(*_unit_aggs()))
-    keys = units.select("hall_id", "machine_name").distinct()
-    return (_all_weekdays(keys).join(per, ["hall_id", "machine_name", "dow"], "left")
-            .select("hall_id", "machine_name", "dow",
-                    F.col("dow_idx").cast("int").alias("dow_idx"),
-                    "avg_difference", "win_share",
-                    F.coalesce("units", F.lit(0).cast("bigint")).alias("units")))
+    """Per (hall, machine) present and each of the seven weekdays, from one
+    aggregate of additive totals (seven weekdays side by side, unpivoted)."""
+    t = as_totals(units)
+    aggs = []
+    for i, w in enumerate(WEEKDAYS):
+        hit = F.col("day_of_week") == w
+        aggs += [F.sum(F.when(hit, F.col(c))).alias(f"{c}{i}") for c in ("_n", "_sd", "_w")]
+    g = t.groupBy("hall_id", "machine_name").agg(*aggs)
+    r = g.select("hall_id", "machine_name", _weekday_rows(["_n", "_sd", "_w"]))
+    return r.select(
+        "hall_id", "machine_name", "dow", F.col("dow_idx").cast("int").alias("dow_idx"),
+        (F.col("_sd") / F.col("_n")).alias("avg_difference"),
+        F.when(F.col("_n") > 0, _share(F.col("_w"), F.col("_n"))).alias("win_share"),
+        F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("units"))
 
 
 def daytail_machine(units: DataFrame) -> DataFrame:
