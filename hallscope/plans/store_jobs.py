@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.text import is_blank
 from hallscope.operators import collect as C
 from hallscope.operators import extract as X
+from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
 from hallscope.operators.store import DayStore, compact
@@ -166,8 +167,7 @@ def upsert_halls(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
     Existing halls keep their attributes; a new name takes pref and list_url
     of its first entry and an id above every existing one, in order of first
-    appearance.  The id step is a window over the new names only, a small
-    dimension (the configured hall list)."""
+    appearance, numbered in parallel (range partitions by entry order)."""
     t = Tables(spark, base_dir)
     halls = t.halls.select("hall_id", "name", "pref", "list_url")
     roster = t.hall_roster.where(~is_blank("name"))
@@ -175,9 +175,7 @@ def upsert_halls(spark: SparkSession, base_dir: str, out_dir: str | None = None)
              .select("name", "f.entry_no", "f.pref", "f.list_url"))
     new = first.join(halls.select("name"), "name", "left_anti")
     top = halls.agg(F.coalesce(F.max("hall_id"), F.lit(0))).first()[0]
-    ranked = new.withColumn("_rn", F.row_number().over(Window.orderBy("entry_no")))
-    added = ranked.select((F.lit(top) + F.col("_rn")).cast("bigint").alias("hall_id"),
-                          "name", "pref", "list_url")
+    added = consecutive_ids(new, ["entry_no"], top, "hall_id").select("hall_id", "name", "pref", "list_url")
     out = halls.unionByName(added)
     path = f"{(out_dir or work_dir(spark, 'halls')).rstrip('/')}/halls.parquet"
     out.write.parquet(path)
