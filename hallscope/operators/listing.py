@@ -7,8 +7,8 @@ one grouped aggregate over all halls at once:
 
 * "is this hall-day stored?" is a single anti/left join on (hall_id, date)
   instead of N point lookups;
-* the early-stop walk is a running maximum over the pages of each hall
-  (pages per hall are bounded by the length of its listing, not by data);
+* the early-stop walk is two grouped minima per hall (first page with a new
+  link, first page without one after it) and a filter;
 * "first N listed" uses ``row_number() <= N``, which Spark executes with a
   per-partition group limit before the shuffle.
 """
@@ -58,20 +58,25 @@ def incremental_pages(pages: DataFrame, links: DataFrame, summaries: DataFrame)
     hall (impossible dates are new).  Walking pages in page_no order, the
     walk stops at the first page without a new link once an earlier page
     had one; that page and all later ones are dropped.  Pages without links
-    count as having no new link."""
+    count as having no new link.
+
+    Written as two grouped minima instead of a running window, so no task
+    holds all pages of a hall: per hall the first page with a new link,
+    then the first page after it without one (the stop); pages before the
+    stop are kept.  Both minima are one row per hall."""
     fresh = links.join(stored_day_keys(summaries), ["hall_id", "date"], "left_anti")
     per_page = fresh.groupBy("list_page_id").agg(F.count(F.lit(1)).alias("new_links"))
     p = (pages.select("list_page_id", "hall_id", "page_no")
          .join(per_page, "list_page_id", "left")
-         .withColumn("new_links", F.coalesce("new_links", F.lit(0).cast("bigint"))))
-    before = (Window.partitionBy("hall_id").orderBy("page_no", "list_page_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    upto = (Window.partitionBy("hall_id").orderBy("page_no", "list_page_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    p = p.withColumn("_found", F.coalesce(F.max(F.col("new_links") > 0).over(before), F.lit(False)))
-    p = p.withColumn("_stop", F.col("_found") & (F.col("new_links") == 0))
-    p = p.withColumn("_stopped", F.max("_stop").over(upto))
-    return p.where(~F.col("_stopped")).select("hall_id", "page_no", "list_page_id", "new_links")
+         .withColumn("new_links", F.coalesce("new_links", F.lit(0).cast("bigint")))
+         .withColumn("_ord", F.struct("page_no", "list_page_id")))
+    first_new = p.where(F.col("new_links") > 0).groupBy("hall_id").agg(F.min("_ord").alias("_first"))
+    stops = (p.where(F.col("new_links") == 0).join(first_new, "hall_id")
+             .where(F.col("_ord") > F.col("_first"))
+             .groupBy("hall_id").agg(F.min("_ord").alias("_stop")))
+    return (p.join(stops, "hall_id", "left")
+            .where(F.col("_stop").isNull() | (F.col("_ord") < F.col("_stop")))
+            .select("hall_id", "page_no", "list_page_id", "new_links"))
 
 
 def first_listed(links: DataFrame, n: int) -> DataFrame:

@@ -123,3 +123,39 @@ def test_dedupe_last_listed(spark, world):
                     best[(hall, day)] = k
     want = [(h, d, k[3], k[0], k[1]) for (h, d), k in best.items()]
     rows_equal(I.dedupe_last_listed(spark, base).collect(), want)
+
+
+def test_early_stop_walk_on_random_listings(spark):
+    """Random halls (made up for the test): pages without links, repeated
+    dates, stored dates anywhere; the walk must equal the page-by-page loop."""
+    import random
+
+    from hallscope.operators import listing as L
+
+    rnd = random.Random(11)
+    pages, links, stored = [], [], []
+    lid = 0
+    for hall in range(300):
+        days = [dt.date(2026, 1, 1) + dt.timedelta(days=d) for d in range(40)]
+        stored += [(hall, d) for d in days if rnd.random() < 0.5]
+        for page_no in range(rnd.randint(0, 6)):
+            lid += 1
+            pages.append((lid, hall, page_no))
+            for pos in range(rnd.choice([0, 0, 1, 3, 5])):
+                links.append((lid, hall, page_no, pos, rnd.choice(days).isoformat()))
+    stored_set = {(h, d.isoformat()) for h, d in stored}
+    want = []
+    for hall in range(300):
+        found_any = False
+        for lid_, h, page_no in sorted((p for p in pages if p[1] == hall), key=lambda p: p[2]):
+            new = sum(1 for l in links if l[0] == lid_ and (hall, l[4]) not in stored_set)
+            if new == 0 and found_any:
+                break
+            want.append((hall, page_no, lid_, new))
+            found_any = found_any or new > 0
+    assert any(p not in {(w[2]) for w in want} for p in (x[0] for x in pages)), "some walks stop early"
+    got = L.incremental_pages(
+        spark.createDataFrame(pages, "list_page_id long, hall_id long, page_no int"),
+        spark.createDataFrame(links, "list_page_id long, hall_id long, page_no int, pos int, date string"),
+        spark.createDataFrame(stored, "hall_id long, date date"))
+    rows_equal(got.collect(), want)
