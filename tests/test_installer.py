@@ -311,3 +311,13 @@ def test_shared_rules(spark, world):
             seen.add(n)
             want.append((f["file_id"], i, n, bool(re.fullmatch(r"[A-Za-z0-9._-]+\.md", n)), n in rules))
     rows_equal(I.shared_rules(spark, base).collect(), want)
+
+
+def test_catalogue_attached_in_chunks_equals_whole(spark):
+    from hallscope.operators.documents import attach_catalogue
+    rows = spark.createDataFrame([(t,) for t in range(5)], "target_id long")
+    cat = spark.createDataFrame([(i, f"c{i}") for i in range(11)], "c_id long, c_text string")
+    whole = attach_catalogue(rows, cat, ["c_id", "c_text"]).collect()
+    chunked = attach_catalogue(rows, cat, ["c_id", "c_text"], limit=3).collect()
+    assert len(whole) == 55
+    assert sorted(map(tuple, chunked)) == sorted(map(tuple, whole))
