@@ -73,17 +73,21 @@ def choose_pages(ranked: DataFrame, summaries: DataFrame | None) -> DataFrame:
     """Per candidate the best fetch, then per (hall_id, title date) the
     candidate listed last; days already stored are dropped.
 
-    Input rows may repeat (a replayed batch); the result does not change."""
-    best_fetch = (ranked.groupBy("hall_id", "cand_day")
-                  .agg(F.max("fetch_rank").alias("fetch_rank")))
-    per_cand = ranked.join(best_fetch, ["hall_id", "cand_day", "fetch_rank"], "left_semi")
-    per_cand = per_cand.dropDuplicates(["hall_id", "cand_day"])
+    Only small key rows are ranked (two grouped maxima and an anti join);
+    the parsed pages, which carry whole unit tables, are touched once, by a
+    semi join with the winners.  Input rows may repeat (a replayed batch);
+    the result does not change."""
+    keys = ranked.select("hall_id", "cand_day", "page_id", "page_date", "fetch_rank", "list_rank")
+    best = (keys.groupBy("hall_id", "cand_day")
+            .agg(F.max(F.struct("fetch_rank", "page_date", "list_rank", "page_id")).alias("b"))
+            .select("hall_id", "cand_day", "b.page_date", "b.list_rank", "b.page_id"))
     if summaries is not None:
         stored = summaries.select("hall_id", F.col("date").alias("page_date"))
-        per_cand = per_cand.join(stored, ["hall_id", "page_date"], "left_anti")
-    best_list = (per_cand.groupBy("hall_id", "page_date")
-                 .agg(F.max("list_rank").alias("list_rank")))
-    chosen = per_cand.join(best_list, ["hall_id", "page_date", "list_rank"], "left_semi")
+        best = best.join(stored, ["hall_id", "page_date"], "left_anti")
+    winners = (best.groupBy("hall_id", "page_date")
+               .agg(F.max(F.struct("list_rank", "cand_day", "page_id")).alias("w"))
+               .select("w.page_id", "w.cand_day"))
+    chosen = ranked.join(winners, ["page_id", "cand_day"], "left_semi")
     return chosen.dropDuplicates(["hall_id", "page_date"])
 
 
