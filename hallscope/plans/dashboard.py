@@ -437,6 +437,29 @@ SELECT hall_id, unit_number_tail, avg_difference, 100 * win_share AS win_pct, un
 """
 
 
+def machine_ranking_last_30(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machine ranking per hall over the hall's last-30-days window (the
+    dashboard's default period): unit rows of the days in the window only."""
+    t = Tables(spark, base_dir)
+    days = P.last_days_window(t.daily_summaries, 30)
+    return P.machine_ranking(P.units_with_day(days, t.unit_details))
+
+
+MACHINE_RANKING_LAST_30_SQL = f"""
+WITH w AS (SELECT d.* FROM daily_summaries d
+           JOIN (SELECT hall_id, max(date) AS m FROM daily_summaries GROUP BY hall_id) b USING (hall_id)
+           WHERE d.date BETWEEN b.m - INTERVAL 30 DAY AND b.m),
+u AS (SELECT u.*, w.hall_id, w.date FROM unit_details u JOIN w USING (summary_id)),
+g AS (SELECT hall_id, machine_name, {_UNIT_MEASURES} FROM u GROUP BY 1, 2)
+SELECT hall_id,
+       CAST(row_number() OVER (PARTITION BY hall_id ORDER BY avg_difference DESC, machine_name) - 1
+            AS INTEGER) AS rank,
+       machine_name, sum_difference AS total_difference, avg_difference, avg_games,
+       100 * win_share AS win_pct, units
+FROM g
+"""
+
+
 # ------------------------------------------------------------ nightly batch
 
 DASHBOARD_TABLES = ("kpi_store", "kpi_machine", "dow_store", "dow_machine", "daytail_store",

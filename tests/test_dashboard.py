@@ -36,6 +36,7 @@ CASES = [
     ("kpi_last_30", D.kpi_last_30, D.KPI_LAST_30_SQL),
     ("unit_tail_check", D.unit_tail_check, D.UNIT_TAIL_CHECK_SQL),
     ("machine_unit_tail", D.machine_unit_tail, D.MACHINE_UNIT_TAIL_SQL),
+    ("machine_ranking_last_30", D.machine_ranking_last_30, D.MACHINE_RANKING_LAST_30_SQL),
 ]
 
 
