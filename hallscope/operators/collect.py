@@ -96,7 +96,8 @@ def collect_plan(list_pages: DataFrame, detail_pages: DataFrame,
     """All pieces of one collection run, lazily: candidates, parsed
     candidate pages, chosen pages, new summaries, new units, rejects."""
     cands = candidates(list_pages, summaries).checkpoint()
-    parsed = X.distinct_pages(X.parse_detail_pages(pages_of_candidates(detail_pages, cands)))
+    pages = pages_of_candidates(X.spread_small_input(detail_pages), cands)
+    parsed = X.distinct_pages(X.parse_detail_pages(pages, spread=False))
     cpages = candidate_pages(parsed, cands)
     chosen = choose_pages(rank_pages(cpages), summaries)
     return {

@@ -205,16 +205,20 @@ def spread_small_input(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def parse_detail_pages(pages: DataFrame) -> DataFrame:
+def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
     """Parse every detail page into typed pieces; one row per input row.
 
+    ``spread`` applies :func:`spread_small_input` to ``pages``; callers that
+    filter a scan with a join first spread the scan themselves and pass
+    False (counting the partitions of a join plan would run its stages).
+
     Output columns: page_id, hall_id, listed_date, url, fetched_at, title,
     page_date, listed, date_mismatch, has_summary, sum_headers, sum_cells,
     win (struct), has_detail, has_thead, has_tbody, headers, rows
     (array of cell-text arrays), reject_reason.  The HTML is not kept.
     """
     html = F.col("html")
-    p = spread_small_input(pages).select(
+    p = (spread_small_input(pages) if spread else pages).select(
         "page_id", "hall_id", "listed_date", "url", "fetched_at",
         element_text(_found(html, TITLE_RE)).alias("title"),
         _match(html, SUMMARY_TABLE_RE).alias("_summary"),

@@ -62,8 +62,9 @@ def start_collection_stream(spark: SparkSession, tables_dir: str, landing_dir: s
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # parsed once per batch; both writes below read the persisted rows
-        pages = C.pages_of_candidates(batch, cands)
-        cpages = C.candidate_pages(X.distinct_pages(X.parse_detail_pages(pages)), cands).persist()
+        pages = C.pages_of_candidates(X.spread_small_input(batch), cands)
+        cpages = C.candidate_pages(X.distinct_pages(X.parse_detail_pages(pages, spread=False)),
+                                   cands).persist()
         rows, rejects = _log_rows(cpages)
         for df, name in ((rows, LOG), (rejects, QUARANTINE)):
             (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
