@@ -160,7 +160,7 @@ def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None
     ctx = D.target_contexts(t.install_targets)
     kept = D.manifest_filter(D.manifest_artifacts(t.manifest_files), ctx)
     plan = D.manifest_documents(kept, ctx, t.template_files)
-    merged = D.policy_merge(plan, t.workspace_files.dropDuplicates(["target_id", "rel_path"]), ctx)
+    merged = D.policy_merge(plan, t.workspace_files, ctx)
     files = merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
     path = f"{(out_dir or work_dir(spark, 'install')).rstrip('/')}/workspace_files.parquet"
     files.write.parquet(path)
