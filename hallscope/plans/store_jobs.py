@@ -84,6 +84,18 @@ def collect_report(spark: SparkSession, base_dir: str, store_dir: str | None = N
     return run_collection(spark, base_dir, store_dir)["report"]
 
 
+def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Nightly collection followed by the store's periodic maintenance: the
+    stored days (base tables plus appended versions) are rewritten as new
+    flat ``daily_summaries`` and ``unit_details`` tables.  Stored rows keep
+    their ids; collected days and units get new ids above the base maxima.
+    Returns the new flat daily summaries."""
+    run = run_collection(spark, base_dir, store_dir)
+    store = run["store"]
+    s_path, _ = compact(store, f"{store.store_dir}/compacted")
+    return spark.read.parquet(s_path)
+
+
 # ------------------------------------------------------------------ append
 
 def latest_good_pages(parsed: DataFrame) -> DataFrame:

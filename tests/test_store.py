@@ -104,6 +104,27 @@ def test_collect_latest_and_rerun(spark, world):
     assert again["summaries"].count() == 0
 
 
+def test_compact_store(spark, world):
+    base, lp, links, stored, pages = world
+    _, chosen = _expected_collection(lp, links, stored, pages)
+    store = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    got = S.compact_store(spark, base, store)
+    old = duckdb.sql(f"SELECT * FROM '{base}/daily_summaries.parquet'").fetchall()
+    old_units = duckdb.sql(f"SELECT * FROM '{base}/unit_details.parquet'").fetchall()
+    max_sid, max_uid = max(r[0] for r in old), max(r[0] for r in old_units)
+    rows = [tuple(r) for r in got.collect()]
+    # stored days are kept as they were, ids included
+    assert sorted(r for r in rows if r[0] <= max_sid) == sorted(old)
+    new = [r for r in rows if r[0] > max_sid]
+    rows_equal([(r[1], *r[2:]) for r in new], [_summary_row(h, p) for (h, _), (_, p) in chosen.items()])
+    assert len({r[0] for r in rows}) == len(rows)
+    units = spark.read.parquet(f"{store}/compacted/unit_details.parquet").collect()
+    assert len(units) == len(old_units) + sum(len(M.units(p)) for _, p in chosen.values())
+    assert len({u.unit_id for u in units}) == len(units)
+    new_ids = {r[0] for r in new}
+    assert all(u.unit_id > max_uid for u in units if u.summary_id in new_ids)
+
+
 def test_append_daily(spark, world):
     base, _, _, stored, pages = world
     best = {}
