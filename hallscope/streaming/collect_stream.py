@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hallscope.operators import collect as C
 from hallscope.operators import extract as X
 from hallscope.operators.profiles import DAY_COLUMNS
-from hallscope.operators.store import path_exists
+from hallscope.operators.store import UNIT_STRUCT, path_exists
 from hallscope.sources.tables import SCHEMAS, Tables
 
 LOG = "candidate_pages"
@@ -98,6 +98,9 @@ def stream_summaries(spark: SparkSession, tables_dir: str, store_dir: str) -> Da
 def stream_units(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
     """Unit rows of the days :func:`stream_summaries` returns."""
     log = stream_log(spark, store_dir)
+    if log is None:
+        empty = spark.createDataFrame([], f"hall_id bigint, date date, units {UNIT_STRUCT.simpleString()}")
+        return empty.select("hall_id", "date", F.inline("units"))
     chosen = C.choose_pages(log.withColumn("page_date", F.col("date")),
                             Tables(spark, tables_dir).daily_summaries)
     return chosen.select("hall_id", "date", F.inline("units"))
