@@ -84,6 +84,13 @@ def collect_report(spark: SparkSession, base_dir: str, store_dir: str | None = N
     return run_collection(spark, base_dir, store_dir)["report"]
 
 
+def stored_after_collect(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every stored day after one collection run: the base days unchanged
+    plus the collected ones (append-only: nothing stored before is altered)."""
+    store = run_collection(spark, base_dir, store_dir)["store"]
+    return store.summaries().select(*DAY_COLUMNS)
+
+
 def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nightly collection followed by the store's periodic maintenance: the
     stored days (base tables plus appended versions) are rewritten as new

@@ -125,6 +125,15 @@ def test_compact_store(spark, world):
     assert all(u.unit_id > max_uid for u in units if u.summary_id in new_ids)
 
 
+def test_stored_after_collect_is_append_only(spark, world):
+    base, lp, links, stored, pages = world
+    _, chosen = _expected_collection(lp, links, stored, pages)
+    got = S.stored_after_collect(spark, base, tempfile.mkdtemp(prefix="store-", dir="/tmp")).collect()
+    old = duckdb.sql(f"SELECT hall_id, date, day_of_week, total_difference, avg_difference, avg_games, "
+                     f"win_rate, win_units, total_units FROM '{base}/daily_summaries.parquet'").fetchall()
+    rows_equal(got, old + [_summary_row(h, p) for (h, _), (_, p) in chosen.items()])
+
+
 def test_append_daily(spark, world):
     base, _, _, stored, pages = world
     best = {}
