@@ -13,6 +13,8 @@ registered under their own names; the tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -500,8 +502,12 @@ def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = N
     t = Tables(spark, base_dir)
     out = (out_dir or work_dir(spark, "dashboards")).rstrip("/")
     outputs = dashboard_outputs(t.daily_summaries, t.unit_details)
-    for name in DASHBOARD_TABLES:
-        outputs[name].write.parquet(f"{out}/{name}")
+    # the ten writes read the same checkpointed totals and are independent
+    # jobs; submitting them together keeps the cluster busy while each
+    # small job schedules
+    with ThreadPoolExecutor(max_workers=len(DASHBOARD_TABLES)) as pool:
+        for f in [pool.submit(outputs[name].write.parquet, f"{out}/{name}") for name in DASHBOARD_TABLES]:
+            f.result()
     counts = None
     for name in DASHBOARD_TABLES:
         c = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
