@@ -11,6 +11,8 @@ store that has changed in between.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,12 +59,16 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
     rejects = (cpages.where(F.col("reject_reason").isNotNull())
                .select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason"))
                .withColumn("batch_id", F.lit(batch)))
-    rejects.write.mode("append").partitionBy("batch_id").parquet(f"{store.store_dir}/quarantine")
     new = store.batch(batch).select(*DAY_COLUMNS)
     parts = {"candidates": cands, "candidate_pages": cpages,
              "rejects": rejects.drop("batch_id")}
     report = C.collect_report(t.halls, parts, new).withColumn("batch_id", F.lit(batch))
-    report.write.mode("append").partitionBy("batch_id").parquet(f"{store.store_dir}/reports")
+    # quarantine and report are independent writes: run them as concurrent jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(df.write.mode("append").partitionBy("batch_id").parquet, f"{store.store_dir}/{name}")
+                for df, name in ((rejects, "quarantine"), (report, "reports"))]
+        for f in done:
+            f.result()
     read = spark.read.parquet
     return {
         "batch_id": batch,
