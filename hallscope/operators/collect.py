@@ -129,3 +129,29 @@ def collect_report(halls: DataFrame, plan: dict[str, DataFrame], stored_new: Dat
         out = out.join(part, "hall_id", "left")
     return out.select("hall_id", *[F.coalesce(c, zero).alias(c)
                                    for c in ("found", "stored", "rejected", "missing")])
+
+
+def listing_coverage(halls: DataFrame, list_pages: DataFrame, detail_pages: DataFrame,
+                     summaries: DataFrame) -> DataFrame:
+    """Per hall, the distinct real dates of its listing split by state:
+    ``stored`` (the day is in the store), ``landed`` (not stored, and a
+    storable page of that hall and listed date has landed), ``rejected``
+    (pages landed, none storable) and ``missing`` (no page landed).  Every
+    step is a grouped aggregate or a join on (hall_id, day); halls without
+    a listing give zeros."""
+    listed = L.with_real_date(X.date_links(list_pages)).select("hall_id", "day").distinct()
+    stored = summaries.select("hall_id", F.col("date").alias("day")).distinct().withColumn("_stored", F.lit(True))
+    parsed = X.distinct_pages(X.parse_detail_pages(detail_pages))
+    status = (parsed.where(F.col("listed").isNotNull())
+              .groupBy("hall_id", F.col("listed").alias("day"))
+              .agg(F.max(F.col("reject_reason").isNull()).alias("_ok")))
+    j = listed.join(stored, ["hall_id", "day"], "left").join(status, ["hall_id", "day"], "left")
+    state = (F.when(F.col("_stored"), "stored").when(F.col("_ok"), "landed")
+             .when(F.col("_ok").isNotNull(), "rejected").otherwise("missing"))
+    g = j.withColumn("_state", state).groupBy("hall_id").agg(
+        F.count(F.lit(1)).alias("listed"),
+        *[F.count_if(F.col("_state") == k).alias(k) for k in ("stored", "landed", "rejected", "missing")])
+    zero = F.lit(0).cast("bigint")
+    return (halls.select("hall_id").join(g, "hall_id", "left")
+            .select("hall_id", *[F.coalesce(c, zero).alias(c)
+                                 for c in ("listed", "stored", "landed", "rejected", "missing")]))

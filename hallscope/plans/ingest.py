@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.operators import collect as C
 from hallscope.operators import extract as X
 from hallscope.operators import listing as L
 from hallscope.sources.tables import Tables
@@ -134,3 +135,10 @@ def dedupe_last_listed(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_target(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return L.refresh_targets(X.date_links(t.list_pages), t.daily_summaries)
+
+
+def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hall: listed real dates that are stored, landed with a storable
+    page, landed but rejected, or missing a page."""
+    t = Tables(spark, base_dir)
+    return C.listing_coverage(t.halls, t.list_pages, t.detail_pages, t.daily_summaries)

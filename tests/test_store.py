@@ -134,6 +134,26 @@ def test_stored_after_collect_is_append_only(spark, world):
     rows_equal(got, old + [_summary_row(h, p) for (h, _), (_, p) in chosen.items()])
 
 
+def test_listing_coverage(spark, world):
+    from hallscope.plans import ingest as I
+    base, _, links, stored, pages = world
+    halls = [h for (h,) in duckdb.sql(f"SELECT hall_id FROM '{base}/halls.parquet'").fetchall()]
+    listed = {(l[1], _real(l[4])) for l in links if _real(l[4])}
+    counts = {h: [0, 0, 0, 0, 0] for h in halls}
+    for hall, day in listed:
+        if hall not in counts:
+            continue
+        same = [p for p in pages.values() if p["hall_id"] == hall and p["listed"] == day]
+        state = (1 if day in stored[hall] else 2 if any(not p["reason"] for p in same)
+                 else 3 if same else 4)
+        counts[hall][0] += 1
+        counts[hall][state] += 1
+    want = [(h, *c) for h, c in counts.items()]
+    got = I.listing_coverage(spark, base).collect()
+    rows_equal(got, want)
+    assert sum(r.landed for r in got) > 0
+
+
 def test_append_daily(spark, world):
     base, _, _, stored, pages = world
     best = {}
