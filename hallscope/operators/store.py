@@ -26,12 +26,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hallscope.operators.extract import UNIT_FIELDS
+from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.sources.tables import SCHEMAS
 
@@ -137,27 +139,27 @@ def compact(store: DayStore, out_dir: str) -> tuple[str, str]:
     ``unit_details`` tables below ``out_dir`` and return their paths.
 
     Stored days keep their summary_id and unit rows their unit_id; appended
-    days and units get new ids above the base maxima (unique, from
-    ``monotonically_increasing_id``, so no global ordering step is needed)."""
+    days get the next ids above the base maximum in (hall_id, date) order and
+    their units the next unit ids in (day, row) order, numbered in parallel
+    (:func:`hallscope.operators.ids.consecutive_ids`).  The two tables are
+    written as concurrent jobs."""
     out_dir = out_dir.rstrip("/")
     max_sid = store.base_summaries.agg(F.coalesce(F.max("summary_id"), F.lit(0))).first()[0]
     max_uid = store.base_units.agg(F.coalesce(F.max("unit_id"), F.lit(0))).first()[0]
     latest = store.latest_versions().where(~F.col("deleted"))
-    # Ids come from monotonically_increasing_id, which depends on row order;
-    # the checkpoint fixes them once so both tables written below agree.
-    added = (latest.withColumn("summary_id", F.lit(max_sid + 1) + F.monotonically_increasing_id())
-             .checkpoint())
+    added = consecutive_ids(latest, ["hall_id", "date"], max_sid, "summary_id")
     touched = store.latest_versions().select("hall_id", "date")
     base_days = store.base_summaries.join(touched, ["hall_id", "date"], "left_anti")
     cols = SCHEMAS["daily_summaries"].fieldNames()
     summaries = base_days.select(*cols).unionByName(added.select(*cols))
     hidden = store.base_summaries.join(touched, ["hall_id", "date"], "left_semi").select("summary_id")
     base_units = store.base_units.join(hidden, "summary_id", "left_anti")
-    new_units = (added.select("summary_id", F.inline("units")).drop("row_idx")
-                 .withColumn("unit_id", F.lit(max_uid + 1) + F.monotonically_increasing_id()))
+    new_units = consecutive_ids(added.select("summary_id", F.inline("units")), ["summary_id", "row_idx"],
+                                max_uid, "unit_id")
     ucols = SCHEMAS["unit_details"].fieldNames()
     units = base_units.select(*ucols).unionByName(new_units.select(*ucols))
     s_path, u_path = f"{out_dir}/daily_summaries.parquet", f"{out_dir}/unit_details.parquet"
-    summaries.write.parquet(s_path)
-    units.write.parquet(u_path)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(summaries.write.parquet, s_path), pool.submit(units.write.parquet, u_path)]:
+            f.result()
     return s_path, u_path

@@ -123,6 +123,10 @@ def test_compact_store(spark, world):
     assert len({u.unit_id for u in units}) == len(units)
     new_ids = {r[0] for r in new}
     assert all(u.unit_id > max_uid for u in units if u.summary_id in new_ids)
+    # new days and units continue the ids without gaps
+    assert sorted(new_ids) == list(range(max_sid + 1, max_sid + 1 + len(new)))
+    new_uids = sorted(u.unit_id for u in units if u.summary_id in new_ids)
+    assert new_uids == list(range(max_uid + 1, max_uid + 1 + len(new_uids)))
 
 
 def test_stored_after_collect_is_append_only(spark, world):
