@@ -2,9 +2,10 @@
 
 A side is broadcast only after its row count is checked against a limit;
 beyond it the join is left to the planner (sort-merge, or adaptive
-broadcast when runtime sizes allow).  The count runs on data that is
-already materialised (checkpointed) wherever this is used, so the check
-costs one small job.
+broadcast when runtime sizes allow, and adaptive skew splitting when a
+join key has few values).  It is used on data that is already
+materialised (checkpointed) or on small dimension inputs (manifests,
+template catalogue), so the check costs one small job.
 """
 
 from __future__ import annotations
