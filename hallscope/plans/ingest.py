@@ -126,9 +126,9 @@ def backfill_recent(spark: SparkSession, base_dir: str, n: int = 60) -> DataFram
 
 def dedupe_last_listed(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    parsed = parsed_pages(t)
-    summaries = X.summaries_from_pages(parsed).join(
-        parsed.select("page_id", "url", "fetched_at"), "page_id")
+    # the page's url and fetch time ride along with its summary, so the
+    # pages are parsed once and not joined with themselves
+    summaries = X.summaries_from_pages(parsed_pages(t), extra=("url", "fetched_at"))
     return L.last_listed_pages(X.date_links(t.list_pages), summaries)
 
 
