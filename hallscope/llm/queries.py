@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.llm.decontaminate import find_contamination
+from hallscope.llm.language import fit_languages, score_languages
 from hallscope.llm.lines import drop_repeated_lines
+from hallscope.llm.main_text import extract_main_text
 from hallscope.llm.mixing import mix_sources, taken_words
 from hallscope.llm.quality import judge_quality
 from hallscope.llm.simhash import near_duplicate_groups
+from hallscope.llm.urls import judge_urls, page_aliases
 from hallscope.sources.tables import table_path
 
+#: Host, path and verdict of the URL rules.
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
@@ -50,3 +57,27 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = find_contamination(read(spark, base_dir, "documents").select("doc_id", "text"), read(spark, base_dir, "benchmark"))
     return docs.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("bigint").alias("n_items"),
                        F.sha2(F.array_join("hits.items", ",").cast("binary"), 256).alias("items_sha256"), "hits.contaminated")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the URL rules, or their aliases, allow."""
+    pages = read(spark, base_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(pages.select("page_id", "url"), rules, page_aliases(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read(spark, base_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    models, limits = fit_languages(docs.where("NOT held_out"))
+    found = score_languages(docs.select("doc_id", "held_out", "text"), models, limits)
+    return found.select("doc_id", "held_out", F.coalesce("language.lang", F.lit("und")).alias("lang_pred"),
+                        "language.score", "language.rejected")
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = extract_main_text(read(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
