@@ -11,6 +11,7 @@ from hallscope.llm.lines import drop_repeated_lines
 from hallscope.llm.main_text import extract_main_text
 from hallscope.llm.mixing import mix_sources, taken_words
 from hallscope.llm.quality import judge_quality
+from hallscope.llm.repeats import remove_repeats
 from hallscope.llm.simhash import near_duplicate_groups
 from hallscope.llm.urls import judge_urls, page_aliases
 from hallscope.sources.tables import table_path
@@ -81,3 +82,9 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = extract_main_text(read(spark, base_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    docs = remove_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "repeats.*", F.sha2("text", 256).alias("kept_sha256"))
