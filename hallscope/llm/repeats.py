@@ -11,6 +11,7 @@
    or ends.  One text of each such stretch is fetched, cut down to windows that
    can repeat, and the suffixes of what is left are sorted (:mod:`.suffixes`);
    equal windows are then neighbours.
+   Texts are compressed before they are shuffled.
 4. An anchor with very many different stretches would crowd one task.  Its
    windows are dealt out by their own hashes and counted instead.
 """
@@ -21,10 +22,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from hallscope.llm.suffixes import suffix_array
 
@@ -109,44 +113,53 @@ def repeated_windows(texts: list[tuple[bytes, int]], length: int) -> list[list[t
     # What may repeat, each different piece once, with where it stands.
     pieces: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
     offset = 0
-    for k, (text, copies) in enumerate(texts):
-        own = may[offset:offset + len(hashes[k])] | (copies > 1)
+    for k, (text, _) in enumerate(texts):
+        own = may[offset:offset + len(hashes[k])]
         offset += len(own)
         for start, end in _runs(own):
             pieces[text[start:end - 1 + length]].append((k, start))
-    found: list[list[tuple[int, int]]] = [[] for _ in texts]
-    whole = len(pieces) == 1 and sum(texts[k][1] for k, _ in next(iter(pieces.values()))) > 1
-    if not whole:
+    # A piece that stands in two texts repeats as a whole; of the others, the suffixes tell.
+    whole = {p: sum(texts[k][1] for k, _ in places) > 1 for p, places in pieces.items()}
+    marked = np.zeros(0, bool)
+    if not all(whole.values()):
         joined = b"".join(pieces)
-        open_window, offset = np.zeros(len(joined), bool), 0
+        is_window, offset = np.zeros(len(joined), bool), 0
         for piece in pieces:
-            open_window[offset:offset + len(piece) - length + 1] = True
+            is_window[offset:offset + len(piece) - length + 1] = True
             offset += len(piece)
         marked, last, last_text = np.zeros(len(joined), bool), -1, b""
-        for start in suffix_array(joined) if joined else ():
-            if open_window[start]:
+        for start in suffix_array(joined):
+            if is_window[start]:
                 text = joined[start:start + length]
                 if text == last_text:
                     marked[last] = marked[start] = True
                 last, last_text = start, text
+    found: list[list[tuple[int, int]]] = [[] for _ in texts]
     offset = 0
     for piece, places in pieces.items():
         windows = len(piece) - length + 1
-        if whole or sum(texts[k][1] for k, _ in places) > 1:
-            runs = [(0, windows)]
-        else:
-            runs = _runs(marked[offset:offset + windows])
+        runs = [(0, windows)] if whole[piece] else _runs(marked[offset:offset + windows])
         offset += len(piece)
         for k, start in places:
             found[k] += [(start + a, start + b) for a, b in runs]
     return found
 
 
-
 def _signed(values: list[int]) -> list[int]:
     return [v - (1 << 64) if v >> 63 else v for v in values]
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    press = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda t: press(t or b""))
+
+
+def _with_packed_text(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``_version``, a hash of the text, and the text compressed (null as empty)."""
+    return docs.withColumn("_version", F.xxhash64(text)).withColumn(text, _packed(F.col(text).cast("binary")))
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """``(id, version, first, windows)``: windows of each text that occur elsewhere too.
 
@@ -173,22 +186,35 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     rows, owners = [], []
 
     placed = whole.mapInArrow(scan, f"id {kind}, version bigint, anchor bigint, hash bigint, first bigint, windows bigint, folded boolean").checkpoint()
+    # Most anchors occur once and end here.
+    again = placed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.bool_or("folded").alias("folded")).where("n > 1 OR folded")
+    placed = placed.join(again.select("anchor"), "anchor", "left_semi").checkpoint()
     one = F.min(F.struct("id", "version", "first", "windows", "folded")).alias("one")
     different = placed.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("copies"), one)
-    groups = (different.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"), F.bool_or("one.folded").alias("folded"),
-                                             F.max("copies").alias("copies")))
-    mixed = groups.where("stretches > 1 OR folded").select("anchor", "stretches")
+    mixed = (different.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"), F.bool_or("one.folded").alias("folded"))
+             .where("stretches > 1 OR folded").select("anchor", "stretches"))
     equal = (placed.join(different.where("copies > 1").select("anchor", "hash"), ["anchor", "hash"])
              .select("id", "version", "first", "windows"))
 
     # One text of each different stretch that has to be looked into.
     wanted = (different.join(mixed, "anchor").select("anchor", "stretches", "copies", "one.*")
               .groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "stretches", "copies", "first", "windows")).alias("wanted")))
-    texts = (whole.dropDuplicates(["id", "version"]).alias("d")
-             .join(wanted.alias("w"), F.expr("d.id <=> w.id AND d.version = w.version"))
-             .select("d.id", "d.version", F.explode("wanted").alias("s"), "text")
-             .select("id", "version", "s.*", F.expr(f"substring(text, cast(s.first + 1 AS int), cast(s.windows + {length - 1} AS int))").alias("text"))
-             .checkpoint())
+    packed = _with_packed_text(docs, text)
+    fetched = (packed.join(wanted, packed[doc_id].eqNullSafe(wanted["id"]) & (packed["_version"] == wanted["version"]))
+               .select("id", "version", F.col(text).alias("text"), "wanted"))
+
+    def slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for row, (packed_text, own) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist())):
+                whole_text = unpack(packed_text.as_py())
+                of = batch.select(["id", "version"]).take(pa.array([row] * len(own)))
+                parts = [pa.array([w[c] for w in own], pa.int64()) for c in ("anchor", "stretches", "copies", "first")]
+                texts = [whole_text[w["first"]:w["first"] + w["windows"] - 1 + length] for w in own]
+                yield pa.RecordBatch.from_arrays([*of.columns, *parts, pa.array(texts, pa.binary())],
+                                                 ["id", "version", "anchor", "stretches", "copies", "first", "text"])
+
+    texts = fetched.mapInArrow(slice_texts, f"id {kind}, version bigint, anchor bigint, stretches bigint, copies bigint, first bigint, text binary")
 
     def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -236,19 +262,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     marks = (repeated_spans(docs, doc_id, text, length).groupBy("id", "version")
              .agg(F.collect_set(F.struct("first", "windows")).alias("spans"))
-             .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")))
-    whole = docs.withColumn("_of", F.xxhash64(text))
+             .select(F.col("id").alias("_id"), F.col("version").alias("_of"), F.col("spans").alias("_spans")))
     rest = [c for c in docs.columns if c not in (text, name)]
-    joined = (whole.join(marks, whole[doc_id].eqNullSafe(marks["_id"]) & (whole["_of"] == marks["_version"]), "left")
-              .select(*[whole[c] for c in rest], F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias(text), "_spans"))
+    packed = _with_packed_text(docs, text)
+    joined = (packed.join(marks, packed[doc_id].eqNullSafe(marks["_id"]) & (packed["_version"] == marks["_of"]), "left")
+              .select(*[packed[c] for c in rest], packed[text], "_spans"))
     kind = pa.struct([(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")])
     schema = joined.drop("_spans").withColumn(name, F.lit(None).cast("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint>")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             texts, counts = [], []
             for value, spans in zip(batch.column(text), batch.column("_spans")):
-                old, kept, last, removed, n = value.as_py(), [], 0, 0, 0
+                old, kept, last, removed, n = unpack(value.as_py()), [], 0, 0, 0
                 for first, end in sorted((s["first"], s["first"] + s["windows"] - 1 + length) for s in spans.as_py() or ()):
                     if first > last or not n:
                         kept.append(old[last:first])
