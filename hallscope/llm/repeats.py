@@ -214,7 +214,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([*of.columns, *parts, pa.array(texts, pa.binary())],
                                                  ["id", "version", "anchor", "stretches", "copies", "first", "text"])
 
-    texts = fetched.mapInArrow(slice_texts, f"id {kind}, version bigint, anchor bigint, stretches bigint, copies bigint, first bigint, text binary")
+    texts = fetched.mapInArrow(slice_texts, f"id {kind}, version bigint, anchor bigint, stretches bigint, copies bigint, first bigint, text binary").checkpoint()
 
     def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
