@@ -59,9 +59,11 @@ DECIMAL_RE = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 DATE_TABLE_OPEN_RE = rf"(?is)<div\b[^>]*{_class_has('date-table')}[^>]*>(.*)$"
 ID_TABLE_RE = _element("table", r"""\bid\s*=\s*["']table["']""")
-TABLE_ROW_DIV_RE = _element("div", _class_has("table-row"))
+TABLE_ROW_OPEN_RE = rf"(?is)<div\b[^>]*{_class_has('table-row')}[^>]*>"
+COMMENT_RE = r"(?s)<!--.*?-->"
 ANCHOR_RE = r"(?is)<a\b([^>]*)>(.*?)</a\s*>"
-HREF_RE = r"""(?is)\bhref\s*=\s*["']([^"']*)["']"""
+# href as an attribute of its own (not data-href), up to the quote that opened it.
+HREF_RE = r"""(?is)(?:^|[\s"'])href\s*=\s*(["'])(.*?)\1"""
 NEXT_ANCHOR_RE = rf"(?is)<a\b([^>]*{_class_has('next')}[^>]*)>"
 LIST_DATE_RE = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})"
 
@@ -95,6 +97,10 @@ REJECT_REASONS = ("no_title_date", "no_summary_table", "no_detail_table", "no_th
 
 # ------------------------------------------------------------------ helpers
 
+def without_comments(html: Column) -> Column:
+    return F.regexp_replace(html, COMMENT_RE, "")
+
+
 def _match(html: Column, pattern: str) -> Column:
     """The whole first match of ``pattern``, null when it does not occur.
     One pass over the text; further patterns then run on the (smaller) match."""
@@ -217,7 +223,7 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
     win (struct), has_detail, has_thead, has_tbody, headers, rows
     (array of cell-text arrays), reject_reason.  The HTML is not kept.
     """
-    html = F.col("html")
+    html = without_comments(F.col("html"))
     p = (spread_small_input(pages) if spread else pages).select(
         "page_id", "hall_id", "listed_date", "url", "fetched_at",
         element_text(_found(html, TITLE_RE)).alias("title"),
@@ -257,10 +263,8 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
 def _has_blank_machine_row() -> Column:
     headers = F.col("headers")
     m_idx = _first_index(headers, REQUIRED_HEADERS["machine_name"])
-    u_idx = _first_index(headers, REQUIRED_HEADERS["unit_number"])
     return F.exists(F.col("rows"), lambda cells: (
         (F.size(cells) >= F.size(headers))
-        & ~is_blank(_cell(cells, u_idx))
         & is_blank(_cell(cells, m_idx))))
 
 
@@ -371,12 +375,11 @@ def unit_cells(parsed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- listing pages
 
-def _date_table_content(html: Column) -> Column:
-    """Inner HTML of the first div.date-table, honouring nested divs.
+def _until_closed(rest: Column) -> Column:
+    """What an opened div holds: the text up to its own closing tag.
 
-    The text after the opening tag is cut before each div tag; a running
-    depth over those pieces finds the tag that closes the container."""
-    rest = F.regexp_extract(html, DATE_TABLE_OPEN_RE, 1)
+    The text is cut before each div tag; a running depth over those pieces
+    finds the tag that closes the div."""
     segs = F.split(rest, r"(?i)(?=</?div\b)")
     init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("n"), F.lit(False).alias("done"))
 
@@ -390,16 +393,27 @@ def _date_table_content(html: Column) -> Column:
                         done.alias("done"))
 
     n = F.aggregate(segs, init, step)["n"]
-    return F.when(html.rlike(DATE_TABLE_OPEN_RE), F.array_join(F.slice(segs, 1, n), ""))
+    return F.array_join(F.slice(segs, 1, n), "")
+
+
+def _date_table_content(html: Column) -> Column:
+    """Inner HTML of the first div.date-table, honouring nested divs."""
+    return F.when(html.rlike(DATE_TABLE_OPEN_RE), _until_closed(F.regexp_extract(html, DATE_TABLE_OPEN_RE, 1)))
+
+
+def _table_rows(container: Column) -> Column:
+    """Inner HTML of each div.table-row, honouring nested divs."""
+    pieces = F.filter(F.split(container, rf"(?={TABLE_ROW_OPEN_RE})"), lambda x: x.rlike(rf"\A{TABLE_ROW_OPEN_RE}"))
+    return F.transform(pieces, lambda x: _until_closed(F.regexp_replace(x, rf"\A{TABLE_ROW_OPEN_RE}", "")))
 
 
 def parse_listing_rows(pages: DataFrame) -> DataFrame:
     """One row per listing row of every page: (list_page_id, hall_id, page_no,
     pos, text, url).  Pages without rows give no rows."""
-    html = F.col("html")
+    html = without_comments(F.col("html"))
     div_content = _date_table_content(html)
     container = F.coalesce(div_content, _found(html, ID_TABLE_RE))
-    div_rows = F.regexp_extract_all(container, F.lit(TABLE_ROW_DIV_RE), 1)
+    div_rows = _table_rows(container)
     tr_rows = F.regexp_extract_all(container, F.lit(TR_RE), 1)
     rows = F.when(F.size(div_rows) > 0, div_rows).otherwise(tr_rows)
     r = spread_small_input(pages).select("list_page_id", "hall_id", "page_no",
@@ -410,7 +424,7 @@ def parse_listing_rows(pages: DataFrame) -> DataFrame:
     return r.select(
         "list_page_id", "hall_id", "page_no", F.col("pos").cast("int").alias("pos"),
         F.when(has_a, element_text(F.regexp_extract(row, ANCHOR_RE, 2))).alias("text"),
-        F.when(has_a & attrs.rlike(HREF_RE), F.regexp_extract(attrs, HREF_RE, 1)).alias("url"))
+        F.when(has_a & attrs.rlike(HREF_RE), F.regexp_extract(attrs, HREF_RE, 2)).alias("url"))
 
 
 def date_links(pages: DataFrame) -> DataFrame:
@@ -427,12 +441,12 @@ def date_links(pages: DataFrame) -> DataFrame:
 
 def next_page_links(pages: DataFrame) -> DataFrame:
     """href of the first a.next of every listing page, null when absent."""
-    html = F.col("html")
+    html = without_comments(F.col("html"))
     tag_attrs = F.regexp_extract(html, NEXT_ANCHOR_RE, 1)
     has_next = html.rlike(NEXT_ANCHOR_RE)
     return pages.select("list_page_id", "hall_id", "page_no",
                         F.when(has_next & tag_attrs.rlike(HREF_RE),
-                               F.regexp_extract(tag_attrs, HREF_RE, 1)).alias("next_url"))
+                               F.regexp_extract(tag_attrs, HREF_RE, 2)).alias("next_url"))
 
 
 #: Fields of one unit inside a stored hall-day row.

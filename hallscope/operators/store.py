@@ -18,8 +18,12 @@ of a concurrent write.  Batch ids sort by time, and a reader resolves each
 (hall_id, date) to its newest version; the flat base tables (the stored
 ``daily_summaries`` / ``unit_details`` the store started from) supply every
 day no batch has touched.  Nothing is rewritten in place: a change costs a
-write proportional to the days it changes, not to the store.  :func:`compact`
-writes a new flat copy when the batch count grows.
+write proportional to the days it changes, not to the store.
+
+:func:`compact` writes the store as new flat tables when the batch count
+grows, each time in a folder of its own, and then names them in the small
+``snapshots`` table.  Stores opened later start from the newest snapshot and
+read only the batches after it.
 """
 
 from __future__ import annotations
@@ -47,6 +51,10 @@ DAY_SCHEMA = T.StructType(
        T.StructField("units", UNIT_STRUCT), T.StructField("batch_id", T.StringType())])
 
 
+SNAPSHOT_SCHEMA = "snapshot_id string, last_batch string"
+QUARANTINE_SCHEMA = "page_id bigint, hall_id bigint, listed_date string, reason string, batch_id string"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the cluster uses."""
     jvm = spark.sparkContext._jvm
@@ -59,8 +67,23 @@ def new_batch_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def quarantine(spark: SparkSession, rejects: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Add rejected pages that are not in quarantine yet; return the whole quarantine table."""
+    key = ["page_id", "hall_id", "listed_date", "reason"]
+    new = rejects.select(*key)
+    if path_exists(spark, path):
+        held = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*[F.col(c).alias(f"_{c}") for c in key])
+        same = [new[c].eqNullSafe(held[f"_{c}"]) for c in key]
+        new = new.join(held, same[0] & same[1] & same[2] & same[3], "left_anti")
+    new.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 class DayStore:
-    """Stored hall-days = base flat tables + appended day-version batches."""
+    """Stored hall-days = base flat tables + appended day-version batches.
+
+    The base is the newest snapshot of the store, or the given tables where
+    it has none yet."""
 
     def __init__(self, spark: SparkSession, base_summaries: DataFrame, base_units: DataFrame,
                  store_dir: str):
@@ -69,17 +92,32 @@ class DayStore:
         self.base_units = base_units
         self.store_dir = store_dir.rstrip("/")
         self.days_path = f"{self.store_dir}/hall_days"
+        self.since = ""
+        snapshots = f"{self.store_dir}/snapshots"
+        if path_exists(spark, snapshots):
+            newest = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots).orderBy(F.desc("snapshot_id")).first()
+            if newest:
+                self.since = newest["last_batch"]
+                self.base_summaries, self.base_units = [
+                    spark.read.schema(SCHEMAS[name]).parquet(path)
+                    for name, path in self.snapshot_paths(newest["snapshot_id"]).items()]
+
+    def snapshot_paths(self, snapshot_id: str) -> dict[str, str]:
+        return {name: f"{self.store_dir}/compacted/{snapshot_id}/{name}.parquet"
+                for name in ("daily_summaries", "unit_details")}
 
     # ------------------------------------------------------------ reading
     def versions(self) -> DataFrame:
-        """All appended day versions (empty when nothing was appended)."""
+        """Day versions appended after the base (empty when nothing was appended)."""
         if path_exists(self.spark, self.days_path):
-            return self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path)
+            return self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path).where(F.col("batch_id") > self.since)
         return self.spark.createDataFrame([], DAY_SCHEMA)
 
-    def latest_versions(self) -> DataFrame:
-        """The newest appended version of each touched hall-day."""
+    def latest_versions(self, last_batch: str | None = None) -> DataFrame:
+        """The newest appended version of each touched hall-day (up to a batch, if given)."""
         v = self.versions()
+        if last_batch is not None:
+            v = v.where(F.col("batch_id") <= last_batch)
         newest = v.groupBy("hall_id", "date").agg(F.max("batch_id").alias("batch_id"))
         return v.join(newest, ["hall_id", "date", "batch_id"], "left_semi")
 
@@ -134,21 +172,24 @@ class DayStore:
         return self.write(tomb)
 
 
-def compact(store: DayStore, out_dir: str) -> tuple[str, str]:
+def compact(store: DayStore) -> tuple[str, str]:
     """Write the current store as new flat ``daily_summaries`` and
-    ``unit_details`` tables below ``out_dir`` and return their paths.
+    ``unit_details`` tables, make them the store's base for later readers
+    and return their paths.
 
     Stored days keep their summary_id and unit rows their unit_id; appended
     days get the next ids above the base maximum in (hall_id, date) order and
     their units the next unit ids in (day, row) order, numbered in parallel
     (:func:`hallscope.operators.ids.consecutive_ids`).  The two tables are
     written as concurrent jobs."""
-    out_dir = out_dir.rstrip("/")
+    snapshot_id = new_batch_id()
+    last = store.versions().agg(F.max("batch_id")).first()[0] or store.since
+    versions = store.latest_versions(last).checkpoint()
     max_sid = store.base_summaries.agg(F.coalesce(F.max("summary_id"), F.lit(0))).first()[0]
     max_uid = store.base_units.agg(F.coalesce(F.max("unit_id"), F.lit(0))).first()[0]
-    latest = store.latest_versions().where(~F.col("deleted"))
+    latest = versions.where(~F.col("deleted"))
     added = consecutive_ids(latest, ["hall_id", "date"], max_sid, "summary_id")
-    touched = store.latest_versions().select("hall_id", "date")
+    touched = versions.select("hall_id", "date")
     base_days = store.base_summaries.join(touched, ["hall_id", "date"], "left_anti")
     cols = SCHEMAS["daily_summaries"].fieldNames()
     summaries = base_days.select(*cols).unionByName(added.select(*cols))
@@ -158,8 +199,10 @@ def compact(store: DayStore, out_dir: str) -> tuple[str, str]:
                                 max_uid, "unit_id")
     ucols = SCHEMAS["unit_details"].fieldNames()
     units = base_units.select(*ucols).unionByName(new_units.select(*ucols))
-    s_path, u_path = f"{out_dir}/daily_summaries.parquet", f"{out_dir}/unit_details.parquet"
+    s_path, u_path = store.snapshot_paths(snapshot_id).values()
     with ThreadPoolExecutor(max_workers=2) as pool:
         for f in [pool.submit(summaries.write.parquet, s_path), pool.submit(units.write.parquet, u_path)]:
             f.result()
+    (store.spark.createDataFrame([(snapshot_id, last)], SNAPSHOT_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{store.store_dir}/snapshots"))
     return s_path, u_path

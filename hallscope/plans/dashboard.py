@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.display import int_text, percent_text, signed_int_text
 from hallscope.operators import profiles as P
+from hallscope.operators.store import new_batch_id
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
@@ -498,9 +499,10 @@ def dashboard_outputs(summaries: DataFrame, units: DataFrame) -> dict[str, DataF
 
 def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every dashboard table as one set below ``out_dir`` and return
-    one row per table with its row count (read back from what was written)."""
+    one row per table with its row count (read back from what was written).
+    Each run has a folder of its own, named by time; the last is current."""
     t = Tables(spark, base_dir)
-    out = (out_dir or work_dir(spark, "dashboards")).rstrip("/")
+    out = f"{(out_dir or work_dir(spark, 'dashboards')).rstrip('/')}/{new_batch_id()}"
     outputs = dashboard_outputs(t.daily_summaries, t.unit_details)
     # the ten writes read the same checkpointed totals and are independent
     # jobs; submitting them together keeps the cluster busy while each

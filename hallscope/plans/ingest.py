@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hallscope.operators import collect as C
 from hallscope.operators import extract as X
 from hallscope.operators import listing as L
+from hallscope.operators.store import new_batch_id, quarantine
+from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
 
@@ -49,10 +51,13 @@ def parse_win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("win.ok").alias("ok"))
 
 
-def reject_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine list: pages that cannot be stored, first failing reason."""
+def reject_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pages that cannot be stored, with the first failing reason, kept in the
+    quarantine table below ``out_dir``.  A rerun adds only pages not yet there."""
     p = parsed_pages(Tables(spark, base_dir)).where(F.col("reject_reason").isNotNull())
-    return p.select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason"))
+    rejects = p.select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason"))
+    path = f"{(out_dir or work_dir(spark, 'rejects')).rstrip('/')}/quarantine"
+    return quarantine(spark, rejects, path, new_batch_id()).drop("batch_id")
 
 
 def extract_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.operators import documents as D
+from hallscope.operators.store import new_batch_id
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
@@ -137,10 +138,11 @@ def _merged(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def policy_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged workspace of every target with a context, written as a
-    table (paths skipped while absent are not part of it)."""
+    table in a folder of this run, named by time (paths skipped while absent
+    are not part of it)."""
     merged, _ = _merged(Tables(spark, base_dir))
     files = merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
-    path = f"{(out_dir or work_dir(spark, 'workspace')).rstrip('/')}/workspace_files.parquet"
+    path = f"{(out_dir or work_dir(spark, 'workspace')).rstrip('/')}/{new_batch_id()}/workspace_files.parquet"
     files.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -154,7 +156,7 @@ def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Whole installer run for every target with a context: filter the
     manifests for its agent and OS, name and render the documents, merge
     them into its existing files under the overwrite policies and write the
-    new workspace table.  Returns the written rows (target_id, rel_path,
+    new workspace table in a folder of this run, named by time.  Returns the written rows (target_id, rel_path,
     action, content)."""
     t = Tables(spark, base_dir)
     ctx = D.target_contexts(t.install_targets)
@@ -162,6 +164,6 @@ def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None
     plan = D.manifest_documents(kept, ctx, t.template_files)
     merged = D.policy_merge(plan, t.workspace_files, ctx)
     files = merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
-    path = f"{(out_dir or work_dir(spark, 'install')).rstrip('/')}/workspace_files.parquet"
+    path = f"{(out_dir or work_dir(spark, 'install')).rstrip('/')}/{new_batch_id()}/workspace_files.parquet"
     files.write.parquet(path)
     return spark.read.parquet(path)

@@ -22,7 +22,7 @@ from hallscope.operators import extract as X
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
-from hallscope.operators.store import DayStore, compact
+from hallscope.operators.store import DayStore, compact, quarantine
 from hallscope.session import work_dir
 from hallscope.sources.tables import ADDED_UNIT_COLUMNS, SCHEMAS, Tables
 
@@ -44,7 +44,7 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
 
     Writes, below ``store_dir``: the new days with their units as one batch
     of ``hall_days`` (one commit), the rejected candidate pages with their
-    reason to ``quarantine/``, and the per-hall report to ``reports/``.
+    reason to ``quarantine/`` (each once), and the per-hall report to ``reports/``.
     Returns the batch id and DataFrames read back from what was written.
     A hall whose pages are broken only adds quarantine rows; a rerun finds
     every candidate stored and appends nothing."""
@@ -57,25 +57,22 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
     batch = store.append_new(X.day_rows(chosen))
     store = _reopen(store)
     rejects = (cpages.where(F.col("reject_reason").isNotNull())
-               .select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason"))
-               .withColumn("batch_id", F.lit(batch)))
+               .select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason")))
     new = store.batch(batch).select(*DAY_COLUMNS)
     parts = {"candidates": cands, "candidate_pages": cpages,
-             "rejects": rejects.drop("batch_id")}
+             "rejects": rejects}
     report = C.collect_report(t.halls, parts, new).withColumn("batch_id", F.lit(batch))
     # quarantine and report are independent writes: run them as concurrent jobs
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(df.write.mode("append").partitionBy("batch_id").parquet, f"{store.store_dir}/{name}")
-                for df, name in ((rejects, "quarantine"), (report, "reports"))]
-        for f in done:
-            f.result()
+        held = pool.submit(quarantine, spark, rejects, f"{store.store_dir}/quarantine", batch)
+        pool.submit(report.write.mode("append").partitionBy("batch_id").parquet, f"{store.store_dir}/reports").result()
     read = spark.read.parquet
     return {
         "batch_id": batch,
         "store": store,
         "summaries": new,
         "units": store.batch(batch).select("hall_id", "date", F.inline("units")),
-        "quarantine": read(f"{store.store_dir}/quarantine").where(F.col("batch_id") == batch).drop("batch_id"),
+        "quarantine": held.result().where(F.col("batch_id") == batch).drop("batch_id"),
         "report": read(f"{store.store_dir}/reports").where(F.col("batch_id") == batch).drop("batch_id"),
     }
 
@@ -105,7 +102,7 @@ def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = No
     Returns the new flat daily summaries."""
     run = run_collection(spark, base_dir, store_dir)
     store = run["store"]
-    s_path, _ = compact(store, f"{store.store_dir}/compacted")
+    s_path, _ = compact(store)
     return spark.read.parquet(s_path)
 
 
@@ -157,7 +154,7 @@ def delete_days(spark: SparkSession, base_dir: str, keys: DataFrame, store_dir:
               .checkpoint())
     store.delete(report.where("existed").select("hall_id", "date"))
     store = _reopen(store)
-    paths = compact(store, f"{store.store_dir}/compacted") if rewrite else None
+    paths = compact(store) if rewrite else None
     return report, store, paths
 
 

@@ -10,7 +10,9 @@ query reads them with a checkpoint and, per micro-batch (``foreachBatch``):
   units and its rank keys, to ``<store>/candidate_pages/batch=<id>`` — one
   write per batch, replacing only that batch's partition, so a batch that
   is re-run after a failure writes the same rows again instead of adding
-  copies;
+  copies.  The id holds the query's own id, which Spark keeps in the
+  checkpoint: a query with a new checkpoint counts its batches from zero
+  again and must not replace those of an earlier one;
 * appends the rejected ones with their reason to ``<store>/quarantine``.
 
 The stored days are a view over that log (:func:`stream_summaries`): per
@@ -60,14 +62,18 @@ def start_collection_stream(spark: SparkSession, tables_dir: str, landing_dir: s
     cands = C.candidates(t.list_pages, t.daily_summaries).checkpoint()
     store_dir = store_dir.rstrip("/")
 
+    def query_id() -> str:
+        return spark.read.json(f"{checkpoint_dir.rstrip('/')}/metadata").first()["id"]
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # parsed once per batch; both writes below read the persisted rows
         pages = C.pages_of_candidates(X.spread_small_input(batch), cands)
         cpages = C.candidate_pages(X.distinct_pages(X.parse_detail_pages(pages, spread=False)),
                                    cands).persist()
         rows, rejects = _log_rows(cpages)
+        partition = F.lit(f"{query_id()}-{batch_id}")
         for df, name in ((rows, LOG), (rejects, QUARANTINE)):
-            (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            (df.withColumn("batch", partition).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
              .parquet(f"{store_dir}/{name}"))
         cpages.unpersist()

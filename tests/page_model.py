@@ -178,7 +178,7 @@ def _reason(p):
         return "bad_win_rate"
     hi = {h: p["headers"].index(h) for h in REQUIRED}
     for cells in p["rows"]:
-        if len(cells) >= len(p["headers"]) and cells[hi["台番号"]] and not cells[hi["機種名"]]:
+        if len(cells) >= len(p["headers"]) and not cells[hi["機種名"]]:
             return "empty_machine_name"
     return None
 

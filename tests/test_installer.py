@@ -321,3 +321,16 @@ def test_catalogue_attached_in_chunks_equals_whole(spark):
     chunked = attach_catalogue(rows, cat, ["c_id", "c_text"], limit=3).collect()
     assert len(whole) == 55
     assert sorted(map(tuple, chunked)) == sorted(map(tuple, whole))
+
+
+def test_paths_and_front_matter_line_by_line(spark):
+    """Made-up paths and templates with line ends, tabs and dashes in odd places."""
+    from hallscope.operators import documents as D
+    paths = spark.createDataFrame([(1, ".kiro\n"), (2, ".kiro")], "target_id bigint, kiro_dir string")
+    assert {r.target_id: r.reason for r in D.path_quality(paths).collect()} == {1: "bad_chars", 2: None}
+    texts = [(1, "t/a", '---\r\nmetadata: \r\n  shared-rules: "\ta.md\t, ,b c.md,a.md"\r\n---\r\nbody'),
+             (2, "t/b", "---\nx: 1\n---more\nmetadata:\n\n\tshared-rules: z.md\n---\n"),
+             (3, "t/c", "---\nmetadata:\n  shared-rules: a.md\n---x"), (4, "t/d", "text\n---\nmetadata:\n a: 1\n---"),
+             (5, "t/e", "---\nmetadata:\nother:\n  shared-rules: a.md\n---"), (6, "templates/shared/settings/rules/a.md", None)]
+    got = D.shared_rules(spark.createDataFrame(texts, "file_id bigint, rel_path string, content string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 0, "a.md", True, True), (1, 1, "b c.md", False, False), (2, 0, "z.md", True, False)]

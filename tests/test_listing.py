@@ -159,3 +159,18 @@ def test_early_stop_walk_on_random_listings(spark):
         spark.createDataFrame(links, "list_page_id long, hall_id long, page_no int, pos int, date string"),
         spark.createDataFrame(stored, "hall_id long, date date"))
     rows_equal(got.collect(), want)
+
+
+def test_irregular_listing_markup(spark):
+    """Markup that is made up for this test: nested cells, comments, other attributes and quotes."""
+    from hallscope.operators import extract as X
+    html = """<!-- <a class="next" href="/old">x</a> --><div class="date-table">
+    <div class="table-row"><div class="cell">note</div><div class="cell"><a data-href="/no" href="/it's">2026/01/02(金)</a></div></div>
+    <div class="table-row"><div>no link</div></div><a href="/between">2026/01/09</a>
+    <!-- <div class="table-row"><a href="/gone">2026/01/03</a></div> -->
+    <div class='table-row'><a href='/say"so"'>2026/01/01(木)</a></div></div>
+    <a class="next" data-href="/bad" href="/page/2">next</a>"""
+    pages = spark.createDataFrame([(1, 1, 0, html)], "list_page_id bigint, hall_id bigint, page_no int, html string")
+    assert [(r.pos, r.date, r.url) for r in X.date_links(pages).orderBy("pos").collect()] == [
+        (0, "2026-01-02", "/it's"), (2, "2026-01-01", '/say"so"')]
+    assert X.next_page_links(pages).first().next_url == "/page/2"

@@ -102,6 +102,8 @@ def test_collect_latest_and_rerun(spark, world):
         assert report[hall].stored == sum(1 for h, _ in chosen if h == hall)
     again = S.run_collection(spark, base, store)
     assert again["summaries"].count() == 0
+    held = spark.read.parquet(f"{store}/quarantine")
+    assert again["quarantine"].count() == 0 and held.count() == run["quarantine"].count() > 0
 
 
 def test_compact_store(spark, world):
@@ -118,7 +120,8 @@ def test_compact_store(spark, world):
     new = [r for r in rows if r[0] > max_sid]
     rows_equal([(r[1], *r[2:]) for r in new], [_summary_row(h, p) for (h, _), (_, p) in chosen.items()])
     assert len({r[0] for r in rows}) == len(rows)
-    units = spark.read.parquet(f"{store}/compacted/unit_details.parquet").collect()
+    (snapshot,) = os.listdir(f"{store}/compacted")
+    units = spark.read.parquet(f"{store}/compacted/{snapshot}/unit_details.parquet").collect()
     assert len(units) == len(old_units) + sum(len(M.units(p)) for _, p in chosen.values())
     assert len({u.unit_id for u in units}) == len(units)
     new_ids = {r[0] for r in new}
@@ -127,6 +130,9 @@ def test_compact_store(spark, world):
     assert sorted(new_ids) == list(range(max_sid + 1, max_sid + 1 + len(new)))
     new_uids = sorted(u.unit_id for u in units if u.summary_id in new_ids)
     assert new_uids == list(range(max_uid + 1, max_uid + 1 + len(new_uids)))
+    # a second run starts from the snapshot, finds nothing new and keeps every row
+    assert sorted(map(tuple, S.compact_store(spark, base, store).collect())) == sorted(rows)
+    assert len(os.listdir(f"{store}/compacted")) == 2
 
 
 def test_stored_after_collect_is_append_only(spark, world):
@@ -207,6 +213,21 @@ def test_delete_daily_rewrites_both_tables(spark, world):
     assert kept_units == all_units - sum(r[3] for r in want)
 
 
+def test_delete_twice(spark, world):
+    store = tempfile.mkdtemp(dir="/tmp")
+    first, again = (S.delete_daily(spark, world[0], store).collect() for _ in range(2))
+    assert first and {(r.hall_id, r.date) for r in first} == {(r.hall_id, r.date) for r in again}
+    assert all(r.existed for r in first) and not any(r.existed or r.units_deleted for r in again)
+
+
+def test_outputs_can_be_written_twice(spark, world):
+    from hallscope.plans import dashboard, ingest, installer
+    for job in (dashboard.dashboard_tables, installer.policy_merge, installer.install_apply, ingest.reject_pages):
+        out = tempfile.mkdtemp(dir="/tmp")
+        first, again = (sorted(map(str, job(spark, world[0], out).collect())) for _ in range(2))
+        assert first and first == again
+
+
 def test_upsert_halls(spark, world):
     base = world[0]
     halls = duck(base, "SELECT hall_id, name, pref, list_url FROM halls")
