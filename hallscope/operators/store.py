@@ -51,6 +51,9 @@ DAY_SCHEMA = T.StructType(
        T.StructField("units", UNIT_STRUCT), T.StructField("batch_id", T.StringType())])
 
 
+#: Restore points that :meth:`DayStore.backups` lists.
+BACKUPS_KEPT = 5
+BACKUP_SCHEMA = "backup_id string, last_batch string"
 SNAPSHOT_SCHEMA = "snapshot_id string, last_batch string"
 QUARANTINE_SCHEMA = "page_id bigint, hall_id bigint, listed_date string, reason string, batch_id string"
 
@@ -83,19 +86,23 @@ class DayStore:
     """Stored hall-days = base flat tables + appended day-version batches.
 
     The base is the newest snapshot of the store, or the given tables where
-    it has none yet."""
+    it has none yet.  With ``as_of`` (the ``last_batch`` of a restore point)
+    the store is seen as it was then."""
 
     def __init__(self, spark: SparkSession, base_summaries: DataFrame, base_units: DataFrame,
-                 store_dir: str):
+                 store_dir: str, as_of: str | None = None):
         self.spark = spark
         self.base_summaries = base_summaries
         self.base_units = base_units
         self.store_dir = store_dir.rstrip("/")
         self.days_path = f"{self.store_dir}/hall_days"
-        self.since = ""
+        self.since, self.as_of = "", as_of
         snapshots = f"{self.store_dir}/snapshots"
         if path_exists(spark, snapshots):
-            newest = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots).orderBy(F.desc("snapshot_id")).first()
+            usable = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots)
+            if as_of is not None:
+                usable = usable.where(F.col("last_batch") <= as_of)
+            newest = usable.orderBy(F.desc("snapshot_id")).first()
             if newest:
                 self.since = newest["last_batch"]
                 self.base_summaries, self.base_units = [
@@ -110,7 +117,8 @@ class DayStore:
     def versions(self) -> DataFrame:
         """Day versions appended after the base (empty when nothing was appended)."""
         if path_exists(self.spark, self.days_path):
-            return self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path).where(F.col("batch_id") > self.since)
+            v = self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path).where(F.col("batch_id") > self.since)
+            return v if self.as_of is None else v.where(F.col("batch_id") <= self.as_of)
         return self.spark.createDataFrame([], DAY_SCHEMA)
 
     def latest_versions(self, last_batch: str | None = None) -> DataFrame:
@@ -145,6 +153,21 @@ class DayStore:
     def batch(self, batch_id: str) -> DataFrame:
         return self.versions().where(F.col("batch_id") == batch_id)
 
+    # ------------------------------------------------------------ backups
+    def back_up(self) -> str:
+        """Keep the present state as a restore point.  Batches and snapshots
+        are never changed, so naming the last batch is a full backup."""
+        backup_id = new_batch_id()
+        last = self.versions().agg(F.max("batch_id")).first()[0] or self.since
+        (self.spark.createDataFrame([(backup_id, last)], BACKUP_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.store_dir}/backups"))
+        return backup_id
+
+    def backups(self) -> DataFrame:
+        """The newest restore points, latest first."""
+        kept = self.spark.read.schema(BACKUP_SCHEMA).parquet(f"{self.store_dir}/backups")
+        return kept.orderBy(F.desc("backup_id")).limit(BACKUPS_KEPT)
+
     # ------------------------------------------------------------ writing
     def write(self, day_versions: DataFrame) -> str:
         """Write day versions as one new batch (one job, one commit)."""

@@ -14,6 +14,7 @@ registered under their own names; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -516,3 +517,68 @@ def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = N
             F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# ------------------------------------------------------ periods and filters
+
+PERIOD_DAYS = (30, 60, 90)
+
+
+def dashboard_periods(spark: SparkSession, base_dir: str, hall_id: int | None = None, machine: str | None = None,
+                      start: str | None = None, end: str | None = None) -> DataFrame:
+    """Every profile of every hall, preset period and machine in one table.
+
+    ``hall_id`` and ``machine`` narrow the result to one of each; with
+    ``start`` and ``end`` there is one period, ``custom``, instead of the last
+    30, 60 and 90 days and all days.  Unit rows are summed per day, machine
+    and tail before they meet the days, so only those sums are joined."""
+    t = Tables(spark, base_dir)
+    days = t.daily_summaries
+    if hall_id is not None:
+        days = days.where(F.col("hall_id") == hall_id)
+    if start and end:
+        days = P.custom_period(days, start, end).withColumn("period", F.lit("custom"))
+    else:
+        latest = days.groupBy("hall_id").agg(F.max("date").alias("_max"))
+        inside = [F.when(F.col("date") >= F.date_sub("_max", n), F.lit(str(n))) for n in PERIOD_DAYS]
+        days = days.join(latest, "hall_id").withColumn("period", F.explode(F.array_compact(F.array(*inside, F.lit("all")))))
+    # Profiles group by hall_id; here that is a hall in one period.
+    days = days.select("summary_id", F.struct("hall_id", "period").alias("hall_id"), *P.DAY_COLUMNS[1:])
+    sums = (P.as_totals(t.unit_details).groupBy("summary_id", "machine_name", "unit_number_tail")
+            .agg(*[F.sum(c).alias(c) for c in P.TOTALS]))
+    units = sums.join(days.select("summary_id", "hall_id", "date", "day_of_week"), "summary_id")
+    by_machine = units.withColumn("hall_id", F.struct("hall_id", "machine_name"))
+
+    def part(profile: str, rows: DataFrame, label: str | None, n: str, win, per_machine: bool, **kpi) -> DataFrame:
+        nothing = {"avg_games": "double", "total_difference": "double", "rank": "int"}
+        return rows.select(
+            F.col("hall_id"), (F.col("machine_name") if per_machine else F.lit(None).cast("string")).alias("machine_name"),
+            F.lit(profile).alias("profile"), (F.col(label).cast("string") if label else F.lit("")).alias("label"),
+            F.col(kpi.pop("avg", "avg_difference")).cast("double").alias("avg_difference"), win.cast("double").alias("win_rate"),
+            F.col(n).cast("bigint").alias("n"),
+            *[(F.col(kpi[c]) if c in kpi else F.lit(None)).cast(kind).alias(c) for c, kind in nothing.items()])
+
+    rate, share, percent = F.col("win_rate"), F.col("win_share"), F.col("win_pct") / 100
+    tails = P.unit_tail(by_machine).select("hall_id.*", "unit_number_tail", "avg_difference", "win_pct", "units")
+    whole = [
+        part("kpi", P.kpi_store(days), None, "days", F.col("mean_win_rate"), False, avg="mean_avg_difference",
+             avg_games="mean_avg_games", total_difference="mean_total_difference"),
+        part("dow", P.dow_store(days), "dow", "days", rate, False),
+        part("daytail", P.daytail_store(days), "tail", "days", rate, False),
+        part("event", P.event_store(days), "event", "days", rate, False),
+        part("unit_tail", P.unit_tail(units), "unit_number_tail", "units", percent, False),
+    ]
+    machines = [
+        part("kpi", P.machine_ranking(units), None, "units", percent, True, avg_games="avg_games",
+             total_difference="total_difference", rank="rank"),
+        part("dow", P.dow_machine(units), "dow", "units", share, True),
+        part("daytail", P.daytail_machine(units), "tail", "units", share, True),
+        part("event", P.event_machine(units), "event", "units", share, True),
+        part("unit_tail", tails, "unit_number_tail", "units", percent, True),
+    ]
+    rows = reduce(DataFrame.unionByName, machines)
+    if machine is not None:
+        rows = rows.where(F.col("machine_name") == machine)
+    else:
+        rows = rows.unionByName(reduce(DataFrame.unionByName, whole).join(units.select("hall_id").distinct(), "hall_id", "left_semi"))
+    return rows.select("hall_id.*", *rows.columns[1:])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.text import is_blank
 from hallscope.operators import collect as C
 from hallscope.operators import extract as X
+from hallscope.operators import listing as L
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
@@ -94,6 +95,35 @@ def stored_after_collect(spark: SparkSession, base_dir: str, store_dir: str | No
     return store.summaries().select(*DAY_COLUMNS)
 
 
+def backfill_collect(spark: SparkSession, base_dir: str, store_dir: str | None = None, n: int = 60) -> DataFrame:
+    """Store the days missing among the first ``n`` listed dates of each hall
+    and report every one of them: stored, duplicate (its title date was taken),
+    rejected or missing.
+
+    A restore point is kept first.  Stored days never change, rejected pages
+    go to quarantine with their reason, and a rerun adds nothing."""
+    t, store = _open(spark, base_dir, store_dir, "backfill")
+    existing = store.summaries()
+    cands = (L.backfill_targets(X.date_links(t.list_pages), existing, n)
+             .select("hall_id", F.col("date").alias("cand_day"), "page_no", "pos").checkpoint())
+    pages = C.pages_of_candidates(X.spread_small_input(t.detail_pages), cands)
+    cpages = C.candidate_pages(X.distinct_pages(X.parse_detail_pages(pages, spread=False)), cands).checkpoint()
+    store.back_up()
+    ranked = C.rank_pages(cpages)
+    batch = store.append_new(X.day_rows(C.choose_pages(ranked, existing)))
+    quarantine(spark, cpages.where(F.col("reject_reason").isNotNull()).withColumn("reason", F.col("reject_reason")),
+               f"{store.store_dir}/quarantine", batch)
+    landed = (cpages.groupBy("hall_id", "cand_day").agg(F.max(F.when(
+        F.col("reject_reason").isNull(), F.struct("fetched_at", "page_id", "page_date"))).alias("best")))
+    added = store.batch(batch).select("hall_id", "page_id", F.size("units").cast("bigint").alias("_units"))
+    outcome = (F.when(F.col("_landed").isNull(), "missing").when(F.col("best").isNull(), "rejected")
+               .when(F.col("_units").isNotNull(), "stored").otherwise("duplicate"))
+    return (cands.join(landed.withColumn("_landed", F.lit(True)), ["hall_id", "cand_day"], "left")
+            .withColumn("page_id", F.col("best.page_id")).join(added, ["hall_id", "page_id"], "left")
+            .select("hall_id", F.col("cand_day").alias("date"), outcome.alias("outcome"), "page_id",
+                    F.col("best.page_date").alias("stored_date"), F.coalesce("_units", F.lit(0).cast("bigint")).alias("units")))
+
+
 def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nightly collection followed by the store's periodic maintenance: the
     stored days (base tables plus appended versions) are rewritten as new

@@ -70,3 +70,34 @@ def test_machine_unit_tail_narrows_to_the_machine(spark, sf001):
     rows = D.machine_unit_tail(spark, sf001).collect()
     assert rows, "the chosen machine is stored"
     assert sum(r.units for r in rows) == D.machine_detail(spark, sf001).count()
+
+
+def test_periods_agree_with_the_single_profiles(spark, sf001):
+    rows = D.dashboard_periods(spark, sf001).collect()
+    keys = {(r.hall_id, r.period, r.machine_name, r.profile, r.label) for r in rows}
+    assert len(keys) == len(rows)
+
+    def of(period, profile, machine):
+        return [r for r in rows if (r.period, r.profile) == (period, profile) and (r.machine_name is not None) == machine]
+
+    rows_equal([(r.hall_id, r.machine_name, r.rank, r.total_difference, r.avg_difference, r.n) for r in of("30", "kpi", True)],
+               [(r.hall_id, r.machine_name, r.rank, float(r.total_difference), r.avg_difference, r.units)
+                for r in D.machine_ranking_last_30(spark, sf001).collect()])
+    with_units = {r.hall_id for r in of("30", "kpi", True)}
+    rows_equal([(r.hall_id, r.avg_difference, r.win_rate, r.n, r.avg_games, r.total_difference) for r in of("30", "kpi", False)],
+               [(r.hall_id, r.mean_avg_difference, r.mean_win_rate, r.days, r.mean_avg_games, r.mean_total_difference)
+                for r in D.kpi_last_30(spark, sf001).collect() if r.hall_id in with_units])
+    rows_equal([(r.hall_id, r.machine_name, r.label, r.avg_difference, r.win_rate, r.n) for r in of("all", "dow", True)],
+               [(r.hall_id, r.machine_name, r.dow, r.avg_difference, r.win_share, r.units) for r in D.dow_machine(spark, sf001).collect()])
+    rows_equal([(r.hall_id, r.machine_name, r.label, r.avg_difference, r.win_rate, r.n) for r in of("all", "unit_tail", True)],
+               duck(sf001, """SELECT hall_id, machine_name, unit_number_tail::text, avg(difference), avg((difference > 0)::int), count(*)
+                              FROM unit_details JOIN daily_summaries USING (summary_id) GROUP BY ALL"""))
+
+
+def test_one_hall_one_machine_custom_days(spark, sf001):
+    hall, machine = duck(sf001, "SELECT hall_id, machine_name FROM unit_details JOIN daily_summaries USING (summary_id) ORDER BY ALL LIMIT 1")[0]
+    got = D.dashboard_periods(spark, sf001, hall, machine, "2025-03-01", "2025-12-31").where("profile = 'kpi'").collect()
+    rows_equal([(r.hall_id, r.period, r.machine_name, r.n, r.total_difference) for r in got],
+               [(hall, "custom", machine, n, float(s)) for n, s in duck(sf001, f"""
+                   SELECT count(*), sum(difference) FROM unit_details JOIN daily_summaries USING (summary_id)
+                   WHERE hall_id = {hall} AND machine_name = '{machine}' AND date BETWEEN '2025-03-01' AND '2025-12-31' HAVING count(*) > 0""")])

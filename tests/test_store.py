@@ -213,6 +213,31 @@ def test_delete_daily_rewrites_both_tables(spark, world):
     assert kept_units == all_units - sum(r[3] for r in want)
 
 
+def test_backfill_collect(spark, world):
+    from hallscope.plans import ingest
+    base, _, _, stored, pages = world
+    store = tempfile.mkdtemp(dir="/tmp")
+    want, taken = {}, {}
+    for t in sorted(ingest.backfill_recent(spark, base).collect(), key=lambda r: (r.page_no, r.pos)):
+        landed = [p for p in pages.values() if p["hall_id"] == t.hall_id and p["listed"] == t.date]
+        good = [p for p in landed if not p["reason"]]
+        best = max(good, key=lambda p: (p["fetched_at"], p["page_id"]), default=None)
+        want[t.hall_id, t.date] = ("missing" if not landed else "rejected" if not good else "duplicate", best)
+        if best and best["page_date"] not in stored[t.hall_id]:
+            taken[t.hall_id, best["page_date"]] = t.date
+    for (hall, _), day in taken.items():
+        want[hall, day] = ("stored", want[hall, day][1])
+    got = S.backfill_collect(spark, base, store).collect()
+    rows_equal(got, [(h, d, o, p and p["page_id"], p and p["page_date"], len(M.units(p)) if o == "stored" else 0)
+                     for (h, d), (o, p) in want.items()])
+    assert any(r.outcome == "stored" for r in got)
+    assert not any(r.outcome == "stored" for r in S.backfill_collect(spark, base, store).collect())
+    _, view = S._open(spark, base, store, "backfill")
+    first = view.backups().orderBy("backup_id").first().last_batch
+    before = S.DayStore(spark, view.base_summaries, view.base_units, store, as_of=first)
+    assert before.summaries().count() == sum(map(len, stored.values())) < view.summaries().count()
+
+
 def test_delete_twice(spark, world):
     store = tempfile.mkdtemp(dir="/tmp")
     first, again = (S.delete_daily(spark, world[0], store).collect() for _ in range(2))
