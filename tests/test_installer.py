@@ -313,14 +313,14 @@ def test_shared_rules(spark, world):
     rows_equal(I.shared_rules(spark, base).collect(), want)
 
 
-def test_catalogue_attached_in_chunks_equals_whole(spark):
+def test_catalogue_attached_with_and_without_broadcast(spark):
     from hallscope.operators.documents import attach_catalogue
     rows = spark.createDataFrame([(t,) for t in range(5)], "target_id long")
     cat = spark.createDataFrame([(i, f"c{i}") for i in range(11)], "c_id long, c_text string")
     whole = attach_catalogue(rows, cat, ["c_id", "c_text"]).collect()
-    chunked = attach_catalogue(rows, cat, ["c_id", "c_text"], limit=3).collect()
+    shuffled = attach_catalogue(rows, cat, ["c_id", "c_text"], max_bytes=0).collect()
     assert len(whole) == 55
-    assert sorted(map(tuple, chunked)) == sorted(map(tuple, whole))
+    assert sorted(map(tuple, shuffled)) == sorted(map(tuple, whole))
 
 
 def test_paths_and_front_matter_line_by_line(spark):
