@@ -482,6 +482,18 @@ def unit_array(parsed: DataFrame) -> Column:
     return F.transform(units, lambda u: F.struct(*[u[f].alias(f) for f in UNIT_FIELDS]))
 
 
+def has_lost_number(parsed: DataFrame) -> Column:
+    """Whether a summary or unit number of a storable page is beyond 64 bits
+    (and so null), which the stored tables do not allow."""
+    h, c = F.col("sum_headers"), F.col("sum_cells")
+    summary = [clean_int(_last_value(h, c, SUMMARY_HEADERS[k])) for k in ("total_difference", "avg_difference", "avg_games")]
+    lost = F.exists(unit_array(parsed), lambda u: u["games"].isNull() | u["difference"].isNull()
+                    | u["bb_count"].isNull() | u["rb_count"].isNull())
+    for value in (*summary, F.col("win.wins"), F.col("win.units")):
+        lost = lost | value.isNull()
+    return lost
+
+
 def day_rows(parsed: DataFrame) -> DataFrame:
     """One row per non-rejected page: its summary figures plus ``units``."""
     good = parsed.where(F.col("reject_reason").isNull())

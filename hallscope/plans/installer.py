@@ -80,7 +80,7 @@ def manifest_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def output_names(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return D.output_names(_kept(t), D.target_contexts(t.install_targets, only_valid=False))
+    return D.output_names(_kept(t), D.target_contexts(t.install_targets))
 
 
 def plan_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def test_manifest_queries(spark, world):
     for t, mid, i, a in kept:
         if a["source"]["type"] != "templateFile":
             continue
-        ctx = _ctx(t, only_valid=False)
+        ctx = _ctx(t) or {}
         rename = a["source"].get("rename")
         if rename and rename.strip():
             out = _render(rename, ctx)

@@ -174,3 +174,18 @@ def test_irregular_listing_markup(spark):
     assert [(r.pos, r.date, r.url) for r in X.date_links(pages).orderBy("pos").collect()] == [
         (0, "2026-01-02", "/it's"), (2, "2026-01-01", '/say"so"')]
     assert X.next_page_links(pages).first().next_url == "/page/2"
+
+
+def test_numbers_beyond_the_stored_range_reject_a_page(spark):
+    """A page made up for this test, once with a unit number of 25 digits."""
+    from hallscope.operators import collect as C
+    from hallscope.operators import extract as X
+    page = """<h1 class="entry-title">2026/01/02</h1><table class="total_get_medals_table"><tr><th>総差枚</th><th>平均差枚</th>
+    <th>平均G数</th><th>勝率</th></tr><tr><td>10</td><td>1</td><td>5</td><td>50.0%%(1/2)</td></tr></table>
+    <table id="all_data_table"><thead><tr><th>機種名</th><th>台番号</th><th>G数</th><th>差枚</th><th>BB</th><th>RB</th></tr></thead>
+    <tbody><tr><td>m</td><td>1</td><td>%s</td><td>1</td><td>1</td><td>1</td></tr></tbody></table>"""
+    rows = [(k, 1, "2026/01/02", "u", None, page % n) for k, n in ((1, "100"), (2, "9" * 25))]
+    pages = spark.createDataFrame(rows, "page_id bigint, hall_id bigint, listed_date string, url string, fetched_at timestamp_ntz, html string")
+    cands = spark.sql("SELECT 1L AS hall_id, date'2026-01-02' AS cand_day, 0 AS page_no, 0 AS pos")
+    got = C.candidate_pages(X.parse_detail_pages(pages), cands).collect()
+    assert {r.page_id: r.reject_reason for r in got} == {1: None, 2: "number_too_large"}
