@@ -54,11 +54,15 @@ def pages_of_candidates(detail_pages: DataFrame, cands: DataFrame) -> DataFrame:
 
 def candidate_pages(parsed: DataFrame, cands: DataFrame) -> DataFrame:
     """Parsed pages (any status) of each candidate: same hall, listed date
-    equal to the candidate date.  Pages with a number that the stored tables
-    cannot hold are rejected here (``number_too_large``)."""
+    equal to the candidate date."""
     c = cands.withColumnRenamed("cand_day", "listed")
-    pages = parsed.join(c, ["hall_id", "listed"]).withColumnRenamed("listed", "cand_day")
-    return pages.withColumn("reject_reason", F.coalesce("reject_reason", F.when(X.has_lost_number(pages), "number_too_large")))
+    return reject_large_numbers(parsed.join(c, ["hall_id", "listed"]).withColumnRenamed("listed", "cand_day"))
+
+
+def reject_large_numbers(parsed: DataFrame) -> DataFrame:
+    """Pages with a number that the stored tables cannot hold get the reason
+    ``number_too_large``."""
+    return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(X.has_lost_number(parsed), "number_too_large")))
 
 
 def rank_pages(cand_pages: DataFrame) -> DataFrame:

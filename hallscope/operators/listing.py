@@ -15,7 +15,7 @@ one grouped aggregate over all halls at once:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.operators.extract import listed_date
@@ -143,18 +143,29 @@ def valid_date_shape(pages: DataFrame) -> DataFrame:
 LIST_URL_SUFFIX = "%e3%83%87%e3%83%bc%e3%82%bf%e4%b8%80%e8%a6%a7"
 
 
+def detail_url(list_url: Column, day: Column) -> Column:
+    """Expected detail URL of a hall's day: scheme and host of its listing URL +
+    '/' + date + '-' + last path segment before the suffix + '-data/'; null
+    when the listing URL lacks the suffix."""
+    u = F.regexp_replace(list_url, r"/+$", "")
+    stem = F.substring(u, F.lit(1), F.length(u) - len(LIST_URL_SUFFIX))
+    origin = F.regexp_extract(list_url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)", 1)
+    url = F.concat(origin, F.lit("/"), F.date_format(day, "yyyy-MM-dd"), F.lit("-"),
+                   F.element_at(F.split(stem, "/"), -1), F.lit("-data/"))
+    return F.when(u.endswith(LIST_URL_SUFFIX), url)
+
+
 def predict_detail_urls(links: DataFrame, halls: DataFrame) -> DataFrame:
-    """Expected detail URL per (hall, real listed date) from the hall's
-    listing URL: scheme and host + '/' + date + '-' + last path segment
-    before the suffix + '-data/'; null when the listing URL lacks the suffix."""
+    """:func:`detail_url` of every hall and real listed date."""
     keys = with_real_date(links).select("hall_id", "day").distinct()
-    h = halls.select("hall_id", "list_url")
-    u = F.regexp_replace(F.col("list_url"), r"/+$", "")
-    has_suffix = u.endswith(LIST_URL_SUFFIX)
-    stem = F.expr(f"substring(regexp_replace(list_url, '/+$', ''), 1, "
-                  f"length(regexp_replace(list_url, '/+$', '')) - {len(LIST_URL_SUFFIX)})")
-    seg = F.element_at(F.split(stem, "/"), -1)
-    origin = F.regexp_extract(F.col("list_url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)", 1)
-    url = F.concat(origin, F.lit("/"), F.date_format("day", "yyyy-MM-dd"), F.lit("-"), seg, F.lit("-data/"))
-    return (keys.join(h, "hall_id")
-            .select("hall_id", F.col("day").alias("date"), F.when(has_suffix, url).alias("url")))
+    return (keys.join(halls.select("hall_id", "list_url"), "hall_id")
+            .select("hall_id", F.col("day").alias("date"), detail_url(F.col("list_url"), F.col("day")).alias("url")))
+
+
+def urls_of_date(links: DataFrame, halls: DataFrame, date: str) -> DataFrame:
+    """Per hall, where its page of ``date`` is: the first link to that date on
+    listing page 0, or the expected URL where there is none (null if unknown)."""
+    first = (links.where((F.col("page_no") == 0) & (F.col("date") == date))
+             .groupBy("hall_id").agg(F.min(F.struct("pos", "url")).alias("f")))
+    return (halls.select("hall_id", "list_url").join(first, "hall_id", "left")
+            .select("hall_id", F.coalesce("f.url", detail_url(F.col("list_url"), F.to_date(F.lit(date)))).alias("url")))

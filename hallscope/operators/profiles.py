@@ -66,6 +66,14 @@ def _unit_aggs() -> list[Column]:
     ]
 
 
+def unit_sums_with_day(summaries: DataFrame, units: DataFrame, key: str) -> DataFrame:
+    """Unit totals per stored day and ``key``, with the hall, date and weekday of
+    the day.  Units are summed where they are read, so the join with the days
+    moves one row per day and key, however it is carried out."""
+    sums = as_totals(units).groupBy("summary_id", key).agg(*[F.sum(c).alias(c) for c in TOTALS])
+    return units_with_day(summaries, sums)
+
+
 def day_unit_totals(units_by_day: DataFrame) -> DataFrame:
     """Unit totals per (summary_id, machine_name) and per (summary_id,
     unit_number_tail) from **one** scan of unit rows (grouping sets), with

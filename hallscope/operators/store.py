@@ -150,6 +150,21 @@ class DayStore:
                  .select("hall_id", "date", "day_of_week", F.inline("units")))
         return base.drop("summary_id").unionByName(added, allowMissingColumns=True)
 
+    def flat(self) -> tuple[DataFrame, DataFrame]:
+        """Current days and unit rows with a text ``summary_id`` that joins them.
+        Appended days, which have no number yet, are keyed by hall and date."""
+        latest = self.latest_versions()
+        stored = F.col("summary_id").cast("string").alias("summary_id")
+        added = F.concat_ws("/", "hall_id", "date").alias("summary_id")
+        touched = latest.select("hall_id", "date")
+        days = (self.base_summaries.join(touched, ["hall_id", "date"], "left_anti").select(stored, *DAY_COLUMNS)
+                .unionByName(latest.where(~F.col("deleted")).select(added, *DAY_COLUMNS)))
+        hidden = self.base_summaries.join(touched, ["hall_id", "date"], "left_semi").select("summary_id")
+        fields = [f for f in UNIT_FIELDS if f != "row_idx"]
+        units = (self.base_units.join(hidden, "summary_id", "left_anti").select(stored, *fields)
+                 .unionByName(latest.where(~F.col("deleted")).select(added, F.inline("units")).select("summary_id", *fields)))
+        return days, units
+
     def batch(self, batch_id: str) -> DataFrame:
         return self.versions().where(F.col("batch_id") == batch_id)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.display import int_text, percent_text, signed_int_text
 from hallscope.operators import profiles as P
+from hallscope.operators.forecast import forecast_wins
 from hallscope.operators.store import new_batch_id
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
@@ -30,6 +31,10 @@ def _units(t: Tables) -> DataFrame:
     return P.units_with_day(t.daily_summaries, t.unit_details)
 
 
+def _unit_sums(t: Tables, key: str = "machine_name") -> DataFrame:
+    return P.unit_sums_with_day(t.daily_summaries, t.unit_details, key)
+
+
 # ----------------------------------------------------------------- scans
 
 def scan_halls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,9 +49,9 @@ def scan_daily_summaries(spark: SparkSession, base_dir: str, start: str = "2025-
                          end: str = "2026-06-30") -> DataFrame:
     """Daily summaries of the smallest hall id in [start, end], newest first."""
     s = Tables(spark, base_dir).daily_summaries
-    hall = s.agg(F.min("hall_id").alias("hall_id"))
-    return (s.join(F.broadcast(hall), "hall_id")
-            .where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    # as a literal, the hall reaches the Parquet scan
+    hall = s.agg(F.min("hall_id")).first()[0]
+    return (s.where((F.col("hall_id") == F.lit(hall)) & F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
             .select(*P.DAY_COLUMNS).orderBy(F.desc("date")))
 
 
@@ -65,11 +70,13 @@ def scan_unit_details(spark: SparkSession, base_dir: str, start: str = "2025-10-
     """Unit rows with their day for the hall with the most unit rows (ties to
     the smaller id) in [start, end]."""
     t = Tables(spark, base_dir)
-    u = _units(t)
-    counts = u.groupBy("hall_id").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("hall_id")).limit(1).select("hall_id")
-    return (u.where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-            .join(F.broadcast(top), "hall_id")
+    # rows are counted per day before they meet the days
+    per_day = t.unit_details.groupBy("summary_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = t.daily_summaries.join(per_day, "summary_id").groupBy("hall_id").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), F.asc("hall_id")).first()
+    days = t.daily_summaries.where((F.col("hall_id") == F.lit(top and top["hall_id"]))
+                                   & F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return (P.units_with_day(days, t.unit_details)
             .select("unit_id", "date", "machine_name", "unit_number", "unit_number_tail",
                     "games", "difference", "bb_count", "rb_count", "composite_probability",
                     "bb_probability", "rb_probability"))
@@ -86,7 +93,7 @@ FROM u WHERE hall_id = (SELECT hall_id FROM top)
 
 
 def distinct_machines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.distinct_machines(_units(Tables(spark, base_dir)))
+    return P.distinct_machines(_unit_sums(Tables(spark, base_dir)))
 
 
 DISTINCT_MACHINES_SQL = """
@@ -356,7 +363,7 @@ _UNIT_MEASURES = """count(*) AS units, sum(difference) AS sum_difference,
 
 
 def kpi_machine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.kpi_machine(_units(Tables(spark, base_dir)))
+    return P.kpi_machine(_unit_sums(Tables(spark, base_dir)))
 
 
 KPI_MACHINE_SQL = f"""
@@ -366,7 +373,7 @@ SELECT hall_id, machine_name, units, avg_difference, avg_games, wins, win_share
 
 
 def dow_machine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.dow_machine(_units(Tables(spark, base_dir)))
+    return P.dow_machine(_unit_sums(Tables(spark, base_dir)))
 
 
 DOW_MACHINE_SQL = f"""
@@ -381,7 +388,7 @@ FROM k CROSS JOIN w LEFT JOIN g ON g.hall_id = k.hall_id AND g.machine_name = k.
 
 
 def daytail_machine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.daytail_machine(_units(Tables(spark, base_dir)))
+    return P.daytail_machine(_unit_sums(Tables(spark, base_dir)))
 
 
 DAYTAIL_MACHINE_SQL = f"""
@@ -393,7 +400,7 @@ SELECT hall_id, machine_name, tail, avg_difference, win_share, units FROM g
 
 
 def event_machine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.event_machine(_units(Tables(spark, base_dir)))
+    return P.event_machine(_unit_sums(Tables(spark, base_dir)))
 
 
 EVENT_MACHINE_SQL = f"""
@@ -404,7 +411,7 @@ SELECT hall_id, machine_name, event, avg_difference, win_share, units FROM g
 
 
 def unit_tail(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.unit_tail(_units(Tables(spark, base_dir)))
+    return P.unit_tail(_unit_sums(Tables(spark, base_dir), "unit_number_tail"))
 
 
 UNIT_TAIL_SQL = f"""
@@ -414,7 +421,7 @@ SELECT hall_id, unit_number_tail, avg_difference, 100 * win_share AS win_pct, un
 
 
 def machine_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.machine_ranking(_units(Tables(spark, base_dir)))
+    return P.machine_ranking(_unit_sums(Tables(spark, base_dir)))
 
 
 MACHINE_RANKING_SQL = f"""
@@ -446,7 +453,7 @@ def machine_ranking_last_30(spark: SparkSession, base_dir: str) -> DataFrame:
     dashboard's default period): unit rows of the days in the window only."""
     t = Tables(spark, base_dir)
     days = P.last_days_window(t.daily_summaries, 30)
-    return P.machine_ranking(P.units_with_day(days, t.unit_details))
+    return P.machine_ranking(P.unit_sums_with_day(days, t.unit_details, "machine_name"))
 
 
 MACHINE_RANKING_LAST_30_SQL = f"""
@@ -498,13 +505,12 @@ def dashboard_outputs(summaries: DataFrame, units: DataFrame) -> dict[str, DataF
     }
 
 
-def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every dashboard table as one set below ``out_dir`` and return
-    one row per table with its row count (read back from what was written).
-    Each run has a folder of its own, named by time; the last is current."""
-    t = Tables(spark, base_dir)
-    out = f"{(out_dir or work_dir(spark, 'dashboards')).rstrip('/')}/{new_batch_id()}"
-    outputs = dashboard_outputs(t.daily_summaries, t.unit_details)
+def write_dashboards(days: DataFrame, units: DataFrame, out_dir: str) -> DataFrame:
+    """Write every dashboard table as one set below ``out_dir``, in a folder of
+    this run, named by time (the last is current).  Returns one row per table
+    with its row count, read back from what was written."""
+    read, out = days.sparkSession.read, f"{out_dir.rstrip('/')}/{new_batch_id()}"
+    outputs = dashboard_outputs(days, units)
     # the ten writes read the same checkpointed totals and are independent
     # jobs; submitting them together keeps the cluster busy while each
     # small job schedules
@@ -513,12 +519,18 @@ def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = N
             f.result()
     counts = None
     for name in DASHBOARD_TABLES:
-        c = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        c = read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
+def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every dashboard table of the stored tables, written as one set."""
+    t = Tables(spark, base_dir)
+    return write_dashboards(t.daily_summaries, t.unit_details, out_dir or work_dir(spark, "dashboards"))
+
+
 # ------------------------------------------------------ periods and filters
 
 PERIOD_DAYS = (30, 60, 90)
@@ -582,3 +594,10 @@ def dashboard_periods(spark: SparkSession, base_dir: str, hall_id: int | None =
     else:
         rows = rows.unionByName(reduce(DataFrame.unionByName, whole).join(units.select("hall_id").distinct(), "hall_id", "left_semi"))
     return rows.select("hall_id.*", *rows.columns[1:])
+
+
+def win_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each unit of each hall is to win on a day of the hall's last 30,
+    learned from the days before them."""
+    t = Tables(spark, base_dir)
+    return forecast_wins(t.daily_summaries, t.unit_details)

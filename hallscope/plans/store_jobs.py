@@ -11,6 +11,8 @@ store that has changed in between.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +25,8 @@ from hallscope.operators import listing as L
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
-from hallscope.operators.store import DayStore, compact, quarantine
+from hallscope.operators.store import DayStore, compact, new_batch_id, quarantine
+from hallscope.plans.dashboard import write_dashboards
 from hallscope.session import work_dir
 from hallscope.sources.tables import ADDED_UNIT_COLUMNS, SCHEMAS, Tables
 
@@ -40,8 +43,9 @@ def _reopen(store: DayStore) -> DayStore:
 
 # ------------------------------------------------------------------ collect
 
-def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> dict:
-    """One nightly collection over every hall.
+def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                   halls: DataFrame | None = None) -> dict:
+    """One nightly collection over every hall, or over ``halls`` only.
 
     Writes, below ``store_dir``: the new days with their units as one batch
     of ``hall_days`` (one commit), the rejected candidate pages with their
@@ -51,7 +55,10 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
     every candidate stored and appends nothing."""
     t, store = _open(spark, base_dir, store_dir, "collect")
     existing = store.summaries()
-    plan = C.collect_plan(t.list_pages, t.detail_pages, existing)
+    listings = t.list_pages
+    if halls is not None:
+        listings = listings.join(broadcast_if_small(halls.select("hall_id")), "hall_id", "left_semi")
+    plan = C.collect_plan(listings, t.detail_pages, existing)
     cands = plan["candidates"]
     cpages = plan["candidate_pages"].checkpoint()
     chosen = C.choose_pages(C.rank_pages(cpages), existing)
@@ -62,7 +69,7 @@ def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = N
     new = store.batch(batch).select(*DAY_COLUMNS)
     parts = {"candidates": cands, "candidate_pages": cpages,
              "rejects": rejects}
-    report = C.collect_report(t.halls, parts, new).withColumn("batch_id", F.lit(batch))
+    report = C.collect_report(t.halls if halls is None else halls, parts, new).withColumn("batch_id", F.lit(batch))
     # quarantine and report are independent writes: run them as concurrent jobs
     with ThreadPoolExecutor(max_workers=2) as pool:
         held = pool.submit(quarantine, spark, rejects, f"{store.store_dir}/quarantine", batch)
@@ -140,8 +147,9 @@ def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = No
 
 def latest_good_pages(parsed: DataFrame) -> DataFrame:
     """Per (hall_id, title date) the latest non-rejected fetch (ties to the
-    larger page_id)."""
-    good = parsed.where(F.col("reject_reason").isNull())
+    larger page_id).  Parsed pages are checkpointed, so that choosing among
+    them does not parse them again."""
+    good = parsed.where(F.col("reject_reason").isNull()).checkpoint()
     best = (good.groupBy("hall_id", "page_date")
             .agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
             .select(F.col("_b.page_id").alias("page_id")))
@@ -212,6 +220,100 @@ def refresh_day(spark: SparkSession, base_dir: str, store_dir: str | None = None
     return _reopen(store).batch(batch).select(*DAY_COLUMNS)
 
 
+def refresh_date(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                 date: str = "2026-06-15") -> DataFrame:
+    """Replace what is stored for ``date`` (YYYY-MM-DD) by the landed page of
+    every hall, and report what happened in each hall.
+
+    The page is the one the hall's listing links to, or the one at the expected
+    URL.  ``outcome`` is ``no_url``, ``no_page`` (none landed there), ``rejected``
+    (none can be stored under that date), ``replaced`` or ``added``; in the first
+    three the store keeps what it had.  A restore point is kept first."""
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date):
+        raise ValueError(f"not a date written YYYY-MM-DD: {date!r}")
+    day = F.lit(dt.date.fromisoformat(date))
+    t, store = _open(spark, base_dir, store_dir, "refresh-date")
+    urls = L.urls_of_date(X.date_links(t.list_pages), t.halls, date).checkpoint()
+    wanted = broadcast_if_small(urls.where(F.col("url").isNotNull()))
+    pages = X.spread_small_input(t.detail_pages).join(wanted, ["hall_id", "url"], "left_semi")
+    landed = C.reject_large_numbers(X.distinct_pages(X.parse_detail_pages(pages, spread=False))).checkpoint()
+    usable = F.when(F.col("reject_reason").isNull() & (F.col("page_date") == day), F.struct("fetched_at", "page_id"))
+    best = landed.groupBy("hall_id").agg(F.max(usable)["page_id"].alias("page_id"), F.lit(True).alias("_landed"))
+    before = (store.summaries().where(F.col("date") == day).select("hall_id", F.lit(True).alias("_stored"))
+              .distinct().checkpoint())
+    store.back_up()
+    store.replace(X.day_rows(landed.join(best.select("page_id"), "page_id", "left_semi")))
+    days, units = [df.where(F.col("date") == day) for df in (_reopen(store).summaries(), _reopen(store).units())]
+    counts = units.groupBy("hall_id").agg(F.count(F.lit(1)).alias("_units"))
+    outcome = (F.when(F.col("url").isNull(), "no_url").when(F.col("_landed").isNull(), "no_page")
+               .when(F.col("page_id").isNull(), "rejected").when(F.col("_stored"), "replaced").otherwise("added"))
+    out = urls
+    for part in (best, before, days.select("hall_id", "total_difference"), counts):
+        out = out.join(part, "hall_id", "left")
+    return out.select("hall_id", "url", outcome.alias("outcome"), "page_id", "total_difference",
+                      F.coalesce("_units", F.lit(0).cast("bigint")).alias("units"))
+
+
+#: What makes two unit rows of a day the same row.
+UNIT_IDENTITY = ("machine_name", "unit_number", "games", "difference", "bb_count", "rb_count")
+
+
+def page_corrections(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What a refresh would change: per stored day with a storable landed page,
+    the page's figures minus the stored ones, and how many unit rows only the
+    store (``units_removed``) or only the page (``units_added``) has.
+
+    Repeated unit rows count as often as they occur.  Nothing is stored."""
+    t, store = _open(spark, base_dir, store_dir, "corrections")
+    changes = {"total_change": "total_difference", "avg_change": "avg_difference",
+               "games_change": "avg_games", "wins_change": "win_units"}
+    parsed = X.distinct_pages(X.parse_detail_pages(t.detail_pages))
+    fetched = X.day_rows(latest_good_pages(parsed))
+    stored = store.summaries().select("hall_id", "date", *[F.col(c).alias(f"_{c}") for c in changes.values()])
+    days = fetched.join(stored, ["hall_id", "date"]).checkpoint()
+    keys = broadcast_if_small(days.select("hall_id", "date"))
+    # a row of the store counts 1 and one of the page -1: what is left has no match
+    rows = (store.units().join(keys, ["hall_id", "date"], "left_semi")
+            .select("hall_id", "date", *UNIT_IDENTITY, F.lit(1).alias("_n"))
+            .unionByName(days.select("hall_id", "date", F.inline("units"))
+                         .select("hall_id", "date", *UNIT_IDENTITY, F.lit(-1).alias("_n"))))
+    left = (rows.groupBy("hall_id", "date", *UNIT_IDENTITY).agg(F.sum("_n").alias("_n"))
+            .groupBy("hall_id", "date").agg(F.sum(F.greatest("_n", F.lit(0))).alias("units_removed"),
+                                            F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("units_added")))
+    zero = F.lit(0).cast("bigint")
+    return days.join(left, ["hall_id", "date"], "left").select(
+        "hall_id", "date", "page_id", *[(F.col(c) - F.col(f"_{c}")).alias(name) for name, c in changes.items()],
+        *[F.coalesce(c, zero).alias(c) for c in ("units_removed", "units_added")])
+
+
+# ------------------------------------------------------------- nightly run
+
+def nightly_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The whole scheduled run: register the configured halls, keep a restore
+    point, collect the new days of those halls and write every dashboard table
+    from the updated store.
+
+    Returns one row per configured hall: whether it is new, what this run stored
+    and rejected, and its stored days after the run.  A rerun stores nothing."""
+    store_dir = store_dir or work_dir(spark, "nightly")
+    t, store = _open(spark, base_dir, store_dir, "nightly")
+    names = t.hall_roster.where(~is_blank("name")).select("name").distinct()
+    halls = (upsert_halls(spark, base_dir, f"{store_dir}/halls/{new_batch_id()}").join(names, "name", "left_semi")
+             .select("hall_id", "name").checkpoint())
+    store.back_up()
+    run = run_collection(spark, base_dir, store_dir, halls)
+    days, units = run["store"].flat()
+    write_dashboards(days, units, f"{store_dir}/dashboards")
+    figures = days.groupBy("hall_id").agg(F.count(F.lit(1)).alias("days"), F.max("date").alias("last_date"),
+                                          F.avg("avg_difference").alias("mean_avg_difference"))
+    known = t.halls.select("name", F.lit(False).alias("is_new"))
+    zero = F.lit(0).cast("bigint")
+    return (halls.join(known, "name", "left").join(run["report"], "hall_id", "left").join(figures, "hall_id", "left")
+            .select("name", F.coalesce("is_new", F.lit(True)).alias("is_new"),
+                    *[F.coalesce(c, zero).alias(c) for c in ("stored", "rejected", "days")],
+                    "last_date", "mean_avg_difference"))
+
+
 # ------------------------------------------------------------------- halls
 
 def upsert_halls(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+
 import pytest
 
 from hallscope.plans import dashboard as D
-from tests.conftest import duck, rows_equal
+from tests.conftest import data_root, duck, rows_equal
 
 CASES = [
     ("scan_halls", D.scan_halls, D.SCAN_HALLS_SQL),
@@ -59,8 +62,9 @@ def test_dashboard_tables_equal_their_queries(spark, sf001, tmp_path):
     out = str(tmp_path / "dash")
     counts = {r.table_name: r.rows for r in D.dashboard_tables(spark, sf001, out).collect()}
     assert set(counts) == set(D.DASHBOARD_TABLES)
+    (run,) = os.listdir(out)
     for name in D.DASHBOARD_TABLES:
-        written = spark.read.parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{out}/{run}/{name}")
         direct = getattr(D, name)(spark, sf001)
         assert counts[name] == direct.count()
         rows_equal(written.select(*direct.columns).collect(), direct.collect())
@@ -101,3 +105,22 @@ def test_one_hall_one_machine_custom_days(spark, sf001):
                [(hall, "custom", machine, n, float(s)) for n, s in duck(sf001, f"""
                    SELECT count(*), sum(difference) FROM unit_details JOIN daily_summaries USING (summary_id)
                    WHERE hall_id = {hall} AND machine_name = '{machine}' AND date BETWEEN '2025-03-01' AND '2025-12-31' HAVING count(*) > 0""")])
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "sf0.1"])
+def test_win_forecast_beats_the_hall_share(spark, sub):
+    base = os.path.join(data_root(), sub)
+    rows = duck(base, """
+        WITH b AS (SELECT hall_id, max(date) AS last FROM daily_summaries GROUP BY 1)
+        SELECT hall_id, machine_name, unit_number, date >= last - 30 AS recent, (difference > 0)::INT AS win
+        FROM unit_details JOIN daily_summaries USING (summary_id) JOIN b USING (hall_id)""")
+    past = defaultdict(list)
+    for hall, _, _, recent, win in rows:
+        if not recent:
+            past[hall].append(win)
+    share = {hall: sum(w) / len(w) for hall, w in past.items()}
+    chance = {tuple(r)[:3]: r.win_chance for r in D.win_forecast(spark, base).collect()}
+    tested = [(tuple(unit), win) for *unit, recent, win in rows if recent and unit[0] in share]
+    assert set(chance) == {unit for unit, _ in tested} and all(0 <= c <= 1 for c in chance.values())
+    error = sum((chance[unit] - win) ** 2 for unit, win in tested)
+    assert error <= 0.99 * sum((share[unit[0]] - win) ** 2 for unit, win in tested)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
+from hallscope.operators import extract as X
+from hallscope.operators import listing as L
 from hallscope.plans import store_jobs as S
 from tests import page_model as M
 from tests.conftest import data_root, duck, rows_equal
@@ -192,6 +194,90 @@ def test_refresh_day(spark, world):
     rows_equal(got, [_summary_row(h, p) for (h, _), p in best.items()])
 
 
+def _newest(pages):
+    return max(pages, key=lambda p: (p["fetched_at"], p["page_id"]), default=None)
+
+
+def test_refresh_date(spark, world):
+    base, lp, links, stored, pages = world
+    urls = dict(duck(base, "SELECT DISTINCT page_id, url FROM detail_pages"))
+    by_listing = {(r.hall_id, str(r.date)): r.url for r in L.predict_detail_urls(
+        X.date_links(S.Tables(spark, base).list_pages), S.Tables(spark, base).halls).collect()}
+    seen = set()
+    # the second date is a stored one
+    for date in ("2026-06-15", str(max(stored[1] & {p["page_date"] for p in pages.values()}))):
+        day, store = dt.date.fromisoformat(date), tempfile.mkdtemp(dir="/tmp")
+        got = {r.hall_id: r for r in S.refresh_date(spark, base, store, date).collect()}
+        assert set(got) == {h for (h,) in duck(base, "SELECT hall_id FROM halls")}
+        for hall, r in got.items():
+            first = min(((l[3], l[5]) for l in links if l[1] == hall and l[2] == 0 and l[4] == date), default=None)
+            if first:
+                assert r.url == first[1]
+            elif (hall, date) in by_listing:
+                assert r.url == by_listing[hall, date]
+            landed = [p for p in pages.values() if p["hall_id"] == hall and urls[p["page_id"]] == r.url]
+            best = _newest(p for p in landed if not p["reason"] and p["page_date"] == day)
+            kept = day in stored[hall]
+            assert r.outcome == ("no_url" if r.url is None else "no_page" if not landed else "rejected" if not best
+                                 else "replaced" if kept else "added")
+            assert r.page_id == (best and best["page_id"])
+            if best:
+                assert (r.total_difference, r.units) == (_summary_row(hall, best)[3], len(M.units(best)))
+            elif not kept:
+                assert (r.total_difference, r.units) == (None, 0)
+            seen.add(r.outcome)
+        # all other days are as before
+        after = S._open(spark, base, store, "refresh")[1].summaries().where(f"date <> '{date}'").select(*S.DAY_COLUMNS)
+        rows_equal(after.collect(), duck(base, f"SELECT {', '.join(S.DAY_COLUMNS)} FROM daily_summaries WHERE date <> '{date}'"))
+    assert "added" in seen
+    with pytest.raises(ValueError):
+        S.refresh_date(spark, base, store, "2026/06/15")
+
+
+def test_page_corrections(spark, world):
+    base, _, _, stored, pages = world
+    identity = ", ".join(S.UNIT_IDENTITY)
+    old = defaultdict(Counter)
+    for hall, day, *unit in duck(base, f"SELECT hall_id, date, {identity} FROM unit_details JOIN daily_summaries USING (summary_id)"):
+        old[hall, day][tuple(unit)] += 1
+    figures = {(r[0], r[1]): r for r in duck(base, f"SELECT {', '.join(S.DAY_COLUMNS)} FROM daily_summaries")}
+    want = []
+    for hall, day in {(p["hall_id"], p["page_date"]) for p in pages.values() if not p["reason"]} & set(figures):
+        p = _newest(p for p in pages.values() if (p["hall_id"], p["page_date"]) == (hall, day) and not p["reason"])
+        new = Counter(tuple(u[c] for c in S.UNIT_IDENTITY) for u in M.units(p))
+        row, was = _summary_row(hall, p), figures[hall, day]
+        change = [None if row[i] is None else row[i] - was[i] for i in (3, 4, 5, 7)]
+        want.append((hall, day, p["page_id"], *change, (old[hall, day] - new).total(), (new - old[hall, day]).total()))
+    assert want
+    rows_equal(S.page_corrections(spark, base).collect(), want)
+
+
+def test_nightly_run(spark, world):
+    base, store = world[0], tempfile.mkdtemp(dir="/tmp")
+    names = {n for (n,) in duck(base, "SELECT name FROM hall_roster") if n.strip()}
+    halls = {n: h for h, n in duck(base, "SELECT hall_id, name FROM halls")}
+    report = {r.hall_id: r for r in S.collect_report(spark, base).collect()}
+    got = S.nightly_run(spark, base, store).collect()
+    assert {r.name for r in got} == names and len(got) == len(names)
+    days = defaultdict(list)
+    for r in S._open(spark, base, store, "nightly")[1].summaries().collect():
+        days[r.hall_id].append(r)
+    for r in got:
+        hall = halls.get(r.name)
+        ds, ran = days[hall], report.get(hall)
+        assert r.is_new == (hall is None)
+        assert (r.stored, r.rejected) == ((ran.stored, ran.rejected) if ran else (0, 0))
+        assert (r.days, r.last_date) == (len(ds), max((d.date for d in ds), default=None))
+        if ds:
+            assert r.mean_avg_difference == pytest.approx(sum(d.avg_difference for d in ds) / len(ds))
+    # the dashboards are those of the updated store
+    (run,) = os.listdir(f"{store}/dashboards")
+    machines = spark.read.parquet(f"{store}/dashboards/{run}/kpi_machine").agg({"units": "sum"}).first()[0]
+    assert machines == S._open(spark, base, store, "nightly")[1].units().count()
+    again = S.nightly_run(spark, base, store).collect()
+    assert not any(r.stored for r in again) and {(r.name, r.days) for r in again} == {(r.name, r.days) for r in got}
+
+
 def test_delete_daily_rewrites_both_tables(spark, world):
     base = world[0]
     report, store, (s_path, u_path) = S.delete_days(
