@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.operators import documents as D
+from hallscope.operators.sizing import broadcast_if_small
 from hallscope.operators.store import new_batch_id
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
@@ -152,18 +153,46 @@ def policy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.policy_counts(merged, ctx)
 
 
+def _manifest_files(t: Tables) -> tuple[DataFrame, DataFrame]:
+    ctx, artifacts = D.target_contexts(t.install_targets), D.manifest_artifacts(t.manifest_files)
+    return D.planned_files(D.manifest_filter(artifacts, ctx), ctx, D.artifact_files(artifacts, t.template_files)), ctx
+
+
+def install_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file the manifests would write into each target, and which of them
+    cannot be installed.  Changes no workspace."""
+    return _manifest_files(Tables(spark, base_dir))[0].drop("content")
+
+
 def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole installer run for every target with a context: filter the
     manifests for its agent and OS, name and render the documents, merge
     them into its existing files under the overwrite policies and write the
-    new workspace table in a folder of this run, named by time.  Returns the written rows (target_id, rel_path,
-    action, content)."""
+    new workspace table in a folder of this run, named by time.  Files that the
+    dry run reports with a problem are left out.  Returns the written rows
+    (target_id, rel_path, action, content)."""
     t = Tables(spark, base_dir)
-    ctx = D.target_contexts(t.install_targets)
-    kept = D.manifest_filter(D.manifest_artifacts(t.manifest_files), ctx)
-    plan = D.manifest_documents(kept, ctx, t.template_files)
-    merged = D.policy_merge(plan, t.workspace_files, ctx)
+    planned, ctx = _manifest_files(t)
+    merged = D.policy_merge(D.manifest_documents(planned), t.workspace_files, ctx)
     files = merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
     path = f"{(out_dir or work_dir(spark, 'install')).rstrip('/')}/{new_batch_id()}/workspace_files.parquet"
     files.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def install_skills(spark: SparkSession, base_dir: str, skills: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Install each agent's ``skills`` with the shared rules they declare, merged
+    into every target's workspace under its policies.
+
+    In a folder of this run, named by time, it writes the merged workspace and
+    the table ``refused``: targets that get nothing, as a skill of their agent
+    declares rules that are not valid or not found, with those rules."""
+    t = Tables(spark, base_dir)
+    ctx = D.target_contexts(t.install_targets)
+    files, refused = D.skill_files(skills, t.template_files)
+    merged = D.policy_merge(D.skill_plan(ctx, files), t.workspace_files, ctx)
+    run = f"{(out_dir or work_dir(spark, 'skills')).rstrip('/')}/{new_batch_id()}"
+    (merged.where(F.col("content").isNotNull()).select("target_id", "rel_path", "action", "content")
+     .write.parquet(f"{run}/workspace_files.parquet"))
+    ctx.select("target_id", "agent").join(broadcast_if_small(refused), "agent").write.parquet(f"{run}/refused.parquet")
+    return spark.read.parquet(f"{run}/workspace_files.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import tempfile
 
 import duckdb
 import pytest
@@ -334,3 +335,62 @@ def test_paths_and_front_matter_line_by_line(spark):
              (5, "t/e", "---\nmetadata:\nother:\n  shared-rules: a.md\n---"), (6, "templates/shared/settings/rules/a.md", None)]
     got = D.shared_rules(spark.createDataFrame(texts, "file_id bigint, rel_path string, content string")).collect()
     assert sorted(tuple(r) for r in got) == [(1, 0, "a.md", True, True), (1, 1, "b c.md", False, False), (2, 0, "z.md", True, False)]
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_install_dry_run_and_apply(spark, sub):
+    base = os.path.join(data_root(), sub)
+    texts = {(r.target_id, r.file_id): r.rendered for r in I.render_docs(spark, base).collect()}
+    contexts = {r.target_id: r.ctx for r in I.render_contexts(spark, base).collect()}
+    files = dict(duck(base, "SELECT rel_path, file_id FROM template_files"))
+    paths = {i: p for p, i in files.items()}
+    single = {(r.manifest_id, r.art_idx): r for r in I.template_fallback(spark, base).collect()}
+    names = {(r.target_id, r.manifest_id, r.art_idx): r for r in I.output_names(spark, base).collect()}
+    tree = {}
+    for r in I.scan_tree(spark, base).collect():
+        tree.setdefault((r.manifest_id, r.art_idx), []).append(r)
+    bodies = dict(duck(base, "SELECT manifest_id, body FROM manifest_files"))
+    want, documents = [], {}
+
+    def add(t, m, i, source, path, mode, file_id):
+        path, problem = path.removeprefix("./"), None if file_id else "missing_source"
+        if file_id and mode == "template-json":
+            try:
+                json.loads(texts[t, file_id])
+            except ValueError:
+                problem = "invalid_json"
+        want.append((t, m, i, source, path, mode, problem))
+        if not problem:
+            text = contents[file_id] if mode == "static" else texts[t, file_id]
+            documents.setdefault((t, path), []).append((m, i, source, text))
+
+    contents = dict(duck(base, "SELECT file_id, content FROM template_files"))
+    for r in I.manifest_filter(spark, base).collect():
+        t, key = r.target_id, (r.manifest_id, r.art_idx)
+        if t not in contexts:
+            continue
+        if r.source_type == "templateFile":
+            n = names[t, *key]
+            add(t, *key, single[key].source, f"{n.to_dir}/{n.out_file}", "template-json" if n.is_json else "template-text",
+                files.get(single[key].resolved))
+            continue
+        source = json.loads(bodies[r.manifest_id])["artifacts"][r.art_idx]["source"]
+        to_dir = re.sub(r"\{\{([A-Z0-9_]+)\}\}", lambda m: contexts[t].get(m[1]) or m[0], source["toDir"])
+        static = r.source_type == "staticDir"
+        for f in tree.get(key, []):
+            path = paths[f.file_id]
+            rel = f.rel if static else re.sub(r"\.tpl\.(md|json|toml)$", r".\1", f.rel)
+            add(t, *key, path, f"{to_dir}/{rel}",
+                "static" if static else "template-json" if path.endswith(".tpl.json") else "template-text", f.file_id)
+        if key not in tree:
+            add(t, *key, source.get("fromDir") or source["from"], to_dir, "static" if static else "template-text", None)
+    rows_equal(I.install_dry_run(spark, base).collect(), want)
+    assert {"missing_source", "invalid_json", None} <= {w[-1] for w in want}
+    existing = {(t, p): c for t, p, c in duck(base, "SELECT target_id, rel_path, content FROM workspace_files")}
+    written = {(r.target_id, r.rel_path): r for r in I.install_apply(spark, base, tempfile.mkdtemp(dir="/tmp")).collect()}
+    assert {k for k in existing if k[0] in contexts} <= set(written) <= set(existing) | set(documents)
+    for key, r in written.items():
+        if r.action == "write":
+            assert r.content == min(documents[key])[3]
+        elif r.action in ("keep", "skip"):
+            assert r.content == existing[key]
