@@ -394,3 +394,16 @@ def test_install_dry_run_and_apply(spark, sub):
             assert r.content == min(documents[key])[3]
         elif r.action in ("keep", "skip"):
             assert r.content == existing[key]
+
+
+def test_skill_files_take_shared_rules(spark):
+    # Made-up skills: one shares a rule, one keeps its own, one agent names a rule that does not exist.
+    matter = '---\nmetadata:\n  shared-rules: "{}"\n---\ntext'
+    skills = [("tern", "a", "SKILL.md", matter.format("x.md")), ("tern", "a", "rules/own.md", "own"), ("tern", "a", "notes.md", "n"),
+              ("tern", "b", "SKILL.md", "plain"), ("tern", "b", "rules/own.md", "own"),
+              ("lark", "a", "SKILL.md", matter.format("x.md, gone.md")), ("lark", "b", "SKILL.md", "plain")]
+    templates = spark.createDataFrame([(1, D.RULES_DIR + "x.md", "shared")], "file_id bigint, rel_path string, content string")
+    files, refused = D.skill_files(spark.createDataFrame(skills, "agent string, folder string, rel_path string, content string"), templates)
+    assert sorted(map(tuple, files.collect())) == sorted(
+        [skills[0], skills[2], ("tern", "a", "rules/x.md", "shared"), *skills[3:5]])
+    assert [tuple(r) for r in refused.collect()] == [("lark", ["gone.md"])]
