@@ -11,7 +11,8 @@ Near copies can crowd one partition value, where candidates would grow with
 the square of the crowd.  Fingerprints in such a crowd are linked over the
 points half-way between them instead: two fingerprints within the distance
 share such a point, and all that share one hang on its smallest.  That is
-exact as well and grows with the number of fingerprints.
+exact as well and grows with the number of fingerprints.  Those whose probes
+lead into a crowd are linked with it.
 """
 
 from __future__ import annotations
@@ -189,11 +190,15 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
         F.struct(F.lit(k).alias("part"), F.col("fp").bitwiseAND(F.lit(mask)).alias("value")) for k, mask, _ in probed])).alias("e")).select("fp", "e.*")
     limit = sum(comb(BITS, k) for k in range(distance - distance // 2 + 1))
     crowded = entries.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).drop("n").checkpoint()
-    crowd = entries.join(crowded, ["part", "value"], "left_semi").select("fp").distinct()
-    sparse = entries.join(crowded, ["part", "value"], "left_anti")
     flips = F.array(*[F.array(*[F.lit(m) for m in masks]) for _, _, masks in probed])
     order = F.create_map(*[x for i, (k, _, _) in enumerate(probed) for x in (F.lit(k), F.lit(i))])
-    probes = (sparse.select(F.col("fp").alias("other"), "part", "value", F.explode(F.get(flips, order[F.col("part")])).alias("flip"))
+    own_flips = F.explode(F.get(flips, order[F.col("part")])).alias("flip")
+    # A flip leads both ways, so the few crowded values are flipped here and not all fingerprints.
+    around = (crowded.select("part", "value", own_flips)
+              .select("part", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
+    crowd = entries.join(around, ["part", "value"], "left_semi").select("fp").distinct()
+    sparse = entries.join(crowded, ["part", "value"], "left_anti")
+    probes = (sparse.select(F.col("fp").alias("other"), "part", "value", own_flips)
               .select("other", "part", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
     found = (sparse.join(probes, ["part", "value"])
              .where((F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= distance))

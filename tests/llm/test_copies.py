@@ -7,7 +7,7 @@ import random
 import pytest
 import xxhash
 
-from hallscope.llm import repeats
+from hallscope.llm import repeats, simhash
 from hallscope.llm.components import connected_components
 from hallscope.llm.repeats import remove_repeats
 from hallscope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_links
@@ -62,6 +62,18 @@ def test_links_join_what_is_near(spark, distance):
     assert roots(signed, links) == roots(signed, near)
 
 
+def test_probes_into_a_crowd_find_it(spark, monkeypatch):
+    low = list(range(32))
+    monkeypatch.setattr(simhash, "plan_search", lambda *_: ([low, [b + 32 for b in low]], [1, 0]))
+    rng = random.Random(8)
+    crowd = [rng.getrandbits(32) << 32 | 12345 for _ in range(100)]  # one value in the low half
+    beside = [p ^ 1 << rng.randrange(32) ^ 1 << rng.randrange(32, 64) for p in crowd[:40]]  # one bit off in either half
+    signed = sorted(p - (1 << 64) if p >> 63 else p for p in {*crowd, *beside})
+    near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2]
+    links = [(r.a, r.b) for r in near_links(spark.createDataFrame([(p,) for p in signed], "fp bigint"), 2).collect()]
+    assert len(near) >= 40 and roots(signed, links) == roots(signed, near)
+
+
 def test_groups_and_one_of_each(spark):
     rows = odd_documents() + [(None, "word", "en", "a", 4), (7, odd_documents()[7][1], "en", "a", 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
