@@ -1,9 +1,11 @@
 """Main text of web pages.
 
 The standard library's parser streams the events of a page into lines, one
-per block element.  Parts that are never article text (menus, forms, adverts,
-comments and so on) are left out as they pass, known by element or by the
-words of their class, id or role.  Each line then has a text-to-tag ratio;
+per block element.  Parts that are never article text (menus, comments, scripts
+and so on) are left out as they pass, known by element or by the words of
+their class, id or role.  Forms and parts named like a sidebar or an advert
+may also wrap the whole page: an article inside them counts in full, and they
+are left out only where enough text lies outside them.  Each line then has a text-to-tag ratio;
 the ratios are smoothed with a Gaussian, and a threshold splits lines into
 content and the rest.  The content regions are the runs between content
 lines, so a short paragraph amid long ones stays.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,58 +30,88 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
-SKIPPED = frozenset("""nav footer aside form script style title noscript template iframe object svg canvas button select
+SKIPPED = frozenset("""nav footer aside script style title noscript template iframe object svg canvas button select
 textarea dialog menu audio video math""".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
+SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 #: Words in a class or id that mark a part beside the article.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?s?|nav|navbar|navigation|"
     r"menu|breadcrumbs?|sidebar|side|aside|widget|footer|masthead|site-?header|page-?header|topbar|cookies?|consent|gdpr|"
     r"notices?|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|"
     r"comments?|comment-?list|disqus|replies|respond|search|pagination|pager|toolbar)(?:$|[\s_-])", re.I)
+#: Those of them that never wrap the article: navigation, asides and comments.
+CLOSED_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|toolbar|related|recommended|aside|comments?|"
+    r"comment-?list|disqus|replies|respond)(?:$|[\s_-])|(?:^|\s)sidebar(?:$|\s)", re.I)
+#: Names that tell what an element holds, not what it is.
+_HOLDS = re.compile(r"(?:^|(?<=\s))(?:has|with|no)-\S+", re.I)
 ARTICLE = frozenset(("article", "main"))
 #: Start tags that end an open element of these kinds, as their end tags may be left out.
 _CLOSED_BY = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
 
 
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    in_article: bool
+    beside: int  # forms and parts beside the article around it, up to the nearest article
+
+
+class _Part:
+    """An article, or a part that may be left out, with the line that is being read in it."""
+
+    def __init__(self, depth: int, in_article: bool = False, beside: int = 0, closed: bool = False) -> None:
+        self.depth, self.in_article, self.beside, self.closed = depth, in_article, beside, closed
+        self.text: list[str] = []
+        self.tags = 0
+
+
 class _Lines(HTMLParser):
-    """Collects ``[text, tags, in article]`` for each block of a page."""
+    """Collects a line for each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
         self.open: list[str] = []
-        self.skip_from: int | None = None  # depth of the element left out
-        self.article_from: int | None = None
-        self.text: list[str] = []
-        self.tags = 0
+        self.parts = [_Part(-1)]
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
+        part = self.parts[-1]
+        text = " ".join("".join(part.text).split())
         if text:
-            self.lines.append((text, self.tags, self.article_from is not None))
-            self.tags = 0
-        self.text = []
+            self.lines.append(_Line(text, part.tags, part.in_article, part.beside))
+            part.tags = 0
+        part.text = []
 
     def _pop_to(self, depth: int) -> None:
+        while self.parts[-1].depth >= depth:
+            self.end_line()
+            self.parts.pop()
         del self.open[depth:]
-        if self.skip_from is not None and depth <= self.skip_from:
-            self.skip_from = None
-        if self.article_from is not None and depth <= self.article_from:
-            self.article_from = None
-
-    def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and self.article_from is None:
-            return True
-        if tag in ARTICLE or tag in ("html", "body"):
-            return False
+
+    def _part(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Part | None:
+        """The part that this element begins, if any."""
+        around, depth = self.parts[-1], len(self.open)
+        closed = _Part(depth, closed=True)
+        if tag in SKIPPED or tag == "header" and not around.in_article:
+            return closed
+        if tag in ARTICLE:
+            return _Part(depth, in_article=True) if around.beside or not around.in_article else None
+        if tag in ("html", "body"):
+            return None
+        beside = tag == "form"
         for name, value in attrs:
-            if name == "hidden" or name == "role" and (value or "").lower() in SKIPPED_ROLES:
-                return True
+            role = (value or "").lower() if name == "role" else ""
+            if name == "hidden" or role in SKIPPED_ROLES:
+                return closed
+            if role == "form":
+                beside = True
             if name in ("class", "id") and value and SKIPPED_NAMES.search(value):
-                return True
-        return False
+                if CLOSED_NAMES.search(_HOLDS.sub("", value)):
+                    return closed
+                beside = True
+        return _Part(depth, around.in_article, around.beside + 1) if beside else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in _CLOSED_BY.get(self.open[-1], ()):
@@ -89,26 +122,24 @@ class _Lines(HTMLParser):
             if not any(x in BLOCK or x in SKIPPED for x in self.open[depth + 1:]):
                 self.end_line()
                 self._pop_to(depth)
-        if self.skip_from is None:
-            self.tags += 1
+        part = self.parts[-1]
+        if not part.closed:
+            part.tags += 1
             if tag in BLOCK:
                 self.end_line()
             elif tag == "br":
-                self.text.append(" ")
+                part.text.append(" ")
         if tag in VOID:
             return
-        if self.skip_from is None:
-            if self._skipped(tag, attrs):
-                self.skip_from = len(self.open)
-            elif tag in ARTICLE and self.article_from is None:
-                self.article_from = len(self.open)
+        if not part.closed and (inner := self._part(tag, attrs)):
+            self.parts.append(inner)
         self.open.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skip_from is None and tag in BLOCK:
+        if tag in BLOCK:
             self.end_line()
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth] == tag:
@@ -116,8 +147,29 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.skip_from is None:
-            self.text.append(data)
+        part = self.parts[-1]
+        if not part.closed:
+            part.text.append(data)
+
+    def close(self) -> None:
+        super().close()
+        self._pop_to(0)
+        self.end_line()
+
+
+def open_lines(lines: list[_Line], least: float = 0.1) -> list[_Line]:
+    """The lines of the articles, or of the page if it marks none, without the parts beside them.
+
+    Where less than ``least`` of the text lies outside such parts, they wrap
+    the page, and the next ones inside them are left out instead.
+    """
+    lines = [x for x in lines if x.in_article] or lines
+    whole = sum(len(x.text) for x in lines)
+    for beside in sorted({x.beside for x in lines}):
+        outer = [x for x in lines if x.beside <= beside]
+        if sum(len(x.text) for x in outer) >= least * whole:
+            return outer
+    return lines
 
 
 def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -151,11 +203,10 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    parser.end_line()
-    lines = parser.lines
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
-    keep = content_lines(ratios, np.array([inside for _, _, inside in lines], bool))
-    return "\n".join(text for (text, _, _), kept in zip(lines, keep) if kept)
+    lines = open_lines(parser.lines)
+    ratios = np.array([len(x.text) / max(x.tags, 1) for x in lines])
+    keep = content_lines(ratios, np.array([x.in_article for x in lines], bool))
+    return "\n".join(x.text for x, kept in zip(lines, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

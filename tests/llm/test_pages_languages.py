@@ -81,6 +81,16 @@ def test_main_text(spark):
     assert [tuple(r) for r in got] == [(1, "u", TEXT), (2, None, "")]
 
 
+def test_wrapped_articles_stay():
+    article, beside = f"<article>{BODY}</article>", '<div class="sidebar"><article>Teaser</article></div>'
+    for wrapper in ('<div class="content-sidebar-wrap">%s</div>', '<div id=page class="page has-sidebar">%s</div>', "<form>%s</form>",
+                    '<main><div class="widget-area"><form>%s</form></div></main>'):
+        assert main_text(PAGE % (wrapper % (article + beside))) == TEXT
+    assert main_text(f"<body><form><div>{TEXT[-170:]}</div><div class=promo>Buy</div></form></body>") == TEXT[-170:].strip().replace("\n", " ")
+    for closed in ('<div class="comment-list">%s</div>', "<nav>%s</nav>", "<aside>%s</aside>", "<div class=main-menu>%s</div>"):
+        assert main_text(closed % article) == ""
+
+
 def test_url_rules_follow_aliases(spark):
     rules = spark.createDataFrame([("bad.test", "/", "block"), ("bad.test", "/ok", "allow"), ("good.test", "/", "allow")],
                                   "host string, path string, verdict string")
