@@ -8,7 +8,8 @@ may also wrap the whole page: an article inside them counts in full, and they
 are left out only where enough text lies outside them.  Each line then has a text-to-tag ratio;
 the ratios are smoothed with a Gaussian, and a threshold splits lines into
 content and the rest.  The content regions are the runs between content
-lines, so a short paragraph amid long ones stays.
+lines, and reach over the headings, paragraphs and lists that share a
+container with one, so short ones stay before, amid and after long ones.
 
 Where a page marks its article, the ratios of those lines count as full and
 nothing inside is lost.
@@ -46,6 +47,9 @@ CLOSED_NAMES = re.compile(
 #: Names that tell what an element holds, not what it is.
 _HOLDS = re.compile(r"(?:^|(?<=\s))(?:has|with|no)-\S+", re.I)
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks of running text; the other blocks contain them.
+PROSE = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption address hr".split())
 #: Start tags that end an open element of these kinds, as their end tags may be left out.
 _CLOSED_BY = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
@@ -56,6 +60,9 @@ class _Line(NamedTuple):
     tags: int
     in_article: bool
     beside: int  # forms and parts beside the article around it, up to the nearest article
+    prose: bool  # a heading, a paragraph, or other running text that is not mostly links
+    container: int
+    around: int  # the container of a text that stands in no paragraph counts as one itself; this is the next
 
 
 class _Part:
@@ -65,6 +72,7 @@ class _Part:
         self.depth, self.in_article, self.beside, self.closed = depth, in_article, beside, closed
         self.text: list[str] = []
         self.tags = 0
+        self.linked = 0  # characters in links
 
 
 class _Lines(HTMLParser):
@@ -74,21 +82,28 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.open: list[str] = []
+        self.numbers: list[int] = []  # of the open elements
+        self.elements = 0
         self.parts = [_Part(-1)]
 
     def end_line(self) -> None:
         part = self.parts[-1]
         text = " ".join("".join(part.text).split())
         if text:
-            self.lines.append(_Line(text, part.tags, part.in_article, part.beside))
+            blocks = [k for k, tag in enumerate(self.open) if tag in BLOCK]
+            own = self.open[blocks[-1]] if blocks else ""
+            holders = [-1, -1, *(self.numbers[k] for k in blocks if self.open[k] not in PROSE)]
+            prose = own in HEADINGS or own == "p" or own in PROSE and 2 * part.linked < len(text)
+            self.lines.append(_Line(text, part.tags, part.in_article, part.beside, prose, holders[-1],
+                                    holders[-1 if own in PROSE else -2]))
             part.tags = 0
-        part.text = []
+        part.text, part.linked = [], 0
 
     def _pop_to(self, depth: int) -> None:
         while self.parts[-1].depth >= depth:
             self.end_line()
             self.parts.pop()
-        del self.open[depth:]
+        del self.open[depth:], self.numbers[depth:]
 
     def _part(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Part | None:
         """The part that this element begins, if any."""
@@ -134,6 +149,8 @@ class _Lines(HTMLParser):
         if not part.closed and (inner := self._part(tag, attrs)):
             self.parts.append(inner)
         self.open.append(tag)
+        self.numbers.append(self.elements)
+        self.elements += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
@@ -150,6 +167,8 @@ class _Lines(HTMLParser):
         part = self.parts[-1]
         if not part.closed:
             part.text.append(data)
+            if "a" in self.open[-3:]:
+                part.linked += len(data)
 
     def close(self) -> None:
         super().close()
@@ -180,17 +199,24 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(padded, kernel / kernel.sum(), mode="valid")
 
 
-def content_lines(ratios: np.ndarray, marked: np.ndarray, share: float = 0.5, gap: int = 2) -> np.ndarray:
+def content_lines(lines: list[_Line], share: float = 0.5, gap: int = 2) -> np.ndarray:
     """Which lines belong to content regions.
 
     Lines of a marked article are content, and then no others.  Otherwise a
     line is content from ``share`` standard deviations of the smoothed ratios
-    on, and so are up to ``gap`` lines between two such lines.
+    on.  So is the running text in the container of a paragraph that reaches
+    this by its own ratio, and up to ``gap`` lines between two such lines.
     """
-    if marked.any() or not len(ratios):
+    marked = np.array([x.in_article for x in lines], bool)
+    if marked.any() or not lines:
         return marked
+    ratios = np.array([len(x.text) / max(x.tags, 1) for x in lines])
     level = smooth(ratios)
-    keep = level >= min(share * level.std(), level.max())
+    limit = min(share * level.std(), level.max())
+    keep = level >= limit
+    sure = [x for x, near, own in zip(lines, keep, ratios) if near and own >= limit]
+    holders = {x.container for x in sure} | {x.around for x in sure}
+    keep |= np.array([x.prose and x.container in holders for x in lines])
     at = np.flatnonzero(keep)
     for a, b in zip(at, at[1:]):
         if b - a <= gap + 1:
@@ -204,9 +230,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     lines = open_lines(parser.lines)
-    ratios = np.array([len(x.text) / max(x.tags, 1) for x in lines])
-    keep = content_lines(ratios, np.array([x.in_article for x in lines], bool))
-    return "\n".join(x.text for x, kept in zip(lines, keep) if kept)
+    return "\n".join(x.text for x, kept in zip(lines, content_lines(lines)) if kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

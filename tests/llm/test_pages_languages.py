@@ -74,7 +74,7 @@ TEXT = "Fish & chips\nOne bold word. Next\nShort.\n" + ("A long closing sentence
 
 def test_main_text(spark):
     assert main_text(PAGE % f"<article>{BODY}</article>") == TEXT
-    assert main_text(PAGE % f"<div class=content>{BODY}</div>").endswith(TEXT[-40:])
+    assert main_text(PAGE % f"<div class=content>{BODY}</div>") == TEXT
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     rows = [(1, "u", PAGE % f"<article>{BODY}</article>", "old"), (2, None, None, "old")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string, text string")).collect()
@@ -91,6 +91,15 @@ def test_wrapped_articles_stay():
         assert main_text(closed % article) == ""
 
 
+def test_unmarked_articles_stay_whole():
+    long = "A long sentence about the subject. " * 8
+    links = "<ul>" + "<li><a href=/>Other page</a>" * 12 + "</ul>"
+    page = f"<div>{links}</div><div><h1>Head</h1><p>Short.</p><p>One.<p>Two.<p>Three.<ul><li>Item</ul><p>{long}</p><h2>End</h2>%s</div><div>{links}</div>"
+    assert main_text(page % "<p>a<p>b<p>c<p>d<p>e") == "\n".join(
+        ["Head", "Short.", "One.", "Two.", "Three.", "Item", long.strip(), "End", *"abcde"])
+    assert main_text(f"<div>{links}</div><div><h1>Head</h1><p>a<p>b<p>c<p>d<div>{long}</div></div>") == f"Head\na\nb\nc\nd\n{long.strip()}"
+
+
 def test_url_rules_follow_aliases(spark):
     rules = spark.createDataFrame([("bad.test", "/", "block"), ("bad.test", "/ok", "allow"), ("good.test", "/", "allow")],
                                   "host string, path string, verdict string")
