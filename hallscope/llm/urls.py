@@ -9,6 +9,9 @@ URLs, unless a member is explicitly allowed.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,15 @@ from hallscope.llm.components import connected_components
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\shref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*?\shref\s*=\s*["']?([^"'\s>]+)"""
+
+
+def resolve(url: str | None, base: str | None, target: str) -> str | None:
+    """The address that a link of a page names, from the page's own and its base element's; null if malformed."""
+    try:
+        return urljoin(urljoin(url or "", unescape(base or "")), unescape(target))
+    except ValueError:
+        return None
 
 
 def url_host(url: Column) -> Column:
@@ -34,11 +46,14 @@ def page_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> Data
 
     The targets of its canonical link and of an immediate refresh, and the
     secure address without fragment, to which servers send both plain
-    addresses and fragments.  Only absolute targets count.
+    addresses and fragments.  Relative targets are resolved as browsers do.
     """
     secure = F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), "^http://", "https://")
-    found = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1), secure)
-    return (pages.select(F.col(url).alias("url"), F.explode(found).alias("alias"))
+    named = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    links = (pages.select(F.col(url).alias("url"), F.col(html).alias("html"), F.explode(F.filter(named, lambda x: x != "")).alias("target"))
+             .select("url", F.regexp_extract("html", _BASE, 1).alias("base"), "target"))
+    targets = links.select("url", F.udf(resolve, "string")("url", "base", "target").alias("alias"))
+    return (pages.select(F.col(url).alias("url"), secure.alias("alias")).union(targets)
             .where("alias LIKE '%://%' AND alias != url"))
 
 

@@ -120,6 +120,19 @@ def test_url_rules_follow_aliases(spark):
     assert got[7] == ("", "", None, "allow") == got[8]
 
 
+def test_relative_links_are_aliases(spark):
+    rules = spark.createDataFrame([("bad.test", "/de/", "block")], "host string, path string, verdict string")
+    link = '<link rel="canonical" href="%s">'
+    pages = [(1, "http://bad.test/x/1", link % "/de/1"), (2, "http://a.test/2", link % "//bad.test/de/2"),
+             (3, "http://bad.test/en/3", "<meta http-equiv=refresh content='0; url=../de/3'>"),
+             (4, "http://b.test/4", link % "http&#58;//bad.test/de/4?a=1&amp;b=2"), (5, "http://c.test/5", link % "/de/5"),
+             (6, "http://d.test/6", "<base href='//bad.test/de/'>" + link % "6"), (7, "http://e.test/7", link % "http://[x/de/")]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    assert ("http://b.test/4", "http://bad.test/de/4?a=1&b=2") in [tuple(r) for r in page_aliases(table).collect()]
+    got = {r.page_id for r in judge_urls(table, rules, page_aliases(table)).where("verdict = 'block'").collect()}
+    assert got == {1, 2, 3, 4, 6}
+
+
 def _arc(version: int, records: list[tuple[str, str, bytes]]) -> bytes:
     more = " 200 - - 0 x.arc" if version == 2 else ""
     info = f"{version} 0 test\nURL ...\n".encode()
