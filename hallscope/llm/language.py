@@ -26,6 +26,8 @@ from hallscope.llm.batches import text_steps
 ORDER = 4
 _CHAR = 16  # bits of one character in a key
 _SLICE = 1 << 20
+#: Labelled documents from which on a language can spare some for its limit.
+ENOUGH_DOCS = 10
 #: Characters whose bits make up the confidence in a language.
 CONFIDENT_CHARS = 20
 
@@ -135,10 +137,15 @@ class LanguageModels:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` documents of each language, the same ones every time."""
-    counts = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count(F.lit(1))).alias("part"))
+    """About ``per_language`` documents of each language, the same ones every time.
+
+    ``learn`` tells which of them the models count: four fifths, or all of a
+    language with few.
+    """
+    n = F.count(F.lit(1))
+    counts = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / n).alias("part"), (n < ENOUGH_DOCS).alias("few"))
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
-    return labelled.join(F.broadcast(counts), "lang").where(draw < F.col("part")).withColumn("draw", draw / F.col("part"))
+    return labelled.join(F.broadcast(counts), "lang").where(draw < F.col("part")).withColumn("learn", F.col("few") | (draw / F.col("part") < 0.8))
 
 
 def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -147,6 +154,8 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
 
     Rows without text or language are ignored.  Four fifths of the sample are
     counted, the rest sets the limits: the mean and six standard deviations.
+    A language of fewer than :data:`ENOUGH_DOCS` documents is learned from all
+    of them and has no limit, as none are left to tell what is usual.
     """
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(lang).cast("string").alias("lang"),
                            F.col(text).cast("binary").alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
@@ -163,11 +172,11 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
                     yield pa.RecordBatch.from_arrays([pa.array([one] * len(found), pa.string()), pa.array(found.view(np.int64)),
                                                       pa.array(n)], ["lang", "key", "n"])
 
-    counted = (sample.where("draw < 0.8").select("lang", "text").mapInArrow(count, "lang string, key bigint, n bigint")
+    counted = (sample.where("learn").select("lang", "text").mapInArrow(count, "lang string, key bigint, n bigint")
                .groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas())
     models = LanguageModels({x: (g["key"].to_numpy(np.int64).view(np.uint64), g["n"].to_numpy(np.int64))
                              for x, g in counted.groupby("lang")})
-    unseen = score_languages(sample.where("draw >= 0.8").select("lang", "text"), models, {}, name="found")
+    unseen = score_languages(sample.where("NOT learn").select("lang", "text"), models, {}, name="found")
     usual = unseen.where("found.lang = lang").groupBy("lang").agg(F.avg("found.bits"), F.coalesce(F.stddev("found.bits"), F.lit(0.0))).collect()
     return models, {x: mean + 6 * max(spread, 0.05) for x, mean, spread in usual}
 

@@ -64,6 +64,13 @@ def test_languages_held_out(spark):
     assert got[203].language.rejected and not got[100].language.rejected
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(k, "ka lo mi tan " * 9, "xa") for k in range(30)]
+    rare = [(100 + k, f"{chr(0x4E00 + 2 * k)}{chr(0x4E01 + 2 * k)} " * 9, f"r{k:02}") for k in range(30)]  # made-up languages of one document
+    models, _ = fit_languages(spark.createDataFrame(common + rare, "doc_id bigint, text string, lang string"))
+    assert models.languages == sorted({x for *_, x in common + rare})
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
 %s<div id="comments"><p>First!</p></div><form>Search <input></form><footer>&copy; all</footer></body></html>"""
