@@ -95,6 +95,14 @@ def test_mix_meets_targets(docs):
     assert sorted((r.id, r.taken) for r in rows) == sorted((r.id, r.taken) for r in again)
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(k, "word " * 3000, "large") for k in range(200)] + [(1000 + k, "word " * (7 + 9 * k), f"small{k}") for k in range(25)]
+    plan, schedule = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    for r in taken_words(plan, schedule).where("source != 'large'").collect():
+        assert r.taken == pytest.approx(r.target, rel=0.02, abs=1), r
+    assert schedule.agg({"slot": "max"}).first()[0] + 1 == schedule.select("slot").distinct().count()
+
+
 def test_mixed_documents_name_their_pieces(docs):
     for r in mixed_documents(docs).collect():
         assert r.taken == sum(p.n_words for p in r.pieces) > 0
