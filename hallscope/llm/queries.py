@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.llm.bpe import decode_tokens, encode_texts, tokenizer_text
 from hallscope.llm.decontaminate import find_contamination
+from hallscope.llm.importance import draw_best, importance_scores
 from hallscope.llm.language import fit_languages, score_languages
 from hallscope.llm.lines import drop_repeated_lines
 from hallscope.llm.main_text import extract_main_text
@@ -88,3 +90,19 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     docs = remove_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "repeats.*", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that a draw by it takes."""
+    scores = importance_scores(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    return draw_best(scores).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as tokens and back."""
+    tokenizer = tokenizer_text()
+    tokens = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), tokenizer).select("doc_id", "token_ids")
+    return decode_tokens(tokens, tokenizer).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
