@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 def consecutive_ids(df: DataFrame, order: list[str], start: int, name: str = "id",
                     partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = start + 1, start + 2, ... in ``order`` (the
-    order columns must identify a row)."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parts = (df.repartitionByRange(n, *order)
+    order columns must identify a row).  Without ``partitions`` the ranges are
+    as large as the session's shuffles make them."""
+    parts = (df.repartitionByRange(*([partitions] if partitions else []), *order)
              .withColumn("_part", F.spark_partition_id())
              .checkpoint())
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
