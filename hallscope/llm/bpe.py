@@ -28,6 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +48,17 @@ AHEAD = 5
 
 
 class Memory(dict):
-    """Results of a function by argument; starts anew when full."""
+    """Results of a function by argument, except for long texts; starts anew when full."""
 
     def __init__(self, make: Callable):
         self.make = make
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -145,8 +148,9 @@ class Automaton:
         starts, start, dead = [], 0, set()
         while start < len(word):
             ahead = word[start:start + AHEAD]
-            fitting = near[ahead] if ahead not in begins else self._fitting(word[start:start + self.longest])
-            for token, length in fitting:
+            if ahead in begins:  # a longer token may fit
+                ahead = word[start:start + self.longest]
+            for token, length in near[ahead]:
                 if (not path or leads[path[-1], token]) and start + length not in dead:
                     path.append(token)
                     starts.append(start)
@@ -160,16 +164,15 @@ class Automaton:
 
     def encoder(self) -> Callable[[str], list[int]]:
         """Function from a text to its token numbers."""
-        def encoded(word: str) -> list[int]:
-            return self.encode_word(word.encode())
-
         def several(stretch: str) -> list[int]:
-            return [t for w in WORD.findall(stretch) for t in (words[w] if len(w) <= REMEMBERED_CHARS else encoded(w))]
+            one = stretch.isalpha() or stretch[0] == " " and stretch[1:].isalpha()
+            words = [stretch] if one else WORD.findall(stretch)
+            return self.encode_word(stretch.encode()) if len(words) == 1 else [t for w in words for t in known[w]]
 
         def plain(text: str) -> list[int]:
-            return list(chain.from_iterable([stretches[s] if len(s) <= REMEMBERED_CHARS else several(s) for s in _STRETCH.findall(text)]))
+            return list(chain.from_iterable(map(known.__getitem__, _STRETCH.findall(text))))
 
-        words, stretches = Memory(encoded), Memory(several)
+        known = Memory(several)
         if not self.special:
             return plain
         marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -244,9 +247,13 @@ def decode_tokens(docs: DataFrame, tokenizer: str, token_ids: str = "token_ids",
 
     def convert(arrays: pa.Array) -> Iterator[pa.Array]:
         label = _compiled(shared.value)[0].label
-        step = 1000
-        for first in range(0, len(arrays), step):
-            yield pa.array([b"".join([label.get(t, b"") for t in own or ()]).decode("utf-8", "replace")
-                            for own in arrays.slice(first, step).to_pylist()], pa.string())
+        spelled = np.full(max(label) + 2, b"", object)  # the last place is for what is unknown
+        spelled[list(label)] = list(label.values())
+        for first in range(0, len(arrays), 1000):
+            own = arrays.slice(first, 1000)
+            sizes = np.cumsum([0, *pc.fill_null(pc.list_value_length(own), 0).to_pylist()]).tolist()
+            tokens = pc.fill_null(own.flatten(), -1).to_numpy(zero_copy_only=False)
+            pieces = spelled[np.where((tokens < 0) | (tokens > max(label)), -1, tokens)].tolist()
+            yield pa.array([b"".join(pieces[a:b]).decode("utf-8", "replace") for a, b in zip(sizes, sizes[1:])], pa.string())
 
     return _with_column(docs, token_ids, name, "string", convert)
