@@ -12,8 +12,8 @@ Design:
   order functions), inside whole-stage code generation, with no Python and
   no shuffle.  The HTML column is dropped right after parsing, so nothing
   downstream (dedup, joins) ever moves page text across the network.
-* Exact repeat rows of a page (same ``page_id``) are collapsed *after*
-  parsing, on the small parsed rows.
+* Which rows repeat a page is read from the ids alone (:func:`first_copies`),
+  so neither HTML nor unit tables are shuffled to drop them.
 * A page that cannot be stored gets a ``reject_reason``; callers split good
   pages from the quarantine with a filter instead of raising.
 """
@@ -26,13 +26,24 @@ from pyspark.sql import functions as F
 from hallscope.functions.calendar import weekday_label
 from hallscope.functions.text import (SPACE_CHARS, SPACE_CLASS, ascii_digits, clean_int, decode_entities,
                                       element_text, is_blank, last_digit)
+from hallscope.operators.sizing import broadcast_if_small
 
 # ------------------------------------------------------------------ patterns
 
 
+#: An attribute name starts after white space, a quote or a slash, so ``data-class`` is not ``class``.
+_ATTRIBUTE_START = r"""(?<=[\s"'/])"""
+
+
 def _class_has(name: str) -> str:
-    """Attribute test: the class list contains ``name`` as a whole token."""
-    return rf"""\bclass\s*=\s*["'](?:[^"']*\s)?{name}(?:\s[^"']*)?["']"""
+    """Attribute test: the class list, quoted or not, contains ``name`` as a whole token."""
+    quoted = "|".join(rf"{q}(?:[^{q}]*\s)?{name}(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"{_ATTRIBUTE_START}class\s*=\s*(?:{quoted}|{name}(?=[\s>]|\z))"
+
+
+def _id_is(name: str) -> str:
+    """Attribute test: the id, quoted or not, is ``name``."""
+    return rf"""{_ATTRIBUTE_START}id\s*=\s*(?:"{name}"|'{name}'|{name}(?=[\s>]|\z))"""
 
 
 def _element(tag: str, attr_test: str) -> str:
@@ -43,7 +54,7 @@ def _element(tag: str, attr_test: str) -> str:
 
 TITLE_RE = _element("h1", _class_has("entry-title"))
 SUMMARY_TABLE_RE = _element("table", _class_has("total_get_medals_table"))
-DETAIL_TABLE_RE = _element("table", r"""\bid\s*=\s*["']all_data_table["']""")
+DETAIL_TABLE_RE = _element("table", _id_is("all_data_table"))
 THEAD_RE = r"(?is)<thead\b[^>]*>(.*?)</thead\s*>"
 TBODY_RE = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
 TR_RE = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
@@ -58,12 +69,12 @@ WIN_PCT_RE = r"([0-9.]+)%"
 DECIMAL_RE = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 DATE_TABLE_OPEN_RE = rf"(?is)<div\b[^>]*{_class_has('date-table')}[^>]*>(.*)$"
-ID_TABLE_RE = _element("table", r"""\bid\s*=\s*["']table["']""")
+ID_TABLE_RE = _element("table", _id_is("table"))
 TABLE_ROW_OPEN_RE = rf"(?is)<div\b[^>]*{_class_has('table-row')}[^>]*>"
 COMMENT_RE = r"(?s)<!--.*?-->"
 ANCHOR_RE = r"(?is)<a\b([^>]*)>(.*?)</a\s*>"
-# href as an attribute of its own (not data-href), up to the quote that opened it.
-HREF_RE = r"""(?is)(?:^|[\s"'])href\s*=\s*(["'])(.*?)\1"""
+# href as an attribute of its own (not data-href): up to the quote that opened it, or to white space; one group each.
+HREF_RE = r"""(?is)(?:^|[\s"'/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))"""
 NEXT_ANCHOR_RE = rf"(?is)<a\b([^>]*{_class_has('next')}[^>]*)>"
 LIST_DATE_RE = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})"
 
@@ -113,6 +124,11 @@ def _found(html: Column, pattern: str) -> Column:
     return F.when(m.isNotNull(), F.regexp_extract(m, pattern, 1))
 
 
+def _href(attributes: Column) -> Column:
+    """The link target of a tag as written; null without one."""
+    return F.when(attributes.rlike(HREF_RE), F.concat(*[F.regexp_extract(attributes, HREF_RE, k) for k in (1, 2, 3)]))
+
+
 def _texts(fragment: Column, pattern: str, group: int = 1) -> Column:
     """Element texts of every match of ``pattern`` in a fragment."""
     return F.transform(F.regexp_extract_all(fragment, F.lit(pattern), group), element_text)
@@ -257,7 +273,15 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
         F.col("_thead").isNotNull().alias("has_thead"),
         F.col("_tbody").isNotNull().alias("has_tbody"),
         "headers", "rows",
-    ).withColumn("reject_reason", _reject_reason())
+    ).withColumn("reject_reason", _reject_reason()).transform(_computed_once)
+
+
+def _computed_once(parsed: DataFrame) -> DataFrame:
+    """``parsed`` as it is, but later filters on its columns stay behind it.
+
+    The planner would otherwise move them before the parse and repeat its
+    expressions there; it never moves a filter past a generated row id."""
+    return parsed.withColumn("_row", F.monotonically_increasing_id()).where("_row >= 0").drop("_row")
 
 
 def _has_blank_machine_row() -> Column:
@@ -284,13 +308,26 @@ def _reject_reason() -> Column:
 
 
 def distinct_pages(parsed: DataFrame) -> DataFrame:
-    """Collapse exact repeat rows of a page (same page_id) on parsed rows.
-
-    Runs as a hash aggregate with map-side partial aggregation, so repeated
-    fetches are dropped before the shuffle and the HTML never moves."""
+    """One row per page_id of parsed rows that a filter has already made few;
+    a whole table goes through :func:`first_copies` before it is parsed."""
     return parsed.dropDuplicates(["page_id"])
 
 
+def first_copies(pages: DataFrame) -> DataFrame:
+    """A table of landed pages, read from its files, with one row per page_id.
+
+    Repeated ids and the file position of their first row are found by reading
+    the id column alone; every other copy is dropped where it is read.  Small
+    scans come back spread over the cores."""
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_place")
+    repeated = (pages.select(F.col("page_id").alias("_id"), place).groupBy("_id")
+                .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    placed = spread_small_input(pages.select("*", place))
+    return (placed.join(broadcast_if_small(repeated), F.col("page_id") == F.col("_id"), "left")
+            .where(F.col("_first").isNull() | (F.col("_first") == F.col("_place")))
+            .select(*pages.columns))
+
+
 def summaries_from_pages(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Daily summary figures of non-rejected parsed pages, stored under the
     title date; one row per page (plus the ``extra`` columns as they are)."""
@@ -424,7 +461,7 @@ def parse_listing_rows(pages: DataFrame) -> DataFrame:
     return r.select(
         "list_page_id", "hall_id", "page_no", F.col("pos").cast("int").alias("pos"),
         F.when(has_a, element_text(F.regexp_extract(row, ANCHOR_RE, 2))).alias("text"),
-        F.when(has_a & attrs.rlike(HREF_RE), F.regexp_extract(attrs, HREF_RE, 2)).alias("url"))
+        F.when(has_a, _href(attrs)).alias("url"))
 
 
 def date_links(pages: DataFrame) -> DataFrame:
@@ -445,8 +482,7 @@ def next_page_links(pages: DataFrame) -> DataFrame:
     tag_attrs = F.regexp_extract(html, NEXT_ANCHOR_RE, 1)
     has_next = html.rlike(NEXT_ANCHOR_RE)
     return pages.select("list_page_id", "hall_id", "page_no",
-                        F.when(has_next & tag_attrs.rlike(HREF_RE),
-                               F.regexp_extract(tag_attrs, HREF_RE, 2)).alias("next_url"))
+                        F.when(has_next, _href(tag_attrs)).alias("next_url"))
 
 
 #: Fields of one unit inside a stored hall-day row.

@@ -21,12 +21,12 @@ from hallscope.sources.tables import Tables
 
 def parsed_pages(t: Tables) -> DataFrame:
     """Parsed detail pages, one row per distinct page_id."""
-    return X.distinct_pages(X.parse_detail_pages(t.detail_pages))
+    return X.parse_detail_pages(X.first_copies(t.detail_pages), spread=False)
 
 
 def scan_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed detail pages with all columns, exact repeats dropped."""
-    return Tables(spark, base_dir).detail_pages.dropDuplicates(["page_id"])
+    return X.first_copies(Tables(spark, base_dir).detail_pages)
 
 
 SCAN_PAGES_SQL = """

@@ -87,7 +87,7 @@ def output_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     arts = D.manifest_artifacts(t.manifest_files)
-    return D.plan_counts(arts, D.manifest_filter(arts, t.install_targets), t.install_targets)
+    return D.plan_counts(t.manifest_files, D.manifest_filter(arts, t.install_targets), t.install_targets)
 
 
 def plan_lines(spark: SparkSession, base_dir: str) -> DataFrame:

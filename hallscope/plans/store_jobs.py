@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,14 +26,14 @@ from hallscope.operators import listing as L
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
-from hallscope.operators.store import DayStore, compact, new_batch_id, quarantine
+from hallscope.operators.store import DayStore, compact, new_batch_id, path_exists, quarantine
 from hallscope.plans.dashboard import write_dashboards
 from hallscope.session import work_dir
 from hallscope.sources.tables import ADDED_UNIT_COLUMNS, SCHEMAS, Tables
 
 
-def _open(spark: SparkSession, base_dir: str, store_dir: str | None, name: str):
-    t = Tables(spark, base_dir)
+def _open(spark: SparkSession, base_dir: str | Tables, store_dir: str | None, name: str):
+    t = base_dir if isinstance(base_dir, Tables) else Tables(spark, base_dir)
     return t, DayStore(spark, t.daily_summaries, t.unit_details, store_dir or work_dir(spark, name))
 
 
@@ -43,7 +44,7 @@ def _reopen(store: DayStore) -> DayStore:
 
 # ------------------------------------------------------------------ collect
 
-def run_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+def run_collection(spark: SparkSession, base_dir: str | Tables, store_dir: str | None = None,
                    halls: DataFrame | None = None) -> dict:
     """One nightly collection over every hall, or over ``halls`` only.
 
@@ -163,7 +164,7 @@ def append_daily(spark: SparkSession, base_dir: str, store_dir: str | None = Non
     neither; incoming days already stored are ignored with their units, and
     a day with an empty unit list is still stored."""
     t, store = _open(spark, base_dir, store_dir, "append")
-    parsed = X.distinct_pages(X.parse_detail_pages(t.detail_pages))
+    parsed = X.parse_detail_pages(X.first_copies(t.detail_pages), spread=False)
     store.append_new(X.day_rows(latest_good_pages(parsed)))
     return _reopen(store).summaries().select(*DAY_COLUMNS)
 
@@ -213,7 +214,7 @@ def refresh_day(spark: SparkSession, base_dir: str, store_dir: str | None = None
     write).  Rejected pages never touch stored data, and days without a
     page stay exactly as they were."""
     t, store = _open(spark, base_dir, store_dir, "refresh")
-    parsed = X.distinct_pages(X.parse_detail_pages(t.detail_pages))
+    parsed = X.parse_detail_pages(X.first_copies(t.detail_pages), spread=False)
     stored = store.summaries().select("hall_id", F.col("date").alias("page_date"))
     pages = latest_good_pages(parsed).join(stored, ["hall_id", "page_date"], "left_semi")
     batch = store.replace(X.day_rows(pages))
@@ -267,7 +268,7 @@ def page_corrections(spark: SparkSession, base_dir: str, store_dir: str | None =
     t, store = _open(spark, base_dir, store_dir, "corrections")
     changes = {"total_change": "total_difference", "avg_change": "avg_difference",
                "games_change": "avg_games", "wins_change": "win_units"}
-    parsed = X.distinct_pages(X.parse_detail_pages(t.detail_pages))
+    parsed = X.parse_detail_pages(X.first_copies(t.detail_pages), spread=False)
     fetched = X.day_rows(latest_good_pages(parsed))
     stored = store.summaries().select("hall_id", "date", *[F.col(c).alias(f"_{c}") for c in changes.values()])
     days = fetched.join(stored, ["hall_id", "date"]).checkpoint()
@@ -288,51 +289,94 @@ def page_corrections(spark: SparkSession, base_dir: str, store_dir: str | None =
 
 # ------------------------------------------------------------- nightly run
 
+def registered_run(t: Tables, store_dir: str) -> dict:
+    """Register the configured halls, keep a restore point and collect the new
+    days of those halls.
+
+    The register lasts: it lies in ``store_dir``, each run starts from its
+    newest version, and a hall keeps the id of the run that registered it.
+    Returns what :func:`run_collection` does, and ``halls``: hall_id, name and
+    is_new of each configured hall."""
+    names = t.hall_roster.where(~is_blank("name")).select("name").distinct()
+    halls = register_halls(t, store_dir).join(names, "name", "left_semi").select("hall_id", "name", "is_new").checkpoint()
+    _open(t.spark, t, store_dir, "run")[1].back_up()
+    return run_collection(t.spark, t, store_dir, halls.drop("is_new")) | {"halls": halls}
+
+
+def _run_figures(run: dict, days: DataFrame) -> DataFrame:
+    """Per configured hall what a run did, and its stored days after the run."""
+    figures = days.groupBy("hall_id").agg(F.count(F.lit(1)).alias("days"), F.max("date").alias("last_date"),
+                                          F.avg("avg_difference").alias("mean_avg_difference"))
+    zero = F.lit(0).cast("bigint")
+    return (run["halls"].join(run["report"], "hall_id", "left").join(figures, "hall_id", "left")
+            .select("name", "hall_id", "is_new", *[F.coalesce(c, zero).alias(c) for c in ("stored", "rejected", "days")],
+                    "last_date", "mean_avg_difference"))
+
+
 def nightly_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The whole scheduled run: register the configured halls, keep a restore
-    point, collect the new days of those halls and write every dashboard table
-    from the updated store.
+    """The whole scheduled run: :func:`registered_run`, then every dashboard
+    table from the updated store.
 
     Returns one row per configured hall: whether it is new, what this run stored
     and rejected, and its stored days after the run.  A rerun stores nothing."""
     store_dir = store_dir or work_dir(spark, "nightly")
-    t, store = _open(spark, base_dir, store_dir, "nightly")
-    names = t.hall_roster.where(~is_blank("name")).select("name").distinct()
-    halls = (upsert_halls(spark, base_dir, f"{store_dir}/halls/{new_batch_id()}").join(names, "name", "left_semi")
-             .select("hall_id", "name").checkpoint())
-    store.back_up()
-    run = run_collection(spark, base_dir, store_dir, halls)
+    run = registered_run(Tables(spark, base_dir), store_dir)
     days, units = run["store"].flat()
     write_dashboards(days, units, f"{store_dir}/dashboards")
-    figures = days.groupBy("hall_id").agg(F.count(F.lit(1)).alias("days"), F.max("date").alias("last_date"),
-                                          F.avg("avg_difference").alias("mean_avg_difference"))
-    known = t.halls.select("name", F.lit(False).alias("is_new"))
-    zero = F.lit(0).cast("bigint")
-    return (halls.join(known, "name", "left").join(run["report"], "hall_id", "left").join(figures, "hall_id", "left")
-            .select("name", F.coalesce("is_new", F.lit(True)).alias("is_new"),
-                    *[F.coalesce(c, zero).alias(c) for c in ("stored", "rejected", "days")],
-                    "last_date", "mean_avg_difference"))
+    return _run_figures(run, days).drop("hall_id")
+
+
+def successive_runs(runs: dict[dt.date, Tables], store_dir: str) -> DataFrame:
+    """Scheduled runs one after the other on one store, each on the tables as
+    they were at its date: what each did in every hall configured then."""
+    done = []
+    for date, tables in runs.items():
+        run = registered_run(tables, store_dir)
+        # read now: the store goes on changing
+        figures = _run_figures(run, run["store"].summaries()).checkpoint()
+        done.append(figures.select(F.lit(date).alias("run_date"), "name", "hall_id", "is_new", "stored", "rejected", "days"))
+    return reduce(DataFrame.unionByName, done)
 
 
 # ------------------------------------------------------------------- halls
 
-def upsert_halls(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Get-or-create halls by exact name from the roster, in entry order.
+HALL_COLUMNS = ("hall_id", "name", "pref", "list_url")
+
+
+def with_new_halls(halls: DataFrame, roster: DataFrame) -> DataFrame:
+    """``halls`` and the names of the roster that it lacks; ``is_new`` tells them apart.
 
     Existing halls keep their attributes; a new name takes pref and list_url
     of its first entry and an id above every existing one, in order of first
     appearance, numbered in parallel (range partitions by entry order)."""
-    t = Tables(spark, base_dir)
-    halls = t.halls.select("hall_id", "name", "pref", "list_url")
-    roster = t.hall_roster.where(~is_blank("name"))
-    first = (roster.groupBy("name").agg(F.min(F.struct("entry_no", "pref", "list_url")).alias("f"))
+    first = (roster.where(~is_blank("name")).groupBy("name").agg(F.min(F.struct("entry_no", "pref", "list_url")).alias("f"))
              .select("name", "f.entry_no", "f.pref", "f.list_url"))
     new = first.join(halls.select("name"), "name", "left_anti")
     top = halls.agg(F.coalesce(F.max("hall_id"), F.lit(0))).first()[0]
-    added = consecutive_ids(new, ["entry_no"], top, "hall_id").select("hall_id", "name", "pref", "list_url")
-    out = halls.unionByName(added)
+    added = consecutive_ids(new, ["entry_no"], top, "hall_id").select(*HALL_COLUMNS, F.lit(True).alias("is_new"))
+    return halls.select(*HALL_COLUMNS, F.lit(False).alias("is_new")).unionByName(added)
+
+
+def register_halls(t: Tables, store_dir: str) -> DataFrame:
+    """Add the roster's halls to the register kept in ``store_dir`` and return its new version.
+
+    The first version starts from the stored halls; versions are only ever added."""
+    path, version = f"{store_dir.rstrip('/')}/halls", new_batch_id()
+    known = t.halls
+    if path_exists(t.spark, path):
+        versions = t.spark.read.parquet(path)
+        known = versions.where(F.col("version") == versions.agg(F.max("version")).first()[0])
+    (with_new_halls(known, t.hall_roster).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version").parquet(path))
+    return t.spark.read.parquet(path).where(F.col("version") == version).drop("version")
+
+
+def upsert_halls(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Get-or-create halls by exact name from the roster, in entry order
+    (:func:`with_new_halls`), written as a new halls table."""
+    t = Tables(spark, base_dir)
     path = f"{(out_dir or work_dir(spark, 'halls')).rstrip('/')}/halls.parquet"
-    out.write.parquet(path)
+    with_new_halls(t.halls, t.hall_roster).drop("is_new").write.parquet(path)
     return spark.read.parquet(path)
 
 

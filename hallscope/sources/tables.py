@@ -69,12 +69,14 @@ class Tables:
     """Lazy accessors for the tables below one base folder.
 
     Each property returns a new lazy DataFrame; nothing is read until an
-    action runs, and only the columns the query uses are scanned.
+    action runs, and only the columns the query uses are scanned.  Tables given
+    by name stand in for those of the folder, such as the pages landed so far.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, **given: DataFrame):
         self.spark = spark
         self.base_dir = base_dir
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from hallscope.operators.extract import next_page_links
 from hallscope.plans import ingest as I
 from tests import page_model as M
 from tests.conftest import data_root, duck, rows_equal
@@ -147,3 +148,29 @@ def test_clean_int_goldens(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.v for r in df.select("s", clean_int(F.col("s")).alias("v")).collect()}
     assert got == cases
+
+
+def test_unquoted_attributes_read_like_quoted_ones(spark, tmp_path):
+    """Pages whose attributes lose their quotes give the same rows."""
+    base = os.path.join(data_root(), "sf0.01")
+    bare = r"regexp_replace(html, '(class|id|href)=\"([^\s\">]+)\"', '\1=\2', 'g')"
+    for name in ("detail_pages", "list_pages", "halls"):
+        html = f"REPLACE ({bare} AS html)" if name != "halls" else ""
+        duckdb.sql(f"COPY (SELECT * {html} FROM '{base}/{name}.parquet') TO '{tmp_path}/{name}.parquet'")
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/detail_pages.parquet' WHERE html LIKE '%class=entry-title%'").fetchall()[0][0]
+    for query in (I.extract_page_title, I.reject_pages, I.extract_summary, I.extract_units, I.extract_date_links, I.extract_next_page):
+        rows_equal(query(spark, str(tmp_path)).collect(), query(spark, base).collect())
+
+
+def test_attributes_of_other_names_do_not_count(spark):
+    rows = [(1, "<a data-class='next' href='/a'>"), (2, "<a class=next href=/b>"), (3, "<a class='x next' data-href='/c'>"), (4, "<a href='' class=next>")]
+    pages = spark.createDataFrame([(i, 1, 0, html) for i, html in rows], "list_page_id long, hall_id long, page_no int, html string")
+    got = {r.list_page_id: r.next_url for r in next_page_links(pages).collect()}
+    assert got == {1: None, 2: "/b", 3: None, 4: ""}
+
+
+def test_copies_are_dropped_without_moving_pages(spark):
+    """Only ids are shuffled: no exchange of the plan holds HTML."""
+    plan = I.scan_pages(spark, os.path.join(data_root(), "odd"))._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = plan[plan.index("Aggregate"):]
+    assert "html" not in aggregate.split("Relation")[0]

@@ -407,3 +407,10 @@ def test_skill_files_take_shared_rules(spark):
     assert sorted(map(tuple, files.collect())) == sorted(
         [skills[0], skills[2], ("tern", "a", "rules/x.md", "shared"), *skills[3:5]])
     assert [tuple(r) for r in refused.collect()] == [("lark", ["gone.md"])]
+
+
+def test_manifest_without_artifacts_counts_zero(spark):
+    manifests = spark.createDataFrame([(1, "m/quill.json", '{"version": 1, "artifacts": []}')], "manifest_id long, file_name string, body string")
+    targets = spark.createDataFrame([(5, "quill", "mac"), (6, "other", "mac")], "target_id long, agent string, os string")
+    kept = D.manifest_filter(D.manifest_artifacts(manifests), targets)
+    assert [tuple(r) for r in D.plan_counts(manifests, kept, targets).collect()] == [(5, 1, 0, 0, 0, 0)]
