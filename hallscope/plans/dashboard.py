@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from hallscope.functions.display import int_text, percent_text, signed_int_text
 from hallscope.operators import profiles as P
 from hallscope.operators.forecast import forecast_wins
-from hallscope.operators.store import new_batch_id
+from hallscope.operators.levels import difference_percentiles as merge_percentiles
+from hallscope.operators.levels import difference_sketches
+from hallscope.operators.levels import level_shifts as find_level_shifts
+from hallscope.operators.store import new_batch_id, path_exists
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
@@ -536,6 +539,13 @@ def dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str | None = N
 PERIOD_DAYS = (30, 60, 90)
 
 
+def preset_periods(days: DataFrame) -> DataFrame:
+    """``days`` once for each period they lie in: a hall's last 30, 60 and 90 days, and all."""
+    latest = days.groupBy("hall_id").agg(F.max("date").alias("_max"))
+    inside = [F.when(F.col("date") >= F.date_sub("_max", n), F.lit(str(n))) for n in PERIOD_DAYS]
+    return days.join(latest, "hall_id").withColumn("period", F.explode(F.array_compact(F.array(*inside, F.lit("all")))))
+
+
 def dashboard_periods(spark: SparkSession, base_dir: str, hall_id: int | None = None, machine: str | None = None,
                       start: str | None = None, end: str | None = None) -> DataFrame:
     """Every profile of every hall, preset period and machine in one table.
@@ -551,9 +561,7 @@ def dashboard_periods(spark: SparkSession, base_dir: str, hall_id: int | None =
     if start and end:
         days = P.custom_period(days, start, end).withColumn("period", F.lit("custom"))
     else:
-        latest = days.groupBy("hall_id").agg(F.max("date").alias("_max"))
-        inside = [F.when(F.col("date") >= F.date_sub("_max", n), F.lit(str(n))) for n in PERIOD_DAYS]
-        days = days.join(latest, "hall_id").withColumn("period", F.explode(F.array_compact(F.array(*inside, F.lit("all")))))
+        days = preset_periods(days)
     # Profiles group by hall_id; here that is a hall in one period.
     days = days.select("summary_id", F.struct("hall_id", "period").alias("hall_id"), *P.DAY_COLUMNS[1:])
     sums = (P.as_totals(t.unit_details).groupBy("summary_id", "machine_name", "unit_number_tail")
@@ -601,3 +609,28 @@ def win_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     learned from the days before them."""
     t = Tables(spark, base_dir)
     return forecast_wins(t.daily_summaries, t.unit_details)
+
+
+def _unit_days(t: Tables) -> DataFrame:
+    return P.units_with_day(t.daily_summaries, t.unit_details).select("hall_id", "date", "machine_name", "difference")
+
+
+def level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which a machine's results in a hall moved to another level, and by how much."""
+    return find_level_shifts(_unit_days(Tables(spark, base_dir)))
+
+
+def difference_percentiles(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None,
+                           sketch_dir: str | None = None) -> DataFrame:
+    """What a typical unit wins or loses per hall, period and machine.
+
+    Periods are those of :func:`dashboard_periods`.  Sketches of each day's
+    differences are written to ``sketch_dir``; where they lie there already, as
+    for another period, no unit row is read."""
+    t = Tables(spark, base_dir)
+    path = f"{(sketch_dir or work_dir(spark, 'sketches')).rstrip('/')}/difference_sketches.parquet"
+    if not path_exists(spark, path):
+        difference_sketches(_unit_days(t)).write.parquet(path)
+    days = t.daily_summaries
+    periods = P.custom_period(days, start, end).withColumn("period", F.lit("custom")) if start and end else preset_periods(days)
+    return merge_percentiles(spark.read.parquet(path), periods)

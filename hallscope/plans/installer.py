@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hallscope.operators import documents as D
 from hallscope.operators.sizing import broadcast_if_small
 from hallscope.operators.store import new_batch_id
+from hallscope.operators.upgrade import upgrade_files
 from hallscope.session import work_dir
 from hallscope.sources.tables import Tables
 
@@ -180,6 +181,42 @@ def install_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(path)
 
 
+def guarded_install(spark: SparkSession, base_dir: str | Tables, out_dir: str | None = None) -> DataFrame:
+    """:func:`install_apply` that writes nothing outside a workspace and first
+    keeps a copy of every file it replaces.
+
+    In a folder of this run, named by time, it writes the tables ``copies``,
+    then ``workspace_files`` and ``refused``.  Returns each planned file with its
+    outcome (refused, write, skip or append) and the copy kept of it."""
+    t = base_dir if isinstance(base_dir, Tables) else Tables(spark, base_dir)
+    planned, ctx = _manifest_files(t)
+    inside, refused = D.guard_paths(planned)
+    merged = D.policy_merge(D.manifest_documents(inside), t.workspace_files, ctx).checkpoint()
+    run = f"{(out_dir or work_dir(spark, 'guarded')).rstrip('/')}/{new_batch_id()}"
+    key = ["target_id", "rel_path"]
+    (t.workspace_files.join(merged.where("action = 'write' AND existed").select(*key), key, "left_semi")
+     .dropDuplicates(key).select(*key, F.col("content").alias("backup")).write.parquet(f"{run}/copies.parquet"))
+    merged.where(F.col("content").isNotNull()).select(*key, "action", "content").write.parquet(f"{run}/workspace_files.parquet")
+    refused.write.parquet(f"{run}/refused.parquet")
+    read = spark.read.parquet
+    return (merged.where("action != 'keep'").join(read(f"{run}/copies.parquet"), key, "left")
+            .select(*key, F.col("action").alias("outcome"), "backup")
+            .unionByName(read(f"{run}/refused.parquet").select(*key, F.lit("refused").alias("outcome"), F.lit(None).cast("string").alias("backup"))))
+
+
+def template_upgrade(spark: SparkSession, files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Upgrade installed ``files`` (target_id, rel_path, and the versions base,
+    own and new) and keep the users' edits.
+
+    In a folder of this run, named by time, it writes the upgraded files and the
+    table ``conflicts`` with both versions of the lines in question."""
+    run = f"{(out_dir or work_dir(spark, 'upgrade')).rstrip('/')}/{new_batch_id()}"
+    upgrade_files(files).select("target_id", "rel_path", "result.*").write.parquet(f"{run}/files.parquet")
+    done = spark.read.parquet(f"{run}/files.parquet")
+    done.select("target_id", "rel_path", F.inline("conflicts")).write.parquet(f"{run}/conflicts.parquet")
+    return done.withColumn("conflicts", F.size("conflicts").cast("bigint"))
+
+
 def install_skills(spark: SparkSession, base_dir: str, skills: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Install each agent's ``skills`` with the shared rules they declare, merged
     into every target's workspace under its policies.
