@@ -124,17 +124,19 @@ def parse_arc(archives: DataFrame, name: str = "path", content: str = "content")
     return archives.select(F.col(name), F.col(content)).mapInArrow(run, _RECORD_DDL)
 
 
-def convert_arc(archives: DataFrame, name: str = "path", content: str = "content", min_revisit_bytes: int = 1000) -> DataFrame:
+def convert_arc(archives: DataFrame, name: str = "path", content: str = "content", min_revisit_bytes: int = 1000,
+                order: Column | None = None) -> DataFrame:
     """``(record)``: the WARC records of ARC archives, each as its bytes.
 
     Of responses with equal payloads of at least ``min_revisit_bytes`` bytes,
     the earliest is written in full and the others as revisits that refer to
-    it.  Which one that is, is decided from digests; a payload travels once.
+    it.  ``order``, an expression over the columns of :func:`parse_arc`, puts
+    another one first: that with the smallest value, then the earliest.  Which one that is, is decided from digests; a payload travels once.
     """
     records = parse_arc(archives, name, content)
     large = (F.col("type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)
     first = (records.where(large).groupBy("digest")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("date", "record_id", "uri")).alias("first"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct((F.lit(0) if order is None else order).alias("order"), "date", "record_id", "uri")).alias("first"))
              .where("n > 1").select(F.col("digest").alias("_digest"), "first"))
     joined = records.join(first, large & (F.col("digest") == F.col("_digest")), "left")
     again = F.col("first").isNotNull() & (F.col("first.record_id") != F.col("record_id"))

@@ -118,7 +118,7 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def _tables(benchmark: DataFrame, item_id: str, text: str, window: int, most: int) -> Iterator[WindowTable]:
     """Tables of at most about ``most`` words each that hold every item."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).cast("binary").alias("text")).where("text IS NOT NULL")
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).cast("binary").alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
     octets = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + octets // (2 * most)  # a word and the gap after it take two bytes at least
     for part in range(parts):

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.llm.columns import SPACE_CHARS, ascii_lower
+from hallscope.llm.columns import SPACE_CHARS, ascii_lower, matched, unused
 
 #: Slices that the rows of one line are dealt over in the first pass.
 SLICES = 64
@@ -73,14 +73,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     columns of that name).  A null text counts as one empty line and stays
     null unless lines go.
     """
-    marks = keep_bitmaps(docs, doc_id, text, min_chars).select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("keep").alias("_keep"))
-    whole = docs.withColumn("_of", F.xxhash64(text))
-    joined = whole.join(marks, whole[doc_id].eqNullSafe(marks["_id"]) & (whole["_of"] == marks["_version"]), "left")
+    bits, left = unused(docs, "bits", "left")
+    joined = (matched(docs, keep_bitmaps(docs, doc_id, text, min_chars), doc_id, text)
+              .select("row.*", F.col("found.keep").alias(bits)))
     kept = F.filter(text_lines(F.col(text)), lambda _, i: F.coalesce(
-        F.getbit(F.get("_keep", F.floor(i / 64).cast("int")), i % 64) == 1, F.lit(True)))
-    return (joined.withColumn("_kept", F.when(F.col("_keep").isNotNull(), kept))
+        F.getbit(F.get(bits, F.floor(i / 64).cast("int")), i % 64) == 1, F.lit(True)))
+    return (joined.withColumn(left, F.when(F.col(bits).isNotNull(), kept))
             .withColumn("n_lines", F.size(text_lines(F.col(text))).cast("bigint"))
-            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("bigint"))
-            .withColumn(text, F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text)))
-            .drop("_of", "_id", "_version", "_keep", "_kept"))
+            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size(left), F.lit(0)).cast("bigint"))
+            .withColumn(text, F.when(F.col(left).isNotNull(), F.array_join(left, "\n")).otherwise(F.col(text)))
+            .drop(bits, left))

@@ -18,6 +18,7 @@ nothing inside is lost.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -44,6 +45,10 @@ SKIPPED_NAMES = re.compile(
 CLOSED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|toolbar|related|recommended|aside|comments?|"
     r"comment-?list|disqus|replies|respond)(?:$|[\s_-])|(?:^|\s)sidebar(?:$|\s)", re.I)
+#: Words that may stand beside those in the name of a part within an article; with any other word, as in
+#: ``share-price`` or ``related-work``, the name is about the article's own subject.
+PART_WORDS = frozenset("""area articles bar block bottom box button buttons container content form icons inner item items left link
+links list main module outer panel post posts right section slot text title top unit wrap wrapper""".split())
 #: Names that tell what an element holds, not what it is.
 _HOLDS = re.compile(r"(?:^|(?<=\s))(?:has|with|no)-\S+", re.I)
 ARTICLE = frozenset(("article", "main"))
@@ -55,6 +60,21 @@ _CLOSED_BY = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
 
 
+def _names_part(value: str) -> bool:
+    """Whether a class or id inside an article names a part beside it."""
+    names = [re.split("[-_]+", name.lower().strip("-_")) for name in value.split()]
+    return any(any(map(SKIPPED_NAMES.search, words)) and all(w in PART_WORDS or w.isdigit() or SKIPPED_NAMES.search(w) for w in words)
+               for words in names)
+
+
+class _Inside(NamedTuple):
+    """What a place in the page stands in."""
+
+    block: str  # the nearest block element
+    container: int  # number of the nearest block that is no running text
+    around: int  # and of the next one
+
+
 class _Line(NamedTuple):
     text: str
     tags: int
@@ -82,7 +102,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.open: list[str] = []
-        self.numbers: list[int] = []  # of the open elements
+        self.inside = [_Inside("", -1, -1)]  # the page, then each open element
+        self.times: Counter[str] = Counter()  # how often each tag is open
         self.elements = 0
         self.parts = [_Part(-1)]
 
@@ -90,12 +111,10 @@ class _Lines(HTMLParser):
         part = self.parts[-1]
         text = " ".join("".join(part.text).split())
         if text:
-            blocks = [k for k, tag in enumerate(self.open) if tag in BLOCK]
-            own = self.open[blocks[-1]] if blocks else ""
-            holders = [-1, -1, *(self.numbers[k] for k in blocks if self.open[k] not in PROSE)]
+            own, container, around = self.inside[-1]
             prose = own in HEADINGS or own == "p" or own in PROSE and 2 * part.linked < len(text)
-            self.lines.append(_Line(text, part.tags, part.in_article, part.beside, prose, holders[-1],
-                                    holders[-1 if own in PROSE else -2]))
+            self.lines.append(_Line(text, part.tags, part.in_article, part.beside, prose, container,
+                                    container if own in PROSE else around))
             part.tags = 0
         part.text, part.linked = [], 0
 
@@ -103,7 +122,8 @@ class _Lines(HTMLParser):
         while self.parts[-1].depth >= depth:
             self.end_line()
             self.parts.pop()
-        del self.open[depth:], self.numbers[depth:]
+        self.times.subtract(self.open[depth:])
+        del self.open[depth:], self.inside[depth + 1:]
 
     def _part(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Part | None:
         """The part that this element begins, if any."""
@@ -122,7 +142,8 @@ class _Lines(HTMLParser):
                 return closed
             if role == "form":
                 beside = True
-            if name in ("class", "id") and value and SKIPPED_NAMES.search(value):
+            if name in ("class", "id") and value and SKIPPED_NAMES.search(value) and not (
+                    around.in_article and (tag in HEADINGS or not _names_part(value))):
                 if CLOSED_NAMES.search(_HOLDS.sub("", value)):
                     return closed
                 beside = True
@@ -149,7 +170,11 @@ class _Lines(HTMLParser):
         if not part.closed and (inner := self._part(tag, attrs)):
             self.parts.append(inner)
         self.open.append(tag)
-        self.numbers.append(self.elements)
+        self.times[tag] += 1
+        around = self.inside[-1]
+        if tag in BLOCK:
+            around = _Inside(tag, *(around[1:] if tag in PROSE else (self.elements, around.container)))
+        self.inside.append(around)
         self.elements += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -158,10 +183,11 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] == tag:
-                self._pop_to(depth)
-                return
+        if self.times[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth] != tag:
+                depth -= 1
+            self._pop_to(depth)
 
     def handle_data(self, data: str) -> None:
         part = self.parts[-1]

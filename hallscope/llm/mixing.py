@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.llm.columns import word_count
+from hallscope.llm.columns import matched, word_count
 
 WEIGHTS = (3, 1, 2)
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -160,8 +160,5 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     documents, schedule = mix_sources(docs, doc_id, text, source, **options)
     pieces = (schedule.groupBy("row").agg(F.sum("n_words").alias("taken"), F.array_sort(
         F.collect_list(F.struct("slot", "first_word", "n_words"))).alias("pieces")))
-    plan = (documents.join(pieces, "row").groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
-            .agg(F.max(F.struct("taken", "pieces")).alias("_mix")))
-    whole = docs.drop("taken", "pieces").withColumn("_of", F.xxhash64(text))
-    return (whole.join(plan, whole[doc_id].eqNullSafe(plan["_id"]) & (whole["_of"] == plan["_version"]))
-            .select(*[whole[c] for c in whole.columns if c != "_of"], "_mix.taken", "_mix.pieces"))
+    plan = documents.join(pieces, "row").groupBy("id", "version").agg(F.max(F.struct("taken", "pieces")).alias("mix"))
+    return matched(docs.drop("taken", "pieces"), plan, doc_id, text, "inner").select("row.*", "found.mix.taken", "found.mix.pieces")

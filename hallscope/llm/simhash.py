@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.llm.batches import text_steps
+from hallscope.llm.columns import matched
 from hallscope.llm.components import connected_components
 
 BITS = 64
@@ -233,7 +234,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     groups = near_duplicate_groups(docs, doc_id, text, **options)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "version")).alias("first"))
-    keep = first.select(F.col("first.id").alias("_id"), F.col("first.version").alias("_version"))
-    whole = docs.withColumn("_of", F.xxhash64(text))
-    return (whole.join(keep, whole[doc_id].eqNullSafe(keep["_id"]) & (whole["_of"] == keep["_version"]), "left_semi")
-            .dropDuplicates([doc_id, "_of"]).drop("_of"))
+    keep = first.select("first.id", "first.version")
+    return matched(docs, keep, doc_id, text, "inner").dropDuplicates(["found"]).select("row.*")

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import corpus_pipeline
 from hallscope.llm.archives import arc_records, convert_arc, read_warc, warc_records, write_warc
@@ -182,3 +183,31 @@ def test_pipeline(spark, tmp_path):
     got = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert got and got <= {r[0] for r in rows}
     assert 5 not in got  # the benchmark's text
+
+
+def test_names_about_the_subject_stay():
+    page = """<article><h2 id="side-effects">A</h2><section id="related-work">B</section><h2 id="search-results">C</h2>
+              <p class="share-price">D</p><div class="share-buttons">no</div><div class="ad">no</div><div id="ad-slot-1">no</div><p>E</p></article>"""
+    assert main_text(page).split() == list("ABCDE")
+
+
+def test_deep_pages_are_read_in_one_pass():
+    began = time.monotonic()
+    assert main_text("<article>" + "<div>" * 80_000 + "text" + "</b>" * 80_000) == "text"
+    assert time.monotonic() - began < 60
+
+
+def test_items_without_id_are_never_found(spark):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three"), ("b", "two three"), (None, "four")], "item_id string, text string")
+    assert find_contamination(docs, items).first().hits["items"] == ["b"]
+
+
+def test_page_operators_take_empty_tables(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    docs = spark.createDataFrame([], SCHEMA)
+    items = spark.createDataFrame([], "item_id string, text string")
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    archives = spark.createDataFrame([], "path string, content binary")
+    assert extract_main_text(pages).count() == find_contamination(docs, items).count() == convert_arc(archives).count() == 0
+    assert judge_urls(pages.select("page_id", "url"), rules, page_aliases(pages)).count() == 0

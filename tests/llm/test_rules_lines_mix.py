@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hallscope.llm.lines import drop_repeated_lines
 from hallscope.llm.mixing import mix_sources, mixed_documents, taken_words
 from hallscope.llm.quality import Rule, judge_quality
+from hallscope.llm.simhash import drop_near_duplicates
 
 from .rows import SCHEMA, odd_documents
 
@@ -112,3 +114,13 @@ def test_mixed_documents_name_their_pieces(docs):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert judge_quality(none).count() == drop_repeated_lines(none).count() == taken_words(*mix_sources(none)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    """Names that the operators once used themselves are the user's."""
+    names = ("_id", "_of", "_version", "_keep", "id", "version", "row", "found", "bits", "left")
+    docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for out in (drop_repeated_lines(docs), drop_near_duplicates(docs), mixed_documents(docs)):
+        assert out.columns[:len(docs.columns)] == docs.columns
+        rows = out.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
