@@ -26,9 +26,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds."""
-    fewer = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return fewer.select(*docs.columns)
+    """Documents without the lines that an earlier document holds.
+
+    What is left of a document that loses lines is judged again, so that a copy
+    does not stay as its few short lines."""
+    fewer = judge_quality(drop_repeated_lines(docs)).where("n_dropped = 0 OR quality.kept")
+    return fewer.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
