@@ -42,7 +42,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Stretches that hold whole words: words never cross the change from white space to other characters.
 _STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Entries that each memory of a worker holds at most (some 200 bytes each), and the longest text remembered.
-REMEMBERED, REMEMBERED_CHARS = 1 << 19, 40
+REMEMBERED, REMEMBERED_CHARS = 1 << 17, 40
 #: Bytes ahead by which the fitting arcs are remembered.
 AHEAD = 5
 
