@@ -24,21 +24,29 @@ write proportional to the days it changes, not to the store.
 grows, each time in a folder of its own, and then names them in the small
 ``snapshots`` table.  Stores opened later start from the newest snapshot and
 read only the batches after it.
+
+Restoring a backup deletes nothing either.  One row in the small ``restores``
+table says which batch counts as the last, and readers pass over everything
+between it and the restore (:func:`live_spans`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hallscope.operators.extract import UNIT_FIELDS
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
+from hallscope.operators.sizing import broadcast_if_small
 from hallscope.sources.tables import SCHEMAS
 
 _U = {f.name: f.dataType for f in SCHEMAS["unit_details"].fields}
@@ -55,6 +63,9 @@ DAY_SCHEMA = T.StructType(
 BACKUPS_KEPT = 5
 BACKUP_SCHEMA = "backup_id string, last_batch string"
 SNAPSHOT_SCHEMA = "snapshot_id string, last_batch string"
+RESTORE_SCHEMA = "restore_id string, last_batch string"
+#: Sorts after every batch id.
+LATEST = "~"
 QUARANTINE_SCHEMA = "page_id bigint, hall_id bigint, listed_date string, reason string, batch_id string"
 
 
@@ -70,6 +81,20 @@ def new_batch_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def live_spans(restores: list[tuple[str, str]], until: str = LATEST) -> list[tuple[str, str]]:
+    """First and last id of each stretch of batches that counts at ``until``.
+
+    ``restores`` holds the id of each restore and the last batch it went back
+    to.  The newest one leads back to that batch, past every restore in
+    between, and from there the next older one does the same."""
+    spans = []
+    for restore_id, last_batch in sorted(restores, reverse=True):
+        if restore_id <= until:
+            spans.append((restore_id, until))
+            until = last_batch
+    return [*spans, ("", until)]
+
+
 def quarantine(spark: SparkSession, rejects: DataFrame, path: str, batch_id: str) -> DataFrame:
     """Add rejected pages that are not in quarantine yet; return the whole quarantine table."""
     key = ["page_id", "hall_id", "listed_date", "reason"]
@@ -96,13 +121,15 @@ class DayStore:
         self.base_units = base_units
         self.store_dir = store_dir.rstrip("/")
         self.days_path = f"{self.store_dir}/hall_days"
-        self.since, self.as_of = "", as_of
+        self.given = base_summaries, base_units
+        self.since = ""
+        restores = f"{self.store_dir}/restores"
+        done = spark.read.schema(RESTORE_SCHEMA).parquet(restores).collect() if path_exists(spark, restores) else []
+        self.spans = live_spans([tuple(r) for r in done], LATEST if as_of is None else as_of)
         snapshots = f"{self.store_dir}/snapshots"
         if path_exists(spark, snapshots):
-            usable = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots)
-            if as_of is not None:
-                usable = usable.where(F.col("last_batch") <= as_of)
-            newest = usable.orderBy(F.desc("snapshot_id")).first()
+            usable = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots).where(self.is_live("last_batch"))
+            newest = usable.orderBy(F.desc("last_batch"), F.desc("snapshot_id")).first()
             if newest:
                 self.since = newest["last_batch"]
                 self.base_summaries, self.base_units = [
@@ -114,13 +141,20 @@ class DayStore:
                 for name in ("daily_summaries", "unit_details")}
 
     # ------------------------------------------------------------ reading
-    def versions(self) -> DataFrame:
-        """Day versions appended after the base (empty when nothing was appended)."""
+    def is_live(self, batch_id: str) -> Column:
+        """Whether the batch named in that column counts in this view of the store."""
+        return reduce(or_, [F.col(batch_id).between(*span) for span in self.spans])
+
+    def all_versions(self) -> DataFrame:
+        """Every day version ever written, undone ones included."""
         if path_exists(self.spark, self.days_path):
-            v = self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path).where(F.col("batch_id") > self.since)
-            return v if self.as_of is None else v.where(F.col("batch_id") <= self.as_of)
+            return self.spark.read.schema(DAY_SCHEMA).parquet(self.days_path)
         return self.spark.createDataFrame([], DAY_SCHEMA)
 
+    def versions(self) -> DataFrame:
+        """Day versions appended after the base (empty when nothing was appended)."""
+        return self.all_versions().where((F.col("batch_id") > self.since) & self.is_live("batch_id"))
+
     def latest_versions(self, last_batch: str | None = None) -> DataFrame:
         """The newest appended version of each touched hall-day (up to a batch, if given)."""
         v = self.versions()
@@ -183,6 +217,13 @@ class DayStore:
         kept = self.spark.read.schema(BACKUP_SCHEMA).parquet(f"{self.store_dir}/backups")
         return kept.orderBy(F.desc("backup_id")).limit(BACKUPS_KEPT)
 
+    def restore(self, last_batch: str) -> None:
+        """Go back to the restore point with that ``last_batch``; stores opened
+        later see what it holds.  The undone batches stay, so that a restore
+        can be undone like any other change."""
+        (self.spark.createDataFrame([(new_batch_id(), last_batch)], RESTORE_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.store_dir}/restores"))
+
     # ------------------------------------------------------------ writing
     def write(self, day_versions: DataFrame) -> str:
         """Write day versions as one new batch (one job, one commit)."""
@@ -210,6 +251,40 @@ class DayStore:
         return self.write(tomb)
 
 
+#: What makes two unit rows of a day the same row.
+UNIT_IDENTITY = ("machine_name", "unit_number", "games", "difference", "bb_count", "rb_count")
+
+
+def day_differences(before: DayStore, after: DayStore) -> DataFrame:
+    """Hall-days that two views of one store do not share, with ``change`` (added,
+    removed or changed), total difference and number of unit rows in each.
+
+    Days are equal if their figures are, and their unit rows up to order and
+    ids; repeated rows count as often as they occur.  Only days of batches that
+    count in one view alone are compared, so the work follows what changed."""
+    day = ["hall_id", "date"]
+    apart = before.all_versions().where(before.is_live("batch_id") != after.is_live("batch_id"))
+    touched = broadcast_if_small(apart.select(*day).distinct().checkpoint())
+
+    def both(read: Callable[[DayStore], DataFrame], columns: Iterable[str]) -> DataFrame:
+        """Equal rows as one, with how often each view holds them."""
+        old, new = [read(store).join(touched, day, "left_semi").select(*columns, F.lit(n).alias("_new"))
+                    for n, store in enumerate((before, after))]
+        return old.unionByName(new).groupBy(*columns).agg(
+            F.count_if(F.col("_new") == 0).alias("_before"), F.count_if(F.col("_new") == 1).alias("_after"))
+
+    differs = F.max(F.col("_before") != F.col("_after"))
+    figures = both(DayStore.summaries, DAY_COLUMNS).groupBy(*day).agg(
+        differs.alias("_figures"), F.sum("_before").alias("_was"), F.sum("_after").alias("_is"),
+        *[F.min(F.when(F.col(f"_{side}") > 0, F.col("total_difference"))).alias(f"total_{side}") for side in ("before", "after")])
+    units = both(DayStore.units, (*day, *UNIT_IDENTITY)).groupBy(*day).agg(
+        differs.alias("_units"), *[F.sum(f"_{side}").alias(f"units_{side}") for side in ("before", "after")])
+    change = F.when(F.col("_was") == 0, "added").when(F.col("_is") == 0, "removed").otherwise("changed")
+    return (figures.join(units, day, "left").where(F.col("_figures") | F.coalesce("_units", F.lit(False)))
+            .select(*day, change.alias("change"), "total_before", "total_after",
+                    *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("units_before", "units_after")]))
+
+
 def compact(store: DayStore) -> tuple[str, str]:
     """Write the current store as new flat ``daily_summaries`` and
     ``unit_details`` tables, make them the store's base for later readers

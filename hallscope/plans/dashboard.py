@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.display import int_text, percent_text, signed_int_text
 from hallscope.operators import profiles as P
-from hallscope.operators.forecast import forecast_wins
+from hallscope.operators.forecast import forecast_days, forecast_wins
 from hallscope.operators.levels import difference_percentiles as merge_percentiles
 from hallscope.operators.levels import difference_sketches
 from hallscope.operators.levels import level_shifts as find_level_shifts
@@ -611,6 +611,11 @@ def win_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_wins(t.daily_summaries, t.unit_details)
 
 
+def day_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to expect of each of a hall's last 30 days, best first, learned from the days before them."""
+    return forecast_days(Tables(spark, base_dir).daily_summaries)
+
+
 def _unit_days(t: Tables) -> DataFrame:
     return P.units_with_day(t.daily_summaries, t.unit_details).select("hall_id", "date", "machine_name", "difference")
 

@@ -26,7 +26,7 @@ from hallscope.operators import listing as L
 from hallscope.operators.ids import consecutive_ids
 from hallscope.operators.profiles import DAY_COLUMNS
 from hallscope.operators.sizing import broadcast_if_small
-from hallscope.operators.store import DayStore, compact, new_batch_id, path_exists, quarantine
+from hallscope.operators.store import UNIT_IDENTITY, DayStore, compact, day_differences, new_batch_id, path_exists, quarantine
 from hallscope.plans.dashboard import write_dashboards
 from hallscope.session import work_dir
 from hallscope.sources.tables import ADDED_UNIT_COLUMNS, SCHEMAS, Tables
@@ -39,7 +39,7 @@ def _open(spark: SparkSession, base_dir: str | Tables, store_dir: str | None, na
 
 def _reopen(store: DayStore) -> DayStore:
     """A new view of the same store, listing its files again."""
-    return DayStore(store.spark, store.base_summaries, store.base_units, store.store_dir)
+    return DayStore(store.spark, *store.given, store.store_dir)
 
 
 # ------------------------------------------------------------------ collect
@@ -255,10 +255,6 @@ def refresh_date(spark: SparkSession, base_dir: str, store_dir: str | None = Non
                       F.coalesce("_units", F.lit(0).cast("bigint")).alias("units"))
 
 
-#: What makes two unit rows of a day the same row.
-UNIT_IDENTITY = ("machine_name", "unit_number", "games", "difference", "bb_count", "rb_count")
-
-
 def page_corrections(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """What a refresh would change: per stored day with a storable landed page,
     the page's figures minus the stored ones, and how many unit rows only the
@@ -287,6 +283,24 @@ def page_corrections(spark: SparkSession, base_dir: str, store_dir: str | None =
         *[F.coalesce(c, zero).alias(c) for c in ("units_removed", "units_added")])
 
 
+# ----------------------------------------------------------------- restore
+
+def restore_backup(spark: SparkSession, base_dir: str, store_dir: str, backup_id: str | None = None) -> DataFrame:
+    """Restore the store from one of its restore points, by default the newest,
+    and list every hall-day that was not as it is there.
+
+    Days come back with their units and the ids they had."""
+    t, store = _open(spark, base_dir, store_dir, "restore")
+    points = store.backups()
+    point = (points if backup_id is None else points.where(F.col("backup_id") == backup_id)).first()
+    if point is None:
+        raise ValueError(f"no such restore point: {backup_id}")
+    kept = DayStore(spark, t.daily_summaries, t.unit_details, store_dir, as_of=point["last_batch"])
+    undone = day_differences(kept, store).checkpoint()
+    store.restore(point["last_batch"])
+    return undone
+
+
 # ------------------------------------------------------------- nightly run
 
 def registered_run(t: Tables, store_dir: str) -> dict:
