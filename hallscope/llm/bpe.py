@@ -22,9 +22,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +41,29 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Stretches that hold whole words: words never cross the change from white space to other characters.
 _STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Entries that each memory of a worker holds at most (some 200 bytes each), and the longest text remembered.
-REMEMBERED, REMEMBERED_CHARS = 1 << 17, 40
+#: Words, arcs and fitting arcs that a worker keeps, up to twice as many (some 160, 100 and 170 bytes each).
+WORDS_KEPT, ARCS_KEPT, FITTING_KEPT = 1 << 18, 1 << 17, 1 << 16
+#: Longest text remembered.
+REMEMBERED_CHARS = 40
 #: Bytes ahead by which the fitting arcs are remembered.
 AHEAD = 5
 
 
 class Memory(dict):
-    """Results of a function by argument, except for long texts; starts anew when full."""
+    """Results of a function by argument, except for long texts.
 
-    def __init__(self, make: Callable):
-        self.make = make
+    After every ``size`` results, those not asked for since the last time go."""
+
+    def __init__(self, make: Callable, size: int):
+        self.make, self.size, self.before = make, size, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.size:
+                self.before = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -95,10 +102,10 @@ class Automaton:
         self.born = {self.number[bytes([b])]: 0 for b in range(256)}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
-        #: Every beginning of a token, with the token if it is one.
-        self.begins: dict[bytes, int | None] = {bytes([b]): self.number[bytes([b])] for b in range(256)}
-        self.leads = Memory(lambda pair: self._leads(*pair))
-        self.near = Memory(self._fitting)
+        #: Every beginning of a token, with the token and its length if it is one.
+        self.begins: dict[bytes, tuple[int, int] | None] = {bytes([b]): (self.number[bytes([b])], 1) for b in range(256)}
+        self.leads = Memory(lambda pair: self._leads(*pair), ARCS_KEPT)
+        self.near = Memory(self._fitting, FITTING_KEPT)
         for time, merge in enumerate(model["merges"], 1):
             left, right = map(spelled, merge.split(" ") if isinstance(merge, str) else merge)
             self._add_gadget(time, left, right)
@@ -113,7 +120,7 @@ class Automaton:
             self.parts[token] = a, b
             for end in range(1, len(left + right)):
                 self.begins.setdefault((left + right)[:end], None)
-            self.begins[left + right] = token
+            self.begins[left + right] = token, len(left + right)
 
     def _leads(self, a: int, b: int, before: int = 1 << 62) -> bool:
         """Whether an arc leads from ``a`` to ``b``, as far as gadgets from before that time tell."""
@@ -126,16 +133,14 @@ class Automaton:
                 before, b = self.born[b] + 1, self.parts[b][0]
         return False
 
-    def _fitting(self, ahead: bytes) -> list[tuple[int, int]]:
+    def _fitting(self, ahead: bytes) -> tuple[tuple[int, int], ...]:
         """``(token, length)`` of each token that ``ahead`` begins with, the longest first."""
         found = []
         for length in range(1, len(ahead) + 1):
-            token = self.begins.get(ahead[:length], -1)
-            if token == -1:
+            if ahead[:length] not in self.begins:
                 break
-            if token is not None:
-                found.append((token, length))
-        return found[::-1]
+            found.append(self.begins[ahead[:length]])
+        return tuple(filter(None, reversed(found)))
 
     def encode_word(self, word: bytes) -> list[int]:
         """The only path that spells ``word``.
@@ -162,32 +167,32 @@ class Automaton:
                 start = starts.pop()
         return path
 
-    def encoder(self) -> Callable[[str], list[int]]:
-        """Function from a text to its token numbers."""
-        def several(stretch: str) -> list[int]:
+    def encoder(self) -> Callable[[str], bytes]:
+        """Function from a text to its token numbers, as the bytes of 32-bit integers."""
+        def several(stretch: str) -> bytes:
             one = stretch.isalpha() or stretch[0] == " " and stretch[1:].isalpha()
             words = [stretch] if one else WORD.findall(stretch)
-            return self.encode_word(stretch.encode()) if len(words) == 1 else [t for w in words for t in known[w]]
+            return array("i", self.encode_word(stretch.encode())).tobytes() if len(words) == 1 else b"".join([known[w] for w in words])
 
-        def plain(text: str) -> list[int]:
-            return list(chain.from_iterable(map(known.__getitem__, _STRETCH.findall(text))))
+        def plain(text: str) -> bytes:
+            return b"".join(map(known.__getitem__, _STRETCH.findall(text)))
 
-        known = Memory(several)
+        known = Memory(several, WORDS_KEPT)
         if not self.special:
             return plain
         marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
-        def encode(text: str) -> list[int]:
+        def encode(text: str) -> bytes:
             pieces = marks.split(text)
             if len(pieces) == 1:
                 return plain(text)
-            return [t for k, piece in enumerate(pieces) for t in ([self.special[piece]] if k % 2 else plain(piece))]
+            return b"".join([array("i", [self.special[piece]]).tobytes() if k % 2 else plain(piece) for k, piece in enumerate(pieces)])
 
         return encode
 
 
 @lru_cache(1)
-def _compiled(tokenizer: str) -> tuple[Automaton, Callable[[str], list[int]]]:
+def _compiled(tokenizer: str) -> tuple[Automaton, Callable[[str], bytes]]:
     """The automaton and its encoder, built once in each worker."""
     automaton = Automaton(tokenizer)
     return automaton, automaton.encoder()
@@ -231,8 +236,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", name: str
         encode = _compiled(shared.value)[1]
         for _, step in text_steps(texts):
             found = [encode(t or "") for t in step]
-            ends = np.cumsum([0, *map(len, found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return _with_column(docs, text, name, "array<int>", convert)
 

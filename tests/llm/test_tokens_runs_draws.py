@@ -10,6 +10,7 @@ import re
 from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +39,7 @@ def untidy(n: int, length: int = 60) -> list[str]:
 def test_automaton_spells_what_merging_gives(library):
     encode = Automaton(tokenizer_text()).encoder()
     texts = untidy(3000) + ["a" * 5000, " " * 5000, "漢字" * 3000, "-" * 4000]
-    assert [encode(t) for t in texts] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(encode(t), np.int32).tolist() for t in texts] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_merges_in_an_automaton_of_few_tokens():
