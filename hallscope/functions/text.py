@@ -89,17 +89,18 @@ def clean_int(c: Column | str) -> Column:
     optional '-' and digits, else 0.  Values that do not fit in 64 bits give
     null so that callers can reject them instead of storing a wrong number.
     """
-    s = F.coalesce(_col(c), F.lit(""))
-    s = F.translate(s, _MINUS_LOOKALIKES, "--")
-    s = ascii_digits(s)
+    text = F.coalesce(_col(c), F.lit(""))
+    # most cells are plain ASCII numbers, which need neither the digit table nor a pattern
+    plain = F.translate(text, _MINUS_LOOKALIKES + "+,.", "--").try_cast("bigint")
+    s = F.translate(text, _MINUS_LOOKALIKES + _NON_ASCII_DIGITS, "--" + _ASCII_EQUIVALENTS)
     s = F.regexp_replace(s, r"[^0-9-]", "")
-    return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.coalesce(plain, F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 
 
 def last_digit(c: Column | str) -> Column:
     """Last character of a text as its digit value (any script), else 0."""
-    last = ascii_digits(F.substring(_col(c), -1, 1))
-    return F.when(last.rlike(r"^[0-9]$"), last.cast("int")).otherwise(F.lit(0))
+    last = F.substring(_col(c), -1, 1)
+    return F.coalesce(last.try_cast("int"), ascii_digits(last).try_cast("int"), F.lit(0))
 
 
 def is_blank(c: Column | str) -> Column:

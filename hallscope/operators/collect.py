@@ -62,7 +62,7 @@ def candidate_pages(parsed: DataFrame, cands: DataFrame) -> DataFrame:
 def reject_large_numbers(parsed: DataFrame) -> DataFrame:
     """Pages with a number that the stored tables cannot hold get the reason
     ``number_too_large``."""
-    return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(X.has_lost_number(parsed), "number_too_large")))
+    return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(X.has_lost_number(), "number_too_large")))
 
 
 def rank_pages(cand_pages: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import weekday_label
-from hallscope.functions.text import (SPACE_CHARS, SPACE_CLASS, ascii_digits, clean_int, decode_entities,
-                                      element_text, is_blank, last_digit)
+from hallscope.functions.text import ascii_digits, clean_int, element_text, is_blank, last_digit
 from hallscope.operators.sizing import broadcast_if_small
 
 # ------------------------------------------------------------------ patterns
@@ -60,7 +59,8 @@ TBODY_RE = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
 TR_RE = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 TH_RE = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 TD_RE = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
-CELL_RE = r"(?is)<t([dh])\b[^>]*>(.*?)</t\1\s*>"
+ROW_OPEN_RE = r"(?i)<tr\b[^>]*>"
+BODY_CELL_RE = r"(?i)<t[dh]\b[^>]*>([^<]*+(?:<(?!/?t[dh]\b)[^<]*+)*+)"
 # A date anywhere in the title: four digits, '/' or '-', two digits, '/' or '-', two digits.
 TITLE_DATE_RE = r"([0-9]{4})[/-]([0-9]{2})[/-]([0-9]{2})"
 # Win-rate cell: 'P%(W/U)' or just 'P%'.
@@ -93,6 +93,7 @@ OPTIONAL_HEADERS = {
     "bb_probability": "BB確率",
     "rb_probability": "RB確率",
 }
+UNIT_HEADERS = REQUIRED_HEADERS | OPTIONAL_HEADERS
 #: Summary-table headers.
 SUMMARY_HEADERS = {
     "total_difference": "総差枚",
@@ -109,7 +110,7 @@ REJECT_REASONS = ("no_title_date", "no_summary_table", "no_detail_table", "no_th
 # ------------------------------------------------------------------ helpers
 
 def without_comments(html: Column) -> Column:
-    return F.regexp_replace(html, COMMENT_RE, "")
+    return F.when(F.contains(html, F.lit("<!--")), F.regexp_replace(html, COMMENT_RE, "")).otherwise(html)
 
 
 def _match(html: Column, pattern: str) -> Column:
@@ -120,8 +121,7 @@ def _match(html: Column, pattern: str) -> Column:
 
 def _found(html: Column, pattern: str) -> Column:
     """Group 1 of the first match, or null when the pattern does not occur."""
-    m = _match(html, pattern)
-    return F.when(m.isNotNull(), F.regexp_extract(m, pattern, 1))
+    return F.regexp_extract(_match(html, pattern), pattern, 1)
 
 
 def _href(attributes: Column) -> Column:
@@ -144,39 +144,22 @@ def _last_value(keys: Column, values: Column, key: str) -> Column:
     return F.when(from_end > 0, F.try_element_at(values, (n - from_end + 1).cast("int")))
 
 
-def _first_index(headers: Column, name: str) -> Column:
-    """0-based index of the first header equal to ``name``; -1 if absent."""
-    return (F.array_position(headers, F.lit(name)) - 1).cast("int")
+def _places(headers: Column) -> Column:
+    """0-based index of the first header equal to each name of ``UNIT_HEADERS``; -1 if absent."""
+    return F.transform(F.array(*map(F.lit, UNIT_HEADERS.values())), lambda name: (F.array_position(headers, name) - 1).cast("int"))
 
 
-def _cell(cells: Column, idx: Column) -> Column:
-    return F.when(idx >= 0, F.try_element_at(cells, idx + 1))
-
-
-# Control characters that mark row starts, cell starts and cell ends while a
-# table body is flattened into one string (they do not occur in page text).
-_ROW, _CELL, _END = "\u0001", "\u0002", "\u0003"
+def _cell(cells: Column, name: str) -> Column:
+    """The cell below the header of output column ``name``; null without one."""
+    return F.get(cells, F.get("places", F.lit(list(UNIT_HEADERS).index(name))))
 
 
 def table_cells(body: Column) -> Column:
     """Cell texts of every ``tr`` of a table body, as ``array<array<string>>``.
 
-    Equivalent to taking each ``<tr>`` and each ``<td>``/``<th>`` in it and
-    reading the element text, but done with a few passes over the whole body
-    string (mark rows and cells, drop other tags and text outside cells,
-    decode entities, strip white space next to the marks) and one ``split``
-    per row, instead of several regular expressions per cell."""
-    ws = SPACE_CLASS
-    s = F.regexp_replace(body, r"(?is)<tr\b[^>]*>", _ROW)
-    s = F.regexp_replace(s, r"(?is)<t[dh]\b[^>]*>", _CELL)
-    s = F.regexp_replace(s, r"(?is)</t[dh]\s*>", _END)
-    s = F.regexp_replace(s, r"<[^>]*>", "")
-    s = decode_entities(s)
-    s = F.regexp_replace(s, f"{_END}[^{_ROW}{_CELL}]*", "")
-    s = F.rtrim(F.regexp_replace(s, f"{ws}*([{_ROW}{_CELL}]){ws}*", "$1"), F.lit(SPACE_CHARS))
-    # the piece before the first mark is text outside any row (or cell)
-    rows = F.filter(F.split(s, _ROW), lambda _, i: i > 0)
-    return F.transform(rows, lambda r: F.filter(F.split(r, _CELL), lambda _, i: i > 0))
+    A row or cell reaches to its closing tag or to where the next one starts."""
+    rows = F.filter(F.split(body, ROW_OPEN_RE), lambda _, i: i > 0)  # the first piece is text outside any row
+    return F.transform(rows, lambda r: _texts(r, BODY_CELL_RE))
 
 
 def win_rate_parts(cell: Column) -> Column:
@@ -237,16 +220,21 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
     Output columns: page_id, hall_id, listed_date, url, fetched_at, title,
     page_date, listed, date_mismatch, has_summary, sum_headers, sum_cells,
     win (struct), has_detail, has_thead, has_tbody, headers, rows
-    (array of cell-text arrays), reject_reason.  The HTML is not kept.
+    (array of cell-text arrays), reject_reason, units (:func:`unit_array`).
+    The HTML is not kept.
+
+    What several later columns need is a column of its own first, so that it
+    is computed once a page.
     """
-    html = without_comments(F.col("html"))
-    p = (spread_small_input(pages) if spread else pages).select(
-        "page_id", "hall_id", "listed_date", "url", "fetched_at",
-        element_text(_found(html, TITLE_RE)).alias("title"),
-        _match(html, SUMMARY_TABLE_RE).alias("_summary"),
-        _match(html, DETAIL_TABLE_RE).alias("_detail"),
-    )
+    page = ["page_id", "hall_id", "listed_date", "url", "fetched_at"]
+    p = (spread_small_input(pages) if spread else pages).select(*page, without_comments(F.col("html")).alias("html"))
     p = p.select(
+        *page,
+        _found(F.col("html"), TITLE_RE).alias("_title"),
+        _match(F.col("html"), SUMMARY_TABLE_RE).alias("_summary"),
+        _match(F.col("html"), DETAIL_TABLE_RE).alias("_detail"),
+    )
+    p = p.withColumn("title", element_text("_title")).select(
         "*",
         title_date(F.col("title")).alias("page_date"),
         listed_date(F.col("listed_date")).alias("listed"),
@@ -262,7 +250,7 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
         _texts(F.col("_thead"), TH_RE).alias("headers"),
         table_cells(F.col("_tbody")).alias("rows"),
     )
-    p = p.withColumn("win", win_rate_parts(F.col("win_cell")))
+    p = p.withColumns({"win": win_rate_parts(F.col("win_cell")), "places": _places(F.col("headers"))})
     return p.select(
         "page_id", "hall_id", "listed_date", "url", "fetched_at", "title", "page_date", "listed",
         (F.col("page_date").isNotNull() & F.col("listed").isNotNull()
@@ -272,8 +260,8 @@ def parse_detail_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
         F.col("_detail").isNotNull().alias("has_detail"),
         F.col("_thead").isNotNull().alias("has_thead"),
         F.col("_tbody").isNotNull().alias("has_tbody"),
-        "headers", "rows",
-    ).withColumn("reject_reason", _reject_reason()).transform(_computed_once)
+        "headers", "rows", _reject_reason().alias("reject_reason"), unit_array().alias("units"),
+    ).transform(_computed_once)
 
 
 def _computed_once(parsed: DataFrame) -> DataFrame:
@@ -285,11 +273,9 @@ def _computed_once(parsed: DataFrame) -> DataFrame:
 
 
 def _has_blank_machine_row() -> Column:
-    headers = F.col("headers")
-    m_idx = _first_index(headers, REQUIRED_HEADERS["machine_name"])
     return F.exists(F.col("rows"), lambda cells: (
-        (F.size(cells) >= F.size(headers))
-        & is_blank(_cell(cells, m_idx))))
+        (F.size(cells) >= F.size("headers"))
+        & is_blank(_cell(cells, "machine_name"))))
 
 
 def _reject_reason() -> Column:
@@ -298,10 +284,10 @@ def _reject_reason() -> Column:
     for h in REQUIRED_HEADERS.values():
         missing = missing | ~F.array_contains(headers, F.lit(h))
     return (F.when(F.col("page_date").isNull(), "no_title_date")
-            .when(~F.col("has_summary"), "no_summary_table")
-            .when(~F.col("has_detail"), "no_detail_table")
-            .when(~F.col("has_thead"), "no_thead")
-            .when(~F.col("has_tbody"), "no_tbody")
+            .when(F.col("_summary").isNull(), "no_summary_table")
+            .when(F.col("_detail").isNull(), "no_detail_table")
+            .when(F.col("_thead").isNull(), "no_thead")
+            .when(F.col("_tbody").isNull(), "no_tbody")
             .when(missing, "missing_header")
             .when(~F.col("win.ok"), "bad_win_rate")
             .when(_has_blank_machine_row(), "empty_machine_name"))
@@ -350,30 +336,9 @@ def _is_excluded_machine(name: Column) -> Column:
 
 
 def units_from_pages(parsed: DataFrame) -> DataFrame:
-    """Unit rows of non-rejected parsed pages, one per kept body row.
-
-    Columns are located by the first header equal to their name, so a
-    permuted header order is read correctly.  Short rows, blank unit
-    numbers and pachinko machines are skipped; repeated units stay."""
-    headers = F.col("headers")
-    idx = {k: _first_index(headers, v) for k, v in {**REQUIRED_HEADERS, **OPTIONAL_HEADERS}.items()}
-    good = parsed.where(F.col("reject_reason").isNull()).select(
-        "page_id", "hall_id", "page_date", "headers", F.posexplode("rows").alias("row_idx", "cells"))
-    cells = F.col("cells")
-    u = good.select(
-        "page_id", "hall_id", F.col("page_date").alias("date"), F.col("row_idx").cast("int").alias("row_idx"),
-        (F.size(cells) >= F.size(headers)).alias("_long_enough"),
-        *[_cell(cells, i).alias(k) for k, i in idx.items()])
-    u = u.where(F.col("_long_enough") & ~is_blank(F.col("unit_number"))
-                & ~_is_excluded_machine(F.col("machine_name")))
-    return u.select(
-        "page_id", "hall_id", "date", "row_idx", "machine_name", "unit_number",
-        last_digit(F.col("unit_number")).alias("unit_number_tail"),
-        clean_int(F.col("games")).alias("games"),
-        clean_int(F.col("difference")).alias("difference"),
-        clean_int(F.col("bb_count")).alias("bb_count"),
-        clean_int(F.col("rb_count")).alias("rb_count"),
-        "composite_probability", "bb_probability", "rb_probability")
+    """Unit rows of non-rejected parsed pages, one per kept body row (:func:`unit_array`)."""
+    return (parsed.where(F.col("reject_reason").isNull())
+            .select("page_id", "hall_id", F.col("page_date").alias("date"), F.inline("units")))
 
 
 #: Why a body row of a storable page gives no unit row, in the order tested.
@@ -384,16 +349,14 @@ def skipped_unit_rows(parsed: DataFrame) -> DataFrame:
     """Body rows of non-rejected pages that :func:`units_from_pages` skips,
     with the first reason that applies: fewer cells than headers, a blank
     unit number, or a non-slot (pachinko) machine name."""
-    headers = F.col("headers")
-    m_idx = _first_index(headers, REQUIRED_HEADERS["machine_name"])
-    u_idx = _first_index(headers, REQUIRED_HEADERS["unit_number"])
     good = parsed.where(F.col("reject_reason").isNull()).select(
-        "page_id", "hall_id", "page_date", "headers", F.posexplode("rows").alias("row_idx", "cells"))
+        "page_id", "hall_id", "page_date", F.size("headers").alias("n_headers"), _places(F.col("headers")).alias("places"),
+        F.posexplode("rows").alias("row_idx", "cells"))
     cells = F.col("cells")
     r = good.select("page_id", "hall_id", F.col("page_date").alias("date"),
                     F.col("row_idx").cast("int").alias("row_idx"),
-                    F.size(cells).alias("cells"), F.size(headers).alias("headers"),
-                    _cell(cells, m_idx).alias("machine_name"), _cell(cells, u_idx).alias("unit_number"))
+                    F.size(cells).alias("cells"), F.col("n_headers").alias("headers"),
+                    _cell(cells, "machine_name").alias("machine_name"), _cell(cells, "unit_number").alias("unit_number"))
     reason = (F.when(F.col("cells") < F.col("headers"), SKIP_REASONS[0])
               .when(is_blank(F.col("unit_number")), SKIP_REASONS[1])
               .when(_is_excluded_machine(F.col("machine_name")), SKIP_REASONS[2]))
@@ -490,40 +453,29 @@ UNIT_FIELDS = ("row_idx", "machine_name", "unit_number", "unit_number_tail", "ga
                "bb_count", "rb_count", "composite_probability", "bb_probability", "rb_probability")
 
 
-def unit_array(parsed: DataFrame) -> Column:
-    """The kept unit rows of a parsed page as one ``array<struct>`` value.
-
-    Same rules as :func:`units_from_pages`, evaluated inside the page row
-    with ``transform``/``filter`` so a day's units stay in the same row as
-    its summary without an explode and regroup."""
-    headers = F.col("headers")
-    idx = {k: _first_index(headers, v) for k, v in {**REQUIRED_HEADERS, **OPTIONAL_HEADERS}.items()}
+def unit_array() -> Column:
+    """The kept unit rows of a page as one ``array<struct>`` value, so that a
+    day's units stay in the same row as its summary.
 
+    Columns are located by the first header equal to their name, so a
+    permuted header order is read correctly.  Short rows, blank unit
+    numbers and pachinko machines are skipped; repeated units stay."""
     def to_unit(cells, i):
-        name, num = _cell(cells, idx["machine_name"]), _cell(cells, idx["unit_number"])
-        return F.struct(
-            i.cast("int").alias("row_idx"), name.alias("machine_name"), num.alias("unit_number"),
-            last_digit(num).alias("unit_number_tail"),
-            clean_int(_cell(cells, idx["games"])).alias("games"),
-            clean_int(_cell(cells, idx["difference"])).alias("difference"),
-            clean_int(_cell(cells, idx["bb_count"])).alias("bb_count"),
-            clean_int(_cell(cells, idx["rb_count"])).alias("rb_count"),
-            _cell(cells, idx["composite_probability"]).alias("composite_probability"),
-            _cell(cells, idx["bb_probability"]).alias("bb_probability"),
-            _cell(cells, idx["rb_probability"]).alias("rb_probability"),
-            ((F.size(cells) >= F.size(headers)) & ~is_blank(num)
-             & ~_is_excluded_machine(name)).alias("_keep"))
-
-    units = F.filter(F.transform(F.col("rows"), to_unit), lambda u: u["_keep"])
-    return F.transform(units, lambda u: F.struct(*[u[f].alias(f) for f in UNIT_FIELDS]))
-
-
-def has_lost_number(parsed: DataFrame) -> Column:
+        name, number = _cell(cells, "machine_name"), _cell(cells, "unit_number")
+        values = {"row_idx": i.cast("int"), **{k: _cell(cells, k) for k in UNIT_HEADERS}, "unit_number_tail": last_digit(number),
+                  **{k: clean_int(_cell(cells, k)) for k in ("games", "difference", "bb_count", "rb_count")}}
+        kept = (F.size(cells) >= F.size("headers")) & ~is_blank(number) & ~_is_excluded_machine(name)
+        return F.when(kept, F.struct(*[values[k].alias(k) for k in UNIT_FIELDS]))
+
+    return F.array_compact(F.transform("rows", to_unit))
+
+
+def has_lost_number() -> Column:
     """Whether a summary or unit number of a storable page is beyond 64 bits
     (and so null), which the stored tables do not allow."""
     h, c = F.col("sum_headers"), F.col("sum_cells")
     summary = [clean_int(_last_value(h, c, SUMMARY_HEADERS[k])) for k in ("total_difference", "avg_difference", "avg_games")]
-    lost = F.exists(unit_array(parsed), lambda u: u["games"].isNull() | u["difference"].isNull()
+    lost = F.exists("units", lambda u: u["games"].isNull() | u["difference"].isNull()
                     | u["bb_count"].isNull() | u["rb_count"].isNull())
     for value in (*summary, F.col("win.wins"), F.col("win.units")):
         lost = lost | value.isNull()
@@ -532,5 +484,4 @@ def has_lost_number(parsed: DataFrame) -> Column:
 
 def day_rows(parsed: DataFrame) -> DataFrame:
     """One row per non-rejected page: its summary figures plus ``units``."""
-    good = parsed.where(F.col("reject_reason").isNull())
-    return summaries_from_pages(good.withColumn("units", unit_array(good)), extra=("units",))
+    return summaries_from_pages(parsed, extra=("units",))

@@ -41,8 +41,7 @@ QUARANTINE = "quarantine"
 
 def _log_rows(cpages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranked = C.rank_pages(cpages)
-    good = ranked.withColumn("units", X.unit_array(ranked))
-    rows = X.summaries_from_pages(good, extra=("units", "cand_day", "fetch_rank", "list_rank", "fetched_at"))
+    rows = X.summaries_from_pages(ranked, extra=("units", "cand_day", "fetch_rank", "list_rank", "fetched_at"))
     rejects = (cpages.where(F.col("reject_reason").isNotNull())
                .select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason")))
     return rows, rejects

@@ -174,3 +174,10 @@ def test_copies_are_dropped_without_moving_pages(spark):
     plan = I.scan_pages(spark, os.path.join(data_root(), "odd"))._jdf.queryExecution().optimizedPlan().toString()
     aggregate = plan[plan.index("Aggregate"):]
     assert "html" not in aggregate.split("Relation")[0]
+
+
+def test_unit_rows_are_typed_inside_their_page(spark, sf0001):
+    """Headers are looked up and numbers cleaned once a page, not in every row that it is dealt into."""
+    plan = I.extract_units(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.split("Generate inline")[0]
+    assert above != plan and "array_position" not in above and "regexp_replace" not in above
