@@ -32,7 +32,7 @@ def candidates(list_pages: DataFrame, summaries: DataFrame) -> DataFrame:
 
     A date listed twice keeps its last listing position (larger page_no,
     then pos), the order in which an oldest-first collector meets it first."""
-    links = X.date_links(list_pages)
+    links = X.date_links(list_pages).checkpoint()  # read more than once, parsed once
     kept = L.incremental_pages(list_pages, links, summaries).select("list_page_id")
     fresh = (L.with_real_date(links.join(kept, "list_page_id", "left_semi"))
              .join(L.stored_day_keys(summaries), ["hall_id", "date"], "left_anti"))

@@ -189,3 +189,12 @@ def test_numbers_beyond_the_stored_range_reject_a_page(spark):
     cands = spark.sql("SELECT 1L AS hall_id, date'2026-01-02' AS cand_day, 0 AS page_no, 0 AS pos")
     got = C.candidate_pages(X.parse_detail_pages(pages), cands).collect()
     assert {r.page_id: r.reject_reason for r in got} == {1: None, 2: "number_too_large"}
+
+
+def test_a_collection_parses_the_listing_once(spark, sf0001):
+    """The dates and the walk over the pages both read the links parsed before."""
+    from hallscope.operators import collect as C
+    from hallscope.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    plan = C.candidates(t.list_pages, t.daily_summaries)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan and "Generate" not in plan
