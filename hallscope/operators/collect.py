@@ -54,9 +54,9 @@ def pages_of_candidates(detail_pages: DataFrame, cands: DataFrame) -> DataFrame:
 
 def candidate_pages(parsed: DataFrame, cands: DataFrame) -> DataFrame:
     """Parsed pages (any status) of each candidate: same hall, listed date
-    equal to the candidate date."""
+    equal to the candidate date.  Their unit rows are kept, the cells read for them not."""
     c = cands.withColumnRenamed("cand_day", "listed")
-    return reject_large_numbers(parsed.join(c, ["hall_id", "listed"]).withColumnRenamed("listed", "cand_day"))
+    return reject_large_numbers(parsed.drop("rows").join(c, ["hall_id", "listed"]).withColumnRenamed("listed", "cand_day"))
 
 
 def reject_large_numbers(parsed: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def choose_pages(ranked: DataFrame, summaries: DataFrame | None) -> DataFrame:
     candidate listed last; days already stored are dropped.
 
     Only small key rows are ranked (two grouped maxima and an anti join);
-    the parsed pages, which carry whole unit tables, are touched once, by a
-    semi join with the winners.  Input rows may repeat (a replayed batch);
-    the result does not change."""
+    the parsed pages, which carry whole unit tables, are filtered where they
+    lie by the winners' keys, broadcast after a size check.  A page that comes
+    more than once is returned as often."""
     keys = ranked.select("hall_id", "cand_day", "page_id", "page_date", "fetch_rank", "list_rank")
     best = (keys.groupBy("hall_id", "cand_day")
             .agg(F.max(F.struct("fetch_rank", "page_date", "list_rank", "page_id")).alias("b"))
@@ -93,18 +93,17 @@ def choose_pages(ranked: DataFrame, summaries: DataFrame | None) -> DataFrame:
     winners = (best.groupBy("hall_id", "page_date")
                .agg(F.max(F.struct("list_rank", "cand_day", "page_id")).alias("w"))
                .select("w.page_id", "w.cand_day"))
-    chosen = ranked.join(winners, ["page_id", "cand_day"], "left_semi")
-    return chosen.dropDuplicates(["hall_id", "page_date"])
+    return ranked.join(broadcast_if_small(winners.checkpoint()), ["page_id", "cand_day"], "left_semi")
 
 
 def collect_plan(list_pages: DataFrame, detail_pages: DataFrame,
                  summaries: DataFrame) -> dict[str, DataFrame]:
-    """All pieces of one collection run, lazily: candidates, parsed
-    candidate pages, chosen pages, new summaries, new units, rejects."""
+    """All pieces of one collection run: candidates, parsed candidate
+    pages (both checkpointed), chosen pages, new summaries, new units, rejects."""
     cands = candidates(list_pages, summaries).checkpoint()
-    pages = pages_of_candidates(X.spread_small_input(detail_pages), cands)
-    parsed = X.distinct_pages(X.parse_detail_pages(pages, spread=False))
-    cpages = candidate_pages(parsed, cands)
+    pages = pages_of_candidates(X.first_copies(detail_pages), cands)
+    parsed = X.parse_detail_pages(pages, spread=False)
+    cpages = candidate_pages(parsed, cands).checkpoint()
     chosen = choose_pages(rank_pages(cpages), summaries)
     return {
         "candidates": cands,

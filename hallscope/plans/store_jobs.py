@@ -61,9 +61,8 @@ def run_collection(spark: SparkSession, base_dir: str | Tables, store_dir: str |
         listings = listings.join(broadcast_if_small(halls.select("hall_id")), "hall_id", "left_semi")
     plan = C.collect_plan(listings, t.detail_pages, existing)
     cands = plan["candidates"]
-    cpages = plan["candidate_pages"].checkpoint()
-    chosen = C.choose_pages(C.rank_pages(cpages), existing)
-    batch = store.append_new(X.day_rows(chosen))
+    cpages = plan["candidate_pages"]
+    batch = store.append_new(X.day_rows(plan["chosen"]))
     store = _reopen(store)
     rejects = (cpages.where(F.col("reject_reason").isNotNull())
                .select("page_id", "hall_id", "listed_date", F.col("reject_reason").alias("reason")))
@@ -146,15 +145,17 @@ def compact_store(spark: SparkSession, base_dir: str, store_dir: str | None = No
 
 # ------------------------------------------------------------------ append
 
-def latest_good_pages(parsed: DataFrame) -> DataFrame:
+def latest_good_pages(parsed: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per (hall_id, title date) the latest non-rejected fetch (ties to the
-    larger page_id).  Parsed pages are checkpointed, so that choosing among
-    them does not parse them again."""
-    good = parsed.where(F.col("reject_reason").isNull()).checkpoint()
-    best = (good.groupBy("hall_id", "page_date")
-            .agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
-            .select(F.col("_b.page_id").alias("page_id")))
-    return good.join(best, "page_id", "left_semi")
+    larger page_id), only for the hall_id and date of ``days`` if given.
+
+    Parsed pages are checkpointed, so that choosing among them does not parse
+    them again; the choice is made on their keys, so their unit rows stay put."""
+    good = parsed.where(F.col("reject_reason").isNull()).drop("rows").checkpoint()
+    best = good.groupBy("hall_id", "page_date").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
+    if days is not None:
+        best = best.join(days.select("hall_id", F.col("date").alias("page_date")), ["hall_id", "page_date"], "left_semi")
+    return good.join(broadcast_if_small(best.select("_b.page_id").checkpoint()), "page_id", "left_semi")
 
 
 def append_daily(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -215,9 +216,7 @@ def refresh_day(spark: SparkSession, base_dir: str, store_dir: str | None = None
     page stay exactly as they were."""
     t, store = _open(spark, base_dir, store_dir, "refresh")
     parsed = X.parse_detail_pages(X.first_copies(t.detail_pages), spread=False)
-    stored = store.summaries().select("hall_id", F.col("date").alias("page_date"))
-    pages = latest_good_pages(parsed).join(stored, ["hall_id", "page_date"], "left_semi")
-    batch = store.replace(X.day_rows(pages))
+    batch = store.replace(X.day_rows(latest_good_pages(parsed, store.summaries())))
     return _reopen(store).batch(batch).select(*DAY_COLUMNS)
 
 

@@ -89,15 +89,19 @@ def stream_log(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def _chosen_pages(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
+    """The page stored for each day, once even if a replayed batch logged it again."""
+    stored = Tables(spark, tables_dir).daily_summaries
+    return C.choose_pages(log.withColumn("page_date", F.col("date")), stored).dropDuplicates(["hall_id", "page_date"])
+
+
 def stream_summaries(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
     """Stored days added by the stream: one per (hall_id, date), chosen from
     the page log by the collection rules."""
     log = stream_log(spark, store_dir)
     if log is None:
         return Tables(spark, tables_dir).daily_summaries.select(*DAY_COLUMNS).where(F.lit(False))
-    chosen = C.choose_pages(log.withColumn("page_date", F.col("date")),
-                            Tables(spark, tables_dir).daily_summaries)
-    return chosen.select(*DAY_COLUMNS)
+    return _chosen_pages(spark, tables_dir, log).select(*DAY_COLUMNS)
 
 
 def stream_units(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -106,6 +110,4 @@ def stream_units(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFr
     if log is None:
         empty = spark.createDataFrame([], f"hall_id bigint, date date, units {UNIT_STRUCT.simpleString()}")
         return empty.select("hall_id", "date", F.inline("units"))
-    chosen = C.choose_pages(log.withColumn("page_date", F.col("date")),
-                            Tables(spark, tables_dir).daily_summaries)
-    return chosen.select("hall_id", "date", F.inline("units"))
+    return _chosen_pages(spark, tables_dir, log).select("hall_id", "date", F.inline("units"))

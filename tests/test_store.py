@@ -360,3 +360,30 @@ def test_quality_reports_match_sql(spark, sub):
     base = os.path.join(data_root(), sub)
     rows_equal(S.check_constraints(spark, base).collect(), duck(base, S.CHECK_CONSTRAINTS_SQL))
     rows_equal(S.retain_latest(spark, base).collect(), duck(base, S.RETAIN_LATEST_SQL))
+
+
+PARSED = "page_id long, hall_id long, page_date date, fetched_at timestamp_ntz, reject_reason string, rows array<string>, units array<string>"
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning")
+
+
+def test_latest_pages_are_chosen_without_moving_their_units(spark):
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    rows = [(k, 1, day, dt.datetime(2026, 2, hour), reason, [], ["unit"]) for k, day, hour, reason in (
+        (1, first, 1, None), (2, first, 2, None), (3, first, 3, "no_tbody"), (4, second, 1, None), (5, second, 1, None))]
+    parsed = spark.createDataFrame(rows, PARSED)
+    pages = S.latest_good_pages(parsed)
+    assert sorted(r.page_id for r in pages.collect()) == [2, 5] and _shuffles(pages) == 0
+    pages = S.latest_good_pages(parsed, spark.createDataFrame([(1, second)], "hall_id long, date date"))
+    assert [r.page_id for r in pages.collect()] == [5] and _shuffles(pages) == 0
+
+
+def test_collected_pages_are_chosen_without_moving_their_units(spark):
+    from hallscope.operators import collect as C
+    day = dt.date(2026, 1, 1)
+    rows = [(k, 1, day, dt.datetime(2026, 2, k), None, [], ["unit"]) for k in (1, 2)]
+    pages = (spark.createDataFrame(rows, PARSED).selectExpr("*", "page_date AS cand_day", "0 AS page_no", "0 AS pos"))
+    chosen = C.choose_pages(C.rank_pages(pages), spark.createDataFrame([(2, day)], "hall_id long, date date"))
+    assert [r.page_id for r in chosen.collect()] == [2] and _shuffles(chosen) == 0
