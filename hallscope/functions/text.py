@@ -70,14 +70,18 @@ def decode_entities(c: Column | str) -> Column:
     return out
 
 
+def has_markup(c: Column | str) -> Column:
+    """Whether an HTML fragment may hold tags or entities."""
+    return F.contains(_col(c), F.lit("<")) | F.contains(_col(c), F.lit("&"))
+
+
 def element_text(fragment: Column | str) -> Column:
     """Text of an HTML fragment: tags removed, entities decoded, white space
     stripped.  Most table cells hold plain text, so tag removal and entity
     decoding only run on fragments that contain '<' or '&'."""
     f = _col(fragment)
-    marked = F.contains(f, F.lit("<")) | F.contains(f, F.lit("&"))
     cleaned = decode_entities(F.regexp_replace(f, r"<[^>]*>", ""))
-    return unicode_strip(F.when(marked, cleaned).otherwise(f))
+    return unicode_strip(F.when(has_markup(f), cleaned).otherwise(f))
 
 
 def clean_int(c: Column | str) -> Column:
@@ -90,11 +94,13 @@ def clean_int(c: Column | str) -> Column:
     null so that callers can reject them instead of storing a wrong number.
     """
     text = F.coalesce(_col(c), F.lit(""))
-    # most cells are plain ASCII numbers, which need neither the digit table nor a pattern
+    # most cells are plain ASCII numbers, which need neither the digit table nor a pattern;
+    # a cast would cut a number off at its point
+    grouped = F.when(~F.contains(text, F.lit(".")), F.replace(text, F.lit(","), F.lit("")).try_cast("bigint"))
     plain = F.translate(text, _MINUS_LOOKALIKES + "+,.", "--").try_cast("bigint")
     s = F.translate(text, _MINUS_LOOKALIKES + _NON_ASCII_DIGITS, "--" + _ASCII_EQUIVALENTS)
     s = F.regexp_replace(s, r"[^0-9-]", "")
-    return F.coalesce(plain, F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+    return F.coalesce(grouped, plain, F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 
 
 def last_digit(c: Column | str) -> Column:

@@ -20,11 +20,13 @@ Design:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import weekday_label
-from hallscope.functions.text import ascii_digits, clean_int, element_text, is_blank, last_digit
+from hallscope.functions.text import SPACE_CLASS, ascii_digits, clean_int, element_text, has_markup, is_blank, last_digit
 from hallscope.operators.sizing import broadcast_if_small
 
 # ------------------------------------------------------------------ patterns
@@ -45,21 +47,22 @@ def _id_is(name: str) -> str:
     return rf"""{_ATTRIBUTE_START}id\s*=\s*(?:"{name}"|'{name}'|{name}(?=[\s>]|\z))"""
 
 
-def _element(tag: str, attr_test: str) -> str:
+def _element(tag: str, attr_test: str = "") -> str:
     """First element ``tag`` whose opening tag passes ``attr_test``; group 1
-    is its inner HTML (up to the first closing tag of the same name)."""
-    return rf"(?is)<{tag}\b[^>]*{attr_test}[^>]*>(.*?)</{tag}\s*>"
+    is its inner HTML (up to the first closing tag of the same name).
+
+    The text is passed over from one ``<`` to the next, never back, which takes
+    far fewer steps than trying the closing tag at every character."""
+    inner = rf"[^<]*+(?:<(?!/{tag}\s*>)[^<]*+)*+"
+    return rf"(?i)<{tag}\b[^>]*{attr_test}[^>]*>({inner})</{tag}\s*>"
 
 
 TITLE_RE = _element("h1", _class_has("entry-title"))
 SUMMARY_TABLE_RE = _element("table", _class_has("total_get_medals_table"))
 DETAIL_TABLE_RE = _element("table", _id_is("all_data_table"))
-THEAD_RE = r"(?is)<thead\b[^>]*>(.*?)</thead\s*>"
-TBODY_RE = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
-TR_RE = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-TH_RE = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
-TD_RE = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
+THEAD_RE, TBODY_RE, TR_RE, TH_RE, TD_RE = map(_element, ("thead", "tbody", "tr", "th", "td"))
 ROW_OPEN_RE = r"(?i)<tr\b[^>]*>"
+SPACE_BY_TAG_RE = rf">{SPACE_CLASS}|{SPACE_CLASS}<"
 BODY_CELL_RE = r"(?i)<t[dh]\b[^>]*>([^<]*+(?:<(?!/?t[dh]\b)[^<]*+)*+)"
 # A date anywhere in the title: four digits, '/' or '-', two digits, '/' or '-', two digits.
 TITLE_DATE_RE = r"([0-9]{4})[/-]([0-9]{2})[/-]([0-9]{2})"
@@ -157,9 +160,14 @@ def _cell(cells: Column, name: str) -> Column:
 def table_cells(body: Column) -> Column:
     """Cell texts of every ``tr`` of a table body, as ``array<array<string>>``.
 
-    A row or cell reaches to its closing tag or to where the next one starts."""
-    rows = F.filter(F.split(body, ROW_OPEN_RE), lambda _, i: i > 0)  # the first piece is text outside any row
-    return F.transform(rows, lambda r: _texts(r, BODY_CELL_RE))
+    A row or cell reaches to its closing tag or to where the next one starts.
+    Where no white space stands beside a tag, cells of plain text are taken as they are."""
+    def cells(text: Callable[[Column], Column]) -> Column:
+        rows = F.filter(F.split(body, ROW_OPEN_RE), lambda _, i: i > 0)  # the first piece is text outside any row
+        return F.transform(rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(BODY_CELL_RE), 1), text))
+
+    return F.when(body.rlike(SPACE_BY_TAG_RE), cells(element_text)).otherwise(
+        cells(lambda c: F.when(has_markup(c), element_text(c)).otherwise(c)))
 
 
 def win_rate_parts(cell: Column) -> Column:
@@ -378,8 +386,10 @@ def unit_cells(parsed: DataFrame) -> DataFrame:
 def _until_closed(rest: Column) -> Column:
     """What an opened div holds: the text up to its own closing tag.
 
-    The text is cut before each div tag; a running depth over those pieces
-    finds the tag that closes the div."""
+    That is the first closing tag unless another div opens before it.  Then the
+    text is cut before each div tag, and a running depth over those pieces finds
+    the tag that closes the div."""
+    first = F.get(F.split(rest, r"(?i)</div\b", 2), F.lit(0))
     segs = F.split(rest, r"(?i)(?=</?div\b)")
     init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("n"), F.lit(False).alias("done"))
 
@@ -393,7 +403,7 @@ def _until_closed(rest: Column) -> Column:
                         done.alias("done"))
 
     n = F.aggregate(segs, init, step)["n"]
-    return F.array_join(F.slice(segs, 1, n), "")
+    return F.when(first.rlike(r"(?i)<div\b"), F.array_join(F.slice(segs, 1, n), "")).otherwise(first)
 
 
 def _date_table_content(html: Column) -> Column:
@@ -410,14 +420,15 @@ def _table_rows(container: Column) -> Column:
 def parse_listing_rows(pages: DataFrame) -> DataFrame:
     """One row per listing row of every page: (list_page_id, hall_id, page_no,
     pos, text, url).  Pages without rows give no rows."""
-    html = without_comments(F.col("html"))
-    div_content = _date_table_content(html)
-    container = F.coalesce(div_content, _found(html, ID_TABLE_RE))
-    div_rows = _table_rows(container)
-    tr_rows = F.regexp_extract_all(container, F.lit(TR_RE), 1)
-    rows = F.when(F.size(div_rows) > 0, div_rows).otherwise(tr_rows)
-    r = spread_small_input(pages).select("list_page_id", "hall_id", "page_no",
-                     F.posexplode(F.coalesce(rows, F.array().cast("array<string>"))).alias("pos", "row"))
+    page = ["list_page_id", "hall_id", "page_no"]
+    html = F.col("html")
+    # what is needed twice is a column of its own first, so that it is computed once a page
+    p = (spread_small_input(pages).select(*page, without_comments(html).alias("html"))
+         .select(*page, F.coalesce(_date_table_content(html), _found(html, ID_TABLE_RE)).alias("_container"))
+         .select(*page, "_container", _table_rows(F.col("_container")).alias("_div_rows")))
+    tr_rows = F.regexp_extract_all("_container", F.lit(TR_RE), F.lit(1))
+    rows = F.when(F.size("_div_rows") > 0, F.col("_div_rows")).otherwise(tr_rows)
+    r = p.select(*page, F.posexplode(F.coalesce(rows, F.array().cast("array<string>"))).alias("pos", "row"))
     row = F.col("row")
     has_a = row.rlike(ANCHOR_RE)
     attrs = F.regexp_extract(row, ANCHOR_RE, 1)

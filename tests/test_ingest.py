@@ -181,3 +181,18 @@ def test_unit_rows_are_typed_inside_their_page(spark, sf0001):
     plan = I.extract_units(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     above = plan.split("Generate inline")[0]
     assert above != plan and "array_position" not in above and "regexp_replace" not in above
+
+
+def test_cells_are_stripped_wherever_white_space_stands(spark):
+    """Table bodies made up for this test; in the first no white space stands beside a tag."""
+    from hallscope.operators.extract import table_cells
+    bodies = ["<tbody><tr><td>a b</td><td><b>c</b>&nbsp;</td><td></td></tr></tbody>",
+              "<tbody><tr><td>　a b</td><td> <b>c </b></td>\n<td>\t</td></tr></tbody>"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(table_cells(df.body)).collect()] == [[["a b", "c", ""]]] * 2
+
+
+def test_elements_are_found_without_stepping_through_their_text():
+    """A lazy match tries the closing tag at every character of a unit table."""
+    from hallscope.operators import extract as X
+    assert not any(".*?" in p for p in (X.TITLE_RE, X.SUMMARY_TABLE_RE, X.DETAIL_TABLE_RE, X.THEAD_RE, X.TBODY_RE, X.TR_RE))
